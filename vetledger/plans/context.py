@@ -12,13 +12,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import kpis, prices, recommend
+from ..operators import approvals, demand, experiments, health, kpis, prices, recommend
 from ..operators import standardize as st
 from ..session import cut_lineage
 from ..sources.tables import read_table
 
 _LAKES: dict[tuple[int, str], "Lake"] = {}
 
+# Reports and decisions are dated to this day unless a job says otherwise.
+AS_OF = "2025-07-01"
+
 
 class Lake:
     """Standard and derived tables over one folder of landed tables."""
@@ -162,3 +165,127 @@ class Lake:
     @cached_property
     def stale_review(self) -> DataFrame:
         return recommend.stale_price_review(self.last_raise, self.raw("cpi_rates"))
+
+    # -------------------------------------------------------- demand
+    @cached_property
+    def paid_daily(self) -> DataFrame:
+        return demand.paid_daily_counts(self.ledger)
+
+    @cached_property
+    def change_events(self) -> DataFrame:
+        return demand.price_change_events(self.history)
+
+    @cached_property
+    def elasticity(self) -> DataFrame:
+        return demand.price_elasticity(self.paid_daily, self.change_events)
+
+    @cached_property
+    def adjusted(self) -> DataFrame:
+        return demand.adjusted_elasticity(self.elasticity, self.monthly)
+
+    @cached_property
+    def visit_lines(self) -> DataFrame:
+        return demand.reconstruct_visits(self.ledger)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return demand.co_purchase_pairs(self.visit_lines)
+
+    @cached_property
+    def top_partners(self) -> DataFrame:
+        return demand.top_co_purchased(self.pairs)
+
+    @cached_property
+    def depth(self) -> DataFrame:
+        return demand.basket_depth(self.visit_lines)
+
+    @cached_property
+    def trends(self) -> DataFrame:
+        return demand.service_trends(self.ledger)
+
+    @cached_property
+    def seasonality(self) -> DataFrame:
+        return demand.service_seasonality(self.ledger)
+
+    @cached_property
+    def cadence(self) -> DataFrame:
+        return demand.repricing_cadence(self.history)
+
+    @cached_property
+    def peer_gap(self) -> DataFrame:
+        return demand.peer_price_gap(self.price_list)
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        return demand.service_metrics(self.price_list, self.top_partners, self.depth, self.trends, self.seasonality,
+                                      self.cadence, self.peer_gap)
+
+    # -------------------------------------------------------- experiments
+    @cached_property
+    def tests(self) -> DataFrame:
+        return self.raw("price_tests")
+
+    @cached_property
+    def actions(self) -> DataFrame:
+        return self.raw("owner_actions")
+
+    @cached_property
+    def evaluated(self) -> DataFrame:
+        return experiments.evaluate_services(self.price_list, self.inflation, self.adjusted, self.metrics, AS_OF)
+
+    # -------------------------------------------------------- approvals and campaigns
+    @cached_property
+    def decisions(self) -> DataFrame:
+        return approvals.apply_queue_decisions(self.queue, self.actions)
+
+    @cached_property
+    def approval_baselines(self) -> DataFrame:
+        return approvals.approval_baselines(self.decisions, self.price_list)
+
+    @cached_property
+    def active_baselines(self) -> DataFrame:
+        return approvals.active_baselines(self.approval_baselines, self.actions)
+
+    @cached_property
+    def _campaigns(self):
+        return health.activate_campaigns(self.queue, AS_OF)
+
+    @property
+    def campaigns(self) -> DataFrame:
+        return self._campaigns[0]
+
+    @property
+    def campaign_items(self) -> DataFrame:
+        return self._campaigns[1]
+
+    @cached_property
+    def _progress(self):
+        return health.campaign_progress(self.campaigns, self.campaign_items, self.price_list, self.actions)
+
+    @property
+    def progress(self) -> DataFrame:
+        return self._progress[0]
+
+    @property
+    def progress_items(self) -> DataFrame:
+        return self._progress[1]
+
+    @cached_property
+    def health_baselines(self) -> DataFrame:
+        return health.campaign_baselines(self.campaigns, health.clinic_health_baselines(self.ledger, self.visits, AS_OF))
+
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        return health.health_snapshots(self.ledger, self.visits, AS_OF)
+
+    @cached_property
+    def clinic_alerts(self) -> DataFrame:
+        return health.health_alerts(self.snapshots, self.health_baselines)
+
+    @cached_property
+    def item_baselines(self) -> DataFrame:
+        return health.item_baselines(self.progress_items, self.ledger, AS_OF)
+
+    @cached_property
+    def item_alerts(self) -> DataFrame:
+        return health.item_alerts(self.item_baselines, self.ledger)

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import kpis, prices, recommend
+from ..operators import approvals, demand, experiments, health, kpis, prices, recommend
 from ..operators import standardize as st
 from .context import Lake
 
-AS_OF = "2025-07-01"
+from .context import AS_OF
 
 
 def _lake(spark: SparkSession, base_dir: str) -> Lake:
@@ -196,3 +196,245 @@ def quarterly_price_review(spark: SparkSession, base_dir: str) -> DataFrame:
         "clinic_id", F.lit(recommend.review_id_of(AS_OF)).alias("review_id"),
         F.row_number().over(w).alias("position"), "service_code", "description", "price_old", "price_new",
         "annual_uplift")
+
+
+# ------------------------------------------------------------------ demand
+
+_ELASTICITY_COLUMNS = (
+    "clinic_id", "service_code", "price_before", "price_after", "price_change_pct", "volume_before", "volume_after",
+    "volume_change_pct", "elasticity", "elasticity_label", "measured_days", "confidence",
+)
+
+
+def price_change_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).change_events
+
+
+def price_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).elasticity.select(*_ELASTICITY_COLUMNS)
+
+
+def adjusted_elasticity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).adjusted.select(
+        "clinic_id", "service_code", "price_before", "price_after", "clinic_growth", "adjusted_change",
+        "adjusted_elasticity", "adjusted_label", "confidence", "measured_days")
+
+
+def reconstruct_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).visit_lines
+
+
+def shoppability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.shoppability(_lake(spark, base_dir).visit_lines)
+
+
+def co_purchase_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).pairs
+
+
+def top_co_purchased(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).top_partners
+
+
+def basket_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).depth
+
+
+def service_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).trends
+
+
+def service_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).seasonality
+
+
+def repricing_cadence(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).cadence
+
+
+def peer_price_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).peer_gap
+
+
+def service_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).metrics
+
+
+def basket_guardrail(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return demand.basket_guardrail(lake.raw("price_tests"), lake.ledger)
+
+
+def demand_analysis_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-clinic summary of the demand analysis: elasticity labels, profiled services, basket depth."""
+    lake = _lake(spark, base_dir)
+    adj = lake.adjusted.groupBy("clinic_id").agg(
+        F.count(F.lit(1)).alias("elasticity_records"),
+        *[F.count_if(F.col("elasticity_label") == lab).alias(f"raw_{lab}") for lab in ("inelastic", "moderate", "elastic")],
+        *[F.count_if(F.col("adjusted_label") == lab).alias(f"adj_{lab}")
+          for lab in ("inelastic", "moderate", "elastic", "unknown")],
+    )
+    met = lake.metrics.groupBy("clinic_id").agg(
+        F.count(F.lit(1)).alias("services_analyzed"),
+        F.count(F.col("top_partners")).alias("with_co_purchase"),
+        F.round(F.avg("avg_items"), 1).cast("decimal(10,1)").alias("avg_items"),
+    )
+    clinics = lake.ledger.select("clinic_id").distinct()
+    out = clinics.join(adj, "clinic_id", "left").join(met, "clinic_id", "left")
+    counts = ["elasticity_records", "raw_inelastic", "raw_moderate", "raw_elastic", "adj_inelastic", "adj_moderate",
+              "adj_elastic", "adj_unknown", "services_analyzed", "with_co_purchase"]
+    return out.select("clinic_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+                      "avg_items")
+
+
+# ------------------------------------------------------------------ experiments
+
+def evaluate_services(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).evaluated
+
+
+def evaluation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.evaluation_summary(_lake(spark, base_dir).evaluated, AS_OF)
+
+
+def pick_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return experiments.pick_experiments(lake.price_list, lake.inflation, lake.elasticity, lake.tests)
+
+
+def plan_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return experiments.plan_experiments(experiments.start_requests(lake.actions), lake.price_list, lake.adjusted,
+                                        lake.ledger, lake.tests, AS_OF)
+
+
+def measure_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return experiments.measure_experiments(lake.tests, lake.ledger, lake.monthly, lake.seasonality, AS_OF).drop(
+        "clinic_id", "service_code")
+
+
+def measure_rollouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return experiments.measure_rollouts(lake.tests, lake.ledger, lake.monthly, lake.seasonality, AS_OF).drop(
+        "clinic_id", "service_code")
+
+
+def experiment_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return experiments.experiment_cycle(lake.raw("clinic_setup"), lake.tests, lake.evaluated, lake.ledger,
+                                        lake.monthly, lake.seasonality, lake.adjusted, lake.price_list, AS_OF)
+
+
+def weekly_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.weekly_digest(_lake(spark, base_dir).tests, AS_OF)
+
+
+def rollout_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return experiments.rollout_digest(_lake(spark, base_dir).tests)
+
+
+def insights_inbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return experiments.insights_inbox(lake.tests, lake.actions, AS_OF)
+
+
+def apply_insight_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return experiments.apply_insight_actions(lake.actions, lake.tests)
+
+
+# ------------------------------------------------------------------ approvals
+
+def apply_queue_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).decisions.select("queue_id", "status", "decided_at", "decided_by", "dismiss_reason")
+
+
+def approval_baselines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).approval_baselines.drop("decided_at")
+
+
+def implement_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Price-list changes of implemented recommendations, with the tests they end and the rollout they open."""
+    lake = _lake(spark, base_dir)
+    implemented, ended, rollouts = approvals.implement_recommendations(lake.decisions, lake.actions, lake.tests,
+                                                                       lake.ledger)
+    ended_n = ended.groupBy("queue_id").agg(F.count(F.lit(1)).alias("tests_reverted"))
+    roll = rollouts.select(F.col("id").alias("rollout_id"), "baseline_revenue", "baseline_volume", "baseline_days",
+                           F.regexp_replace("id", "^rollout:", "").alias("queue_id"))
+    return implemented.join(ended_n, "queue_id", "left").join(roll, "queue_id", "left").select(
+        "queue_id", "clinic_id", "service_code", "strategy", "old_price", "new_price", "implemented_on",
+        "cooldown_until", F.coalesce("tests_reverted", F.lit(0)).cast("bigint").alias("tests_reverted"),
+        "rollout_id", "baseline_revenue", "baseline_volume", "baseline_days")
+
+
+def campaign_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return approvals.campaign_results(lake.active_baselines, lake.ledger)
+
+
+def campaign_results_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    sd = kpis.service_daily(lake.ledger, "2024-07-01", "2025-07-01")
+    return approvals.campaign_results_units(lake.active_baselines, sd, lake.ledger, "2024-07-01", "2025-07-01")
+
+
+def price_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return approvals.price_outcomes(approvals.approved_changes(lake.actions), lake.ledger)
+
+
+# ------------------------------------------------------------------ campaigns and health
+
+def activate_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).campaigns
+
+
+def campaign_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).progress
+
+
+def campaign_baselines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).health_baselines.drop("clinic_id")
+
+
+def health_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).snapshots
+
+
+def health_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).clinic_alerts.drop("clinic_id")
+
+
+def item_baselines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).item_baselines.drop("clinic_id")
+
+
+def item_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _lake(spark, base_dir).item_alerts.drop("clinic_id")
+
+
+def alert_insights(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return health.alert_insights(lake.clinic_alerts, lake.item_alerts)
+
+
+def campaign_feeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return health.campaign_feeds(lake.campaigns, lake.progress_items, lake.clinic_alerts)
+
+
+def health_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return health.health_series(lake.snapshots, lake.health_baselines)
+
+
+def daily_health_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts of the day before the report date, counted per campaign, source and severity."""
+    lake = _lake(spark, base_dir)
+    day = F.date_sub(F.lit(AS_OF).cast("date"), 1)
+    clinic = lake.clinic_alerts.where(F.col("day") == day).select("campaign_id", F.lit("clinic").alias("source"),
+                                                                  "severity")
+    items = lake.item_alerts.select("campaign_id", F.lit("item").alias("source"), "severity")
+    return clinic.unionByName(items).groupBy("campaign_id", "source", "severity").agg(
+        F.count(F.lit(1)).alias("alerts"))
