@@ -369,3 +369,63 @@ def tenant_scope(ledger: DataFrame, clinic_setup: DataFrame, roles=None) -> Data
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
         F.coalesce("amount", F.lit(0)).cast("decimal(18,2)").alias("amount"),
     )
+
+
+# ---------------------------------------------------------------- incremental loads
+
+def high_water_marks(run_log: DataFrame) -> DataFrame:
+    """Latest end time of a successful run per clinic."""
+    return run_log.where(F.col("status") == "success").groupBy("clinic_id").agg(F.max("ended_at").alias("mark"))
+
+
+def incremental_load(landed: DataFrame, run_log: DataFrame) -> DataFrame:
+    """Standardize only lines that arrived after each clinic's high-water mark.
+
+    Line numbers continue from the lines of the same record that were loaded
+    before the mark, so the union of earlier loads and this one equals a full
+    standardization.
+    """
+    marks = high_water_marks(run_log)
+    rows = landed.join(marks, "clinic_id", "left").withColumn(
+        "is_new", F.col("mark").isNull() | (F.col("created_at") > F.col("mark")))
+    good = rows.where(not_blank("code") & F.col("record_num").isNotNull()).withColumn(
+        "txn_id", F.concat(F.lit("R"), F.trim("record_num")))
+    w_old = Window.partitionBy("clinic_id", "txn_id")
+    w_new = Window.partitionBy("clinic_id", "txn_id", "is_new").orderBy("id")
+    good = good.withColumn("old_lines", F.sum(F.when(~F.col("is_new"), 1).otherwise(0)).over(w_old))
+    new = good.where("is_new").withColumn("line_num", (F.col("old_lines") + F.row_number().over(w_new)).cast("int"))
+    return new.select(
+        "clinic_id", "id",
+        F.coalesce(parse_date("service_date"), utc_date("created_at")).alias("txn_date"),
+        "txn_id", "line_num",
+        F.trim("code").alias("service_code"),
+        F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(10,2)").alias("amount"),
+        F.coalesce(F.col("quantity"), F.lit(1)).cast("decimal(10,2)").alias("quantity"),
+    )
+
+
+# ---------------------------------------------------------------- run log
+
+ENTITY_SOURCES = (
+    ("transactions", "raw_services"),
+    ("services", "raw_items"),
+    ("visits", "raw_visits"),
+    ("clients", "raw_clients"),
+    ("patients", "raw_animals"),
+    ("appointments", "raw_appointments"),
+    ("vaccines", "raw_vaccines"),
+)
+
+
+def run_log(read: dict[str, DataFrame], written: dict[str, DataFrame], rejects: DataFrame) -> DataFrame:
+    """One row per (clinic, entity): rows read, written and rejected."""
+    rej = rejects.groupBy("clinic_id", "source_table").agg(F.count(F.lit(1)).alias("rows_rejected"))
+    parts = []
+    for entity, source in ENTITY_SOURCES:
+        r = read[entity].groupBy("clinic_id").agg(F.count(F.lit(1)).alias("rows_read"))
+        w = written[entity].groupBy("clinic_id").agg(F.count(F.lit(1)).alias("rows_written"))
+        x = rej.where(F.col("source_table") == source).drop("source_table")
+        parts.append(r.join(w, "clinic_id", "full_outer").join(x, "clinic_id", "left").select(
+            "clinic_id", F.lit(entity).alias("entity"),
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows_read", "rows_written", "rows_rejected")]))
+    return reduce(lambda a, b: a.unionByName(b), parts)

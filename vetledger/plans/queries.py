@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approvals, demand, experiments, health, kpis, prices, recommend
+from ..operators import approvals, demand, experiments, health, inventory, kpis, prices, recommend
 from ..operators import standardize as st
+from . import jobs
 from .context import Lake
 
 from .context import AS_OF
@@ -438,3 +439,59 @@ def daily_health_check(spark: SparkSession, base_dir: str) -> DataFrame:
     items = lake.item_alerts.select("campaign_id", F.lit("item").alias("source"), "severity")
     return clinic.unionByName(items).groupBy("campaign_id", "source", "severity").agg(
         F.count(F.lit(1)).alias("alerts"))
+
+
+# ------------------------------------------------------------------ whole jobs, quality, inventory
+
+def standardize_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run log of a dry standardization run: rows read, written and rejected per clinic and entity."""
+    return jobs.standardize_all(_lake(spark, base_dir), dry_run=True)
+
+
+def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.data_quality_report(_lake(spark, base_dir))
+
+
+def po_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.purchase_orders(_lake(spark, base_dir))[1]
+
+
+def po_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.purchase_orders(_lake(spark, base_dir))[2]
+
+
+def inventory_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.purchase_orders(_lake(spark, base_dir))[3]
+
+
+def purchase_order_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    feed, headers, lines, receipts = jobs.purchase_orders(_lake(spark, base_dir))
+    return inventory.purchase_order_intake(feed, headers, lines, receipts)
+
+
+def notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    outcomes = approvals.price_outcomes(approvals.approved_changes(lake.actions), lake.ledger)
+    return jobs.notification_outbox(lake.stale_review, outcomes)
+
+
+def clinic_onboarding(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.clinic_onboarding(_lake(spark, base_dir))
+
+
+def plan_directional_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
+    lake = _lake(spark, base_dir)
+    return experiments.plan_directional_experiments(experiments.start_requests(lake.actions), lake.price_list,
+                                                    lake.ledger)
+
+
+# ------------------------------------------------------------------ streams
+
+def stream_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standard ledger built by replaying the raw export through the standardizing stream."""
+    return jobs.replay_standardize(_lake(spark, base_dir))
+
+
+def stream_service_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Service-daily table kept current by replaying the ledger as a stream."""
+    return jobs.replay_service_daily(_lake(spark, base_dir))
