@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from ..functions.exprs import as_date, pct, utc_date, utc_midnight
 
 ROLLOUT = "phase1_rollout"
-CONFIDENCE_RANK = F.when(F.col("confidence") == "high", 3).when(F.col("confidence") == "medium", 2).when(
-    F.col("confidence") == "low", 1).otherwise(0)
+
+
+def confidence_rank():
+    return F.when(F.col("confidence") == "high", 3).when(F.col("confidence") == "medium", 2).when(
+        F.col("confidence") == "low", 1).otherwise(0)
 
 
 def _top1(df: DataFrame, keys, order) -> DataFrame:
@@ -27,14 +30,14 @@ def _top1(df: DataFrame, keys, order) -> DataFrame:
 
 def best_raw_elasticity(elasticity: DataFrame) -> DataFrame:
     """Per service: best confidence, then smallest |elasticity| (nulls last), then latest change."""
-    return _top1(elasticity.withColumn("_cr", CONFIDENCE_RANK), ["clinic_id", "service_code"],
+    return _top1(elasticity.withColumn("_cr", confidence_rank()), ["clinic_id", "service_code"],
                  [F.col("_cr").desc(), F.abs("elasticity").asc_nulls_last(), F.col("change_date").desc()])
 
 
 def best_adjusted(adjusted: DataFrame, known_only: bool = False) -> DataFrame:
     """Per service: best confidence, then most measured days, then latest change."""
     a = adjusted.where(F.col("adjusted_label") != "unknown") if known_only else adjusted
-    return _top1(a.withColumn("_cr", CONFIDENCE_RANK), ["clinic_id", "service_code"],
+    return _top1(a.withColumn("_cr", confidence_rank()), ["clinic_id", "service_code"],
                  [F.col("_cr").desc(), F.col("measured_days").desc(), F.col("change_date").desc()])
 
 
@@ -44,6 +47,7 @@ def highest_target(inflation: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ scoring
 
+
 def pick_experiments(price_list, inflation, elasticity, tests, k: int = 20) -> DataFrame:
     """Score listed services for price testing; top ``k`` per clinic without a live test."""
     live = tests.where(F.col("status").isin("pending", "running")).select("clinic_id", "service_code")
@@ -182,6 +186,7 @@ def evaluation_summary(evaluated: DataFrame, as_of="2025-07-01") -> DataFrame:
 
 # ------------------------------------------------------------------ planning
 
+
 def start_requests(actions: DataFrame) -> DataFrame:
     return actions.where(F.col("action") == "start_test").select(
         "seq", "clinic_id", "service_code", "nudge_pct", "acted_at")
@@ -311,19 +316,24 @@ def _measure(tests, ledger, monthly, seasonality, as_of, rules, rollouts: bool)
         F.avg(F.when(~after, F.col("m.lines_per_day"))).alias("g_before"),
     )
     t = t.join(growth, "id", "left").join(seasonality.select(*k, "peak_month", "low_month", "volatility"), k, "left")
-    days = F.col("sale_days").cast("double")
-    bdays = F.col("baseline_days").cast("double")
-    rev = pct(F.col("revenue").cast("double") / days, F.col("baseline_revenue").cast("double") / bdays)
-    vol = pct(F.col("lines").cast("double") / days, F.col("baseline_volume").cast("double") / bdays)
-    growth_pct = pct(F.col("g_after").cast("double"), F.col("g_before").cast("double"))
-    v = F.col("volatility").cast("double")
+    # Rates and percentages stay in decimals so that boundaries such as exactly -15% compare exactly.
+    days = F.col("sale_days").cast("decimal(20,0)")
+    bdays = F.col("baseline_days").cast("decimal(20,0)")
+    rev = pct(F.try_divide(F.col("revenue").cast("decimal(24,6)"), days),
+              F.try_divide(F.col("baseline_revenue").cast("decimal(24,6)"), bdays))
+    vol = pct(F.try_divide(F.col("lines").cast("decimal(20,0)"), days),
+              F.try_divide(F.col("baseline_volume").cast("decimal(20,0)"), bdays))
+    growth_pct = pct(F.col("g_after").cast("decimal(20,6)"), F.col("g_before").cast("decimal(20,6)"))
+    v = F.col("volatility").cast("decimal(10,3)")
     smonth = F.month("start_date")
-    season = (F.when((v > 0.2) & (smonth == F.col("peak_month")), 20 * v)
-              .when((v > 0.2) & (smonth == F.col("low_month")), -20 * v).otherwise(0.0))
+    zero = F.lit(0).cast("decimal(10,3)")
+    season = (F.when((v > 0.2) & (smonth == F.col("peak_month")), v * 20)
+              .when((v > 0.2) & (smonth == F.col("low_month")), v * -20).otherwise(zero))
     t = t.withColumn("rev", rev).withColumn("vol", vol).withColumn("growth", growth_pct).withColumn("season", season)
-    adj = F.col("vol") - F.coalesce("growth", F.lit(0.0)) - F.coalesce("season", F.lit(0.0))
+    adj = F.col("vol") - F.coalesce("growth", zero) - F.coalesce("season", zero)
     t = t.withColumn("adj", adj)
-    net = F.col("revenue").cast("double") - F.col("baseline_revenue").cast("double") / bdays * days
+    net = F.col("revenue").cast("double") - F.try_divide(F.col("baseline_revenue").cast("double"),
+                                                          F.col("baseline_days").cast("double")) * days.cast("double")
     lab = rules["labels"]
     decision = (
         F.when(F.col("vol").isNull(), lab[0])
@@ -344,10 +354,10 @@ def _measure(tests, ledger, monthly, seasonality, as_of, rules, rollouts: bool)
         status = F.when(decided & (decision == "push"), "pushed").when(decided, "concluded")
     return t.select(
         "id", "clinic_id", "service_code", outcome.alias("outcome"),
-        F.when(decided, F.col("rev")).alias("rev_change_pct"),
-        F.when(decided, F.col("vol")).alias("vol_change_pct"),
-        F.when(decided, F.col("growth")).alias("clinic_growth"),
-        F.when(decided, F.col("adj")).alias("adj_vol_change"),
+        F.when(decided, F.col("rev")).cast("double").alias("rev_change_pct"),
+        F.when(decided, F.col("vol")).cast("double").alias("vol_change_pct"),
+        F.when(decided, F.col("growth")).cast("double").alias("clinic_growth"),
+        F.when(decided, F.col("adj")).cast("double").alias("adj_vol_change"),
         F.when(decided, net).alias("net_change"),
         status.alias("new_status"),
     )
@@ -363,6 +373,7 @@ def measure_rollouts(tests, ledger, monthly, seasonality, as_of="2025-07-01") ->
 
 # ------------------------------------------------------------------ engine cycle
 
+
 def experiment_cycle(setup, tests, evaluated, ledger, monthly, seasonality, adjusted, price_list,
                      as_of="2025-07-01", max_running: int = 20) -> DataFrame:
     """One engine cycle per active, configured clinic: measure live tests, then start the best
@@ -408,6 +419,7 @@ def experiment_cycle(setup, tests, evaluated, ledger, monthly, seasonality, adju
 
 # ------------------------------------------------------------------ digests and inbox
 
+
 def weekly_digest(tests: DataFrame, as_of="2025-07-01") -> DataFrame:
     asof = as_date(as_of)
     t = tests.where(F.coalesce(F.col("experiment_type") != ROLLOUT, F.lit(True)))

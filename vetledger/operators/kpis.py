@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import as_date, contains_any_ci, not_blank
 
-PAID = F.col("amount") > 0
+
+def paid_rule():
+    return F.col("amount") > 0
 
 
 def paid(ledger: DataFrame) -> DataFrame:
-    return ledger.where(PAID)
+    return ledger.where(paid_rule())
 
 
 def clinic_horizon(ledger: DataFrame, paid_only: bool = False, name: str | None = None) -> DataFrame:
@@ -92,13 +94,15 @@ def daily_line_kpis(ledger: DataFrame) -> DataFrame:
     )
 
 
-VALID_SALE = (F.col("amount") > 0) & (F.col("quantity") > 0) & ~contains_any_ci("description", ["declined"])
+def valid_sale():
+    """Paid, positive quantity and not declined."""
+    return (F.col("amount") > 0) & (F.col("quantity") > 0) & ~contains_any_ci("description", ["declined"])
 
 
 def service_daily(ledger: DataFrame, start, end) -> DataFrame:
     """Per service and day of ``[start, end)``: unit revenue, unit price range, units, revenue, lines."""
     d = F.col("txn_date")
-    lines = ledger.where(VALID_SALE & (d >= as_date(start)) & (d < as_date(end)))
+    lines = ledger.where(valid_sale() & (d >= as_date(start)) & (d < as_date(end)))
     return service_daily_of(lines)
 
 

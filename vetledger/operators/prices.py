@@ -13,23 +13,28 @@ from pyspark.sql import functions as F
 from ..functions.exprs import contains_any_ci
 from .kpis import clinic_horizon
 
-PRICED = (
-    (F.col("amount") > 0)
-    & (F.col("quantity") > 0)
-    & F.col("service_code").isNotNull()
-    & (F.col("service_code") != "")
-    & (F.col("service_code") != "(N/A)")
-    & F.col("description").isNotNull()
-    & ~contains_any_ci("description", ["refund", "credit", "discount"])
-)
 
-LIST_PRICE = F.round(F.col("amount") / F.greatest(F.col("quantity"), F.lit(1)), 2).cast("decimal(10,2)")
+def priced_rule():
+    """Paid lines that show a list price: no refunds, credits or discounts."""
+    return (
+        (F.col("amount") > 0)
+        & (F.col("quantity") > 0)
+        & F.col("service_code").isNotNull()
+        & (F.col("service_code") != "")
+        & (F.col("service_code") != "(N/A)")
+        & F.col("description").isNotNull()
+        & ~contains_any_ci("description", ["refund", "credit", "discount"])
+    )
+
+
+def list_price():
+    return F.round(F.col("amount") / F.greatest(F.col("quantity"), F.lit(1)), 2).cast("decimal(10,2)")
 
 
 def price_month_counts(ledger: DataFrame) -> DataFrame:
     """Priced lines per (clinic, service, month, list unit price), with first and last day."""
-    return ledger.where(PRICED).groupBy(
-        "clinic_id", "service_code", F.trunc("txn_date", "month").alias("month_date"), LIST_PRICE.alias("price")
+    return ledger.where(priced_rule()).groupBy(
+        "clinic_id", "service_code", F.trunc("txn_date", "month").alias("month_date"), list_price().alias("price")
     ).agg(
         F.count(F.lit(1)).alias("freq"),
         F.min("txn_date").alias("first_day"),

@@ -12,10 +12,10 @@ from ..functions.exprs import is_blank, parse_date
 # Per table: the required text column, the date column (if any), the duplicate key, and the range rule.
 CHECKS = {
     "raw_services": ("code", "service_date", ("record_num", "code", "service_date"),
-                     F.col("amount").isNull() | F.col("quantity").isNull() | (F.col("quantity") <= 0)),
+                     lambda: F.col("amount").isNull() | F.col("quantity").isNull() | (F.col("quantity") <= 0)),
     "raw_visits": ("record_num", "visit_date", ("record_num",), None),
     "raw_clients": ("record_num", None, ("record_num",), None),
-    "raw_animals": ("record_num", None, ("record_num",), (F.col("weight") <= 0) | (F.col("weight") > 500)),
+    "raw_animals": ("record_num", None, ("record_num",), lambda: (F.col("weight") <= 0) | (F.col("weight") > 500)),
     "raw_appointments": ("record_num", "appt_date", ("record_num",), None),
     "raw_vaccines": ("record_num", "vaccine_date", ("record_num",), None),
 }
@@ -27,7 +27,7 @@ def _table_counts(name: str, df: DataFrame) -> DataFrame:
     if date_col:
         aggs.append(F.count_if(parse_date(date_col).isNull()).alias("e_date"))
     if range_rule is not None:
-        aggs.append(F.count_if(F.coalesce(range_rule, F.lit(False))).alias("e_range"))
+        aggs.append(F.count_if(F.coalesce(range_rule(), F.lit(False))).alias("e_range"))
     main = df.groupBy("clinic_id").agg(*aggs)
     dups = df.groupBy("clinic_id", *dup_key).agg(F.count(F.lit(1)).alias("n")).groupBy("clinic_id").agg(
         F.sum(F.col("n") - 1).alias("e_duplicate"))

@@ -16,8 +16,10 @@ from ..functions.lookups import PRICE_SENSITIVE_WORDS
 from .kpis import clinic_horizon
 from .prices import cpi_factors
 
-CLEAN = (F.col("amount") > 0) & (F.col("quantity") >= 1) & ~contains_any_ci("description", ["declined"])
-U = F.col("amount") / F.col("quantity")
+
+def clean_rule():
+    """Paid, whole quantity and not declined."""
+    return (F.col("amount") > 0) & (F.col("quantity") >= 1) & ~contains_any_ci("description", ["declined"])
 
 RECOMMENDATION_COLUMNS = (
     "clinic_id", "service_code", "service_name", "strategy", "old_price", "suggested_price", "increase_pct",
@@ -33,8 +35,8 @@ def _year_lines(ledger: DataFrame, year: int) -> DataFrame:
 def _with_terms(lines: DataFrame, min_unit) -> DataFrame:
     """Adds u, charm, gain and eligibility to each line."""
     return (
-        lines.withColumn("clean", CLEAN)
-        .withColumn("u", F.when(F.col("quantity") != 0, U))
+        lines.withColumn("clean", clean_rule())
+        .withColumn("u", F.when(F.col("quantity") != 0, F.col("amount") / F.col("quantity")))
         .withColumn("charm", is_charm("u"))
         .withColumn("gain", next99("u") * F.col("quantity") - F.col("amount"))
         .withColumn("eligible", F.col("clean") & (F.col("u") >= F.lit(min_unit)) & ~F.col("charm"))

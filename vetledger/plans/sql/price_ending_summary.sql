@@ -6,7 +6,7 @@
 ),
 terms AS (
     SELECT *, (round(u * 100, 0) % 100) IN (95, 99) AS charm,
-        CASE WHEN floor(u) + 0.99 > u THEN floor(u) + 0.99 ELSE floor(u) + 1.99 END AS nx
+        (CASE WHEN floor(u) + 0.99 > u THEN floor(u) + 0.99 ELSE floor(u) + 1.99 END)::DECIMAL(12,2) AS nx
     FROM lines
 ),
 elig AS (SELECT *, clean AND u >= 5 AND NOT charm AS eligible, (nx * quantity - amount) AS gain FROM terms)

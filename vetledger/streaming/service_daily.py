@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.exprs import as_date
-from ..operators.kpis import VALID_SALE
+from ..operators.kpis import valid_sale
 from .sink import latest_version, read_versions, write_batch
 
 KEY = ["clinic_id", "service_code", "day"]
@@ -36,7 +36,7 @@ def _parts(lines: DataFrame) -> DataFrame:
 
 def daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, start, end) -> None:
     d = F.col("txn_date")
-    lines = batch.where(VALID_SALE & (d >= as_date(start)) & (d < as_date(end)))
+    lines = batch.where(valid_sale() & (d >= as_date(start)) & (d < as_date(end)))
     fresh = _parts(lines)
     stored = read_versions(spark, state_dir, batch_id)
     if stored is not None:
