@@ -430,18 +430,22 @@ def weekly_digest(tests: DataFrame, as_of="2025-07-01") -> DataFrame:
     def dec(name):
         return in_week & (F.col("decision") == name)
 
-    return t.groupBy("clinic_id").agg(
+    counts = t.groupBy("clinic_id").agg(
         F.count_if((F.col("start_date") >= lo) & (F.col("start_date") <= asof)).alias("started"),
         F.count_if(dec("push")).alias("pushed"),
         F.count_if(dec("revert")).alias("reverted"),
         F.count_if(dec("hold")).alias("held"),
         F.count_if(dec("review")).alias("reviewed"),
-        F.coalesce(F.sum(F.when(dec("push"), F.col("net_revenue_change"))), F.lit(0)).cast("decimal(18,2)")
-        .alias("push_net"),
+        F.sum(F.when(dec("push"), F.col("net_revenue_change"))).alias("push_net"),
         F.count_if(F.col("status") == "running").alias("running"),
-    ).select("clinic_id", *[F.col(c).cast("bigint").alias(c) for c in ("started", "pushed", "reverted", "held",
-                                                                        "reviewed")], "push_net",
-             F.col("running").cast("bigint").alias("running"))
+    )
+    clinics = tests.select("clinic_id").distinct()
+    return clinics.join(counts, "clinic_id", "left").select(
+        "clinic_id",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("started", "pushed", "reverted", "held", "reviewed")],
+        F.coalesce("push_net", F.lit(0)).cast("decimal(18,2)").alias("push_net"),
+        F.coalesce("running", F.lit(0)).cast("bigint").alias("running"),
+    )
 
 
 def rollout_digest(tests: DataFrame) -> DataFrame:

@@ -40,14 +40,23 @@ def first_per_key(df: DataFrame, keys, order) -> DataFrame:
 
 # ---------------------------------------------------------------- landing
 
-def land_raw_exports(raw: DataFrame, key=RAW_KEY) -> DataFrame:
+def land_raw_exports(raw: DataFrame, key=RAW_KEY, keep_record_key: bool = False) -> DataFrame:
     """First arrival (lowest id) of every raw line key, columns unchanged.
 
     Rows with a null key column match nothing; they are kept once per id, so an
     exact replay of a row (same id) still lands once.
+
+    The rows are shuffled once on (clinic, trimmed record number). The landing
+    window's key contains the record number, so it is clustered by that
+    shuffle, and so are the line-numbering and de-duplication windows
+    downstream, which group by the trimmed record; with ``keep_record_key``
+    the trimmed record stays as ``record_key`` for them to reuse.
     """
+    df = raw.withColumn("record_key", F.trim("record_num")).repartition("clinic_id", "record_key")
     breaker = F.when(any_null(*key), F.col("id"))
-    return first_per_key(raw.withColumn("_null_key", breaker), [*key, "_null_key"], [F.col("id")]).drop("_null_key")
+    out = first_per_key(df.withColumn("_null_key", breaker), ["clinic_id", "record_key", *key, "_null_key"],
+                        [F.col("id")]).drop("_null_key")
+    return out if keep_record_key else out.drop("record_key")
 
 
 def backfill_range(source: DataFrame, target: DataFrame, start, end, key=RAW_KEY) -> DataFrame:
@@ -76,23 +85,30 @@ def _txn_reject_kind(df: DataFrame):
 
 
 def std_transactions(landed: DataFrame) -> DataFrame:
-    """Standard ledger rows from landed raw lines (rows with a blank code or no record go to rejects)."""
+    """Standard ledger rows from landed raw lines (rows with a blank code or no record go to rejects).
+
+    Keeps ``record_key`` (the trimmed record number) next to the ledger columns
+    so that de-duplication can reuse the landing shuffle; ``LEDGER_COLUMNS``
+    selects the published columns.
+    """
+    if "record_key" not in landed.columns:
+        landed = landed.withColumn("record_key", F.trim("record_num"))
     good = landed.where(not_blank("code") & F.col("record_num").isNotNull())
-    txn_id = F.concat(F.lit("R"), F.trim("record_num"))
     out = good.select(
         "clinic_id",
         "id",
+        "record_key",
         F.coalesce(parse_date("service_date"), utc_date("created_at")).alias("txn_date"),
-        txn_id.alias("txn_id"),
+        F.concat(F.lit("R"), F.col("record_key")).alias("txn_id"),
         F.trim("code").alias("service_code"),
         F.coalesce(F.trim("description"), F.lit("")).alias("description"),
         F.coalesce(F.col("quantity"), F.lit(1)).cast("decimal(10,2)").alias("quantity"),
         F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(10,2)").alias("amount"),
         service_category("service_type").alias("service_type"),
     )
-    w = Window.partitionBy("clinic_id", "txn_id").orderBy("id")
+    w = Window.partitionBy("clinic_id", "record_key").orderBy("id")
     out = out.withColumn("line_num", F.row_number().over(w))
-    return out.select(*LEDGER_COLUMNS)
+    return out.select(*LEDGER_COLUMNS, "record_key")
 
 
 def dedup_transactions(txn: DataFrame):
@@ -100,7 +116,8 @@ def dedup_transactions(txn: DataFrame):
 
     Returns ``(kept_lines, report)``; the report has before and after counts per clinic.
     """
-    key = ["clinic_id", "txn_id", "service_code", "amount", "quantity", "txn_date"]
+    rec = "record_key" if "record_key" in txn.columns else "txn_id"
+    key = ["clinic_id", rec, "service_code", "amount", "quantity", "txn_date"]
     kept = first_per_key(txn, key, [F.col("id")])
     before = txn.groupBy("clinic_id").agg(F.count(F.lit(1)).alias("lines_before"))
     after = kept.groupBy("clinic_id").agg(F.count(F.lit(1)).alias("lines_after"))

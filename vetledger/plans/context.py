@@ -48,7 +48,7 @@ class Lake:
     # -------------------------------------------------------- transactions
     @cached_property
     def landed(self) -> DataFrame:
-        return st.land_raw_exports(self.raw("raw_services"))
+        return st.land_raw_exports(self.raw("raw_services"), keep_record_key=True)
 
     @cached_property
     def std_transactions(self) -> DataFrame:
@@ -65,7 +65,7 @@ class Lake:
     @cached_property
     def ledger(self) -> DataFrame:
         """Standardized, de-duplicated and purged lines: the basis of every pricing job."""
-        return self._keep(self._purge[0])
+        return self._keep(self._purge[0].select(*st.LEDGER_COLUMNS))
 
     @property
     def dedup_report(self) -> DataFrame:
@@ -103,7 +103,7 @@ class Lake:
     @cached_property
     def rejects(self) -> DataFrame:
         return st.reject_rows(
-            self.landed,
+            self.landed.drop("record_key"),
             {t: self.raw(t) for t in ("raw_visits", "raw_clients", "raw_animals", "raw_appointments", "raw_vaccines")},
         )
 

@@ -25,12 +25,12 @@ def _lake(spark: SparkSession, base_dir: str) -> Lake:
 
 def land_raw_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     """First arrival of every raw transaction line key."""
-    return _lake(spark, base_dir).landed
+    return _lake(spark, base_dir).landed.drop("record_key")
 
 
 def std_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standard ledger rows before de-duplication and purging."""
-    return _lake(spark, base_dir).std_transactions
+    return _lake(spark, base_dir).std_transactions.select(*st.LEDGER_COLUMNS)
 
 
 def reject_rows(spark: SparkSession, base_dir: str) -> DataFrame:
