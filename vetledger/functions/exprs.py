@@ -12,8 +12,13 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text layouts accepted for dates in practice-management exports, tried in order.
-DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "MM/dd/yyyy")
+# Text layouts accepted for dates in practice-management exports, each with the
+# shape of text it applies to, tried in order.
+DATE_FORMATS = (
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ("MM/dd/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+)
 
 MONEY = "decimal(10,2)"
 SUM_MONEY = "decimal(18,2)"
@@ -25,9 +30,18 @@ def col(c) -> Column:
 
 
 def parse_date(c) -> Column:
-    """First layout of ``DATE_FORMATS`` that parses the whole text; else null."""
+    """The date in the first layout of ``DATE_FORMATS`` that parses the whole text; else null.
+
+    Each text is parsed only with the layout its shape matches, so values in
+    the second and third layouts do not pay for failed parses; impossible
+    dates such as 2021-02-30 still come back null.
+    """
     c = col(c)
-    return F.coalesce(*[F.try_to_date(c, f) for f in DATE_FORMATS])
+    expr = None
+    for fmt, shape in DATE_FORMATS:
+        expr = (F.when(c.rlike(shape), F.try_to_date(c, fmt)) if expr is None
+                else expr.when(c.rlike(shape), F.try_to_date(c, fmt)))
+    return expr
 
 
 def utc_date(ts) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,11 +40,24 @@ class Lake:
             lake = _LAKES[key] = cls(spark, base_dir)
         return lake
 
+    @classmethod
+    def forget(cls, spark: SparkSession, base_dir: str) -> None:
+        """Drop the derived tables remembered for ``base_dir`` so the next job rebuilds them."""
+        _LAKES.pop((id(spark._jsparkSession), base_dir), None)
+
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return cut_lineage(df) if self.materialize else df
+    def _keep(self, df: DataFrame, name: str, sort_by=()) -> DataFrame:
+        """Ledger-sized stages read by several jobs: written once as a table in the shared workspace."""
+        return cut_lineage(df, name, sort_by) if self.materialize else df
+
+    def _cache(self, df: DataFrame) -> DataFrame:
+        """Small derived tables read by several jobs: kept in executor memory, spilling to disk.
+
+        Losing an executor only means recomputing the lost blocks from lineage.
+        """
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.materialize else df
 
     # -------------------------------------------------------- transactions
     @cached_property
@@ -52,7 +66,7 @@ class Lake:
 
     @cached_property
     def std_transactions(self) -> DataFrame:
-        return self._keep(st.std_transactions(self.landed))
+        return self._cache(st.std_transactions(self.landed))
 
     @cached_property
     def _dedup(self):
@@ -65,7 +79,8 @@ class Lake:
     @cached_property
     def ledger(self) -> DataFrame:
         """Standardized, de-duplicated and purged lines: the basis of every pricing job."""
-        return self._keep(self._purge[0].select(*st.LEDGER_COLUMNS))
+        return self._keep(self._purge[0].select(*st.LEDGER_COLUMNS), "ledger",
+                          ("clinic_id", "service_code", "txn_date"))
 
     @property
     def dedup_report(self) -> DataFrame:
@@ -114,7 +129,7 @@ class Lake:
     # -------------------------------------------------------- KPIs and prices
     @cached_property
     def monthly(self) -> DataFrame:
-        return kpis.monthly_baseline(self.ledger)
+        return self._cache(kpis.monthly_baseline(self.ledger))
 
     @cached_property
     def active(self) -> DataFrame:
@@ -123,7 +138,7 @@ class Lake:
     @cached_property
     def price_counts(self) -> DataFrame:
         """(clinic, service, month, list price) counts: the one ledger scan behind all price inference."""
-        return self._keep(prices.price_month_counts(self.ledger))
+        return self._keep(prices.price_month_counts(self.ledger), "price_counts")
 
     @cached_property
     def mode_prices(self) -> DataFrame:
@@ -131,11 +146,11 @@ class Lake:
 
     @cached_property
     def history(self) -> DataFrame:
-        return prices.price_history(self.mode_prices)
+        return self._cache(prices.price_history(self.mode_prices))
 
     @cached_property
     def price_list(self) -> DataFrame:
-        return self._keep(prices.current_price_list(self.ledger, self.history, self.price_counts, self.catalog))
+        return self._cache(prices.current_price_list(self.ledger, self.history, self.price_counts, self.catalog))
 
     @cached_property
     def cpi(self) -> DataFrame:
@@ -155,8 +170,8 @@ class Lake:
         """Pending approval queue: .99-ending and inflation recommendations."""
         cols = list(recommend.RECOMMENDATION_COLUMNS)
         q = self.price_ending.select(*cols).unionByName(self.inflation.select(*cols))
-        return q.withColumn(
-            "queue_id", F.concat_ws(":", F.col("clinic_id"), F.col("strategy"), F.col("service_code")))
+        return self._cache(q.withColumn(
+            "queue_id", F.concat_ws(":", F.col("clinic_id"), F.col("strategy"), F.col("service_code"))))
 
     @cached_property
     def last_raise(self) -> DataFrame:
@@ -177,15 +192,15 @@ class Lake:
 
     @cached_property
     def elasticity(self) -> DataFrame:
-        return demand.price_elasticity(self.paid_daily, self.change_events)
+        return self._cache(demand.price_elasticity(self.paid_daily, self.change_events))
 
     @cached_property
     def adjusted(self) -> DataFrame:
-        return demand.adjusted_elasticity(self.elasticity, self.monthly)
+        return self._cache(demand.adjusted_elasticity(self.elasticity, self.monthly))
 
     @cached_property
     def visit_lines(self) -> DataFrame:
-        return demand.reconstruct_visits(self.ledger)
+        return self._keep(demand.reconstruct_visits(self.ledger), "visit_lines")
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -205,7 +220,7 @@ class Lake:
 
     @cached_property
     def seasonality(self) -> DataFrame:
-        return demand.service_seasonality(self.ledger)
+        return self._cache(demand.service_seasonality(self.ledger))
 
     @cached_property
     def cadence(self) -> DataFrame:
@@ -217,8 +232,8 @@ class Lake:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return demand.service_metrics(self.price_list, self.top_partners, self.depth, self.trends, self.seasonality,
-                                      self.cadence, self.peer_gap)
+        return self._cache(demand.service_metrics(self.price_list, self.top_partners, self.depth, self.trends,
+                                                 self.seasonality, self.cadence, self.peer_gap))
 
     # -------------------------------------------------------- experiments
     @cached_property
@@ -231,7 +246,8 @@ class Lake:
 
     @cached_property
     def evaluated(self) -> DataFrame:
-        return experiments.evaluate_services(self.price_list, self.inflation, self.adjusted, self.metrics, AS_OF)
+        return self._cache(experiments.evaluate_services(self.price_list, self.inflation, self.adjusted, self.metrics,
+                                                        AS_OF))
 
     # -------------------------------------------------------- approvals and campaigns
     @cached_property

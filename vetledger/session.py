@@ -42,10 +42,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+def cut_lineage(df: DataFrame, name: str = "stage", sort_by=()) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared workspace and continue from the written copy.
 
-    A reliable checkpoint survives the loss of executors, unlike a local one.
+    The written table survives the loss of executors and ends the lineage;
+    later scans of it prune columns and push filters into the reader.
+    ``sort_by`` orders rows within each file so Parquet row-group statistics
+    can skip data for filters on those columns.
     """
-    workspace_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    out.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
