@@ -181,9 +181,12 @@ def stale_price_review(last_raise: DataFrame, cpi: DataFrame, words=PRICE_SENSIT
 
     Returns every analyzed row with a ``flagged`` column; callers keep the flagged ones.
     """
-    bounds = cpi.agg(F.min("yr").alias("y_lo"), F.max("yr").alias("y_hi"))
+    # The CPI table has one row per year; its first and last year enter as scalar subqueries.
     fac = cpi_factors(cpi)
-    a = last_raise.where((F.col("lines") >= 15) & (F.col("cur_price") > 0)).crossJoin(F.broadcast(bounds))
+    a = last_raise.where((F.col("lines") >= 15) & (F.col("cur_price") > 0)).withColumns({
+        "y_lo": cpi.agg(F.min("yr")).scalar(),
+        "y_hi": cpi.agg(F.max("yr")).scalar(),
+    })
     a = a.withColumn("from_yr", F.greatest("last_raise_year", "y_lo"))
     a = a.join(F.broadcast(fac.select(F.col("yr").alias("from_yr"), "factor_raw")), "from_yr", "left")
     owed = F.when(F.col("last_raise_year") > F.col("y_hi"), F.lit(0.0)).otherwise(F.col("factor_raw") - 1)
@@ -208,7 +211,7 @@ def stale_price_review(last_raise: DataFrame, cpi: DataFrame, words=PRICE_SENSIT
 def pricing_health_report(review: DataFrame, cpi: DataFrame, as_of="2025-07-01") -> DataFrame:
     """One health row per clinic with analyzed services."""
     review_id = review_id_of(as_of)
-    latest = cpi.orderBy(F.col("yr").desc()).limit(1).select(F.col("rate").alias("cpi_rate"))
+    latest_rate = cpi.agg(F.max_by("rate", "yr")).scalar()
     per = review.groupBy("clinic_id").agg(
         F.count(F.lit(1)).alias("analyzed"),
         F.count_if("flagged").alias("flagged"),
@@ -216,7 +219,7 @@ def pricing_health_report(review: DataFrame, cpi: DataFrame, as_of="2025-07-01")
         .alias("total_uplift"),
         F.max("hp").alias("report_date"),
     )
-    return per.crossJoin(F.broadcast(latest)).select(
+    return per.withColumn("cpi_rate", latest_rate).select(
         "clinic_id", F.lit(review_id).alias("review_id"), "report_date",
         F.floor(F.lit(100.0) * (1 - F.col("flagged") / F.col("analyzed")) + 0.5).cast("int").alias("health_score"),
         "analyzed", "flagged", "total_uplift", F.col("cpi_rate").cast("decimal(6,4)").alias("cpi_rate"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import approvals, demand, experiments, health, kpis, prices, recommend
 from ..operators import standardize as st
-from ..session import cut_lineage
+from ..session import remove_written, scratch_path, spark_read_written
 from ..sources.tables import read_table
 
 _LAKES: dict[tuple[int, str], "Lake"] = {}
@@ -31,6 +31,8 @@ class Lake:
         self.spark = spark
         self.base_dir = base_dir
         self.materialize = materialize
+        self._written: list[str] = []
+        self._cached: list[DataFrame] = []
 
     @classmethod
     def of(cls, spark: SparkSession, base_dir: str) -> "Lake":
@@ -42,22 +44,37 @@ class Lake:
 
     @classmethod
     def forget(cls, spark: SparkSession, base_dir: str) -> None:
-        """Drop the derived tables remembered for ``base_dir`` so the next job rebuilds them."""
-        _LAKES.pop((id(spark._jsparkSession), base_dir), None)
+        """Drop the derived tables remembered for ``base_dir`` so the next job rebuilds them,
+        releasing cached stages and deleting the stage tables this lake wrote."""
+        lake = _LAKES.pop((id(spark._jsparkSession), base_dir), None)
+        if lake is None:
+            return
+        for df in lake._cached:
+            df.unpersist()
+        for path in lake._written:
+            remove_written(spark, path)
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 
     def _keep(self, df: DataFrame, name: str, sort_by=()) -> DataFrame:
         """Ledger-sized stages read by several jobs: written once as a table in the shared workspace."""
-        return cut_lineage(df, name, sort_by) if self.materialize else df
+        if not self.materialize:
+            return df
+        path = scratch_path(self.spark, name)
+        self._written.append(path)
+        return spark_read_written(df, path, sort_by)
 
     def _cache(self, df: DataFrame) -> DataFrame:
         """Small derived tables read by several jobs: kept in executor memory, spilling to disk.
 
         Losing an executor only means recomputing the lost blocks from lineage.
         """
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.materialize else df
+        if not self.materialize:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(kept)
+        return kept
 
     # -------------------------------------------------------- transactions
     @cached_property

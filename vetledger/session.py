@@ -42,6 +42,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run, on whatever filesystem holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
 def cut_lineage(df: DataFrame, name: str = "stage", sort_by=()) -> DataFrame:
     """Write ``df`` as a Parquet table under the shared workspace and continue from the written copy.
 
@@ -50,8 +58,11 @@ def cut_lineage(df: DataFrame, name: str = "stage", sort_by=()) -> DataFrame:
     ``sort_by`` orders rows within each file so Parquet row-group statistics
     can skip data for filters on those columns.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, name)
+    return spark_read_written(df, scratch_path(df.sparkSession, name), sort_by)
+
+
+def spark_read_written(df: DataFrame, path: str, sort_by=()) -> DataFrame:
+    """Write ``df`` to ``path`` (which must not exist) and return a DataFrame reading it back."""
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
