@@ -26,7 +26,8 @@ def paid(ledger: DataFrame) -> DataFrame:
 def clinic_horizon(ledger: DataFrame, paid_only: bool = False, name: str | None = None) -> DataFrame:
     """Latest ledger date per clinic (H), or latest paid date (Hp)."""
     src = paid(ledger) if paid_only else ledger
-    return src.groupBy("clinic_id").agg(F.max("txn_date").alias(name or ("hp" if paid_only else "h")))
+    # One row per clinic: a size bound by the number of tenants, so it is broadcast to the ledger side.
+    return F.broadcast(src.groupBy("clinic_id").agg(F.max("txn_date").alias(name or ("hp" if paid_only else "h"))))
 
 
 def day_spine(clinics: DataFrame, start, end_inclusive) -> DataFrame:

@@ -52,7 +52,10 @@ def land_raw_exports(raw: DataFrame, key=RAW_KEY, keep_record_key: bool = False)
     downstream, which group by the trimmed record; with ``keep_record_key``
     the trimmed record stays as ``record_key`` for them to reuse.
     """
-    df = raw.withColumn("record_key", F.trim("record_num")).repartition("clinic_id", "record_key")
+    # Rows without a record number never reach the ledger; giving each its own key keeps them
+    # from piling into one shuffle partition per clinic.
+    record_key = F.coalesce(F.trim("record_num"), F.concat(F.lit("\u0000"), F.col("id").cast("string")))
+    df = raw.withColumn("record_key", record_key).repartition("clinic_id", "record_key")
     breaker = F.when(any_null(*key), F.col("id"))
     out = first_per_key(df.withColumn("_null_key", breaker), ["clinic_id", "record_key", *key, "_null_key"],
                         [F.col("id")]).drop("_null_key")
