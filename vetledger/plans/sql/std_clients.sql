@@ -20,11 +20,11 @@
     FROM raw_clients WHERE record_num IS NOT NULL
 )
 SELECT clinic_id, client_id,
-    coalesce(arg_max(first_name, id) FILTER (WHERE first_name <> ''), arg_min(first_name, id)) AS first_name,
-    coalesce(arg_max(last_name, id) FILTER (WHERE last_name <> ''), arg_min(last_name, id)) AS last_name,
-    coalesce(arg_max(city, id) FILTER (WHERE city <> ''), arg_min(city, id)) AS city,
-    coalesce(arg_max(province, id) FILTER (WHERE trim(raw_province) <> ''), arg_min(province, id)) AS province,
-    arg_min(postal_code, id) AS postal_code,
-    coalesce(arg_max(phone, id) FILTER (WHERE trim(phone) <> ''), arg_min(phone, id)) AS phone,
+    coalesce(arg_max(first_name, id) FILTER (WHERE first_name <> ''), first(first_name ORDER BY id)) AS first_name,
+    coalesce(arg_max(last_name, id) FILTER (WHERE last_name <> ''), first(last_name ORDER BY id)) AS last_name,
+    coalesce(arg_max(city, id) FILTER (WHERE city <> ''), first(city ORDER BY id)) AS city,
+    coalesce(arg_max(province, id) FILTER (WHERE trim(raw_province) <> ''), first(province ORDER BY id)) AS province,
+    first(postal_code ORDER BY id) AS postal_code,
+    coalesce(arg_max(phone, id) FILTER (WHERE trim(phone) <> ''), first(phone ORDER BY id)) AS phone,
     DATE '2025-07-01' AS first_visit
 FROM c GROUP BY ALL

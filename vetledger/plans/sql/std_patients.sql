@@ -19,9 +19,9 @@
         END AS species
     FROM raw_animals WHERE record_num IS NOT NULL
 )
-SELECT clinic_id, patient_id, arg_min(client_id, id) AS client_id,
-    coalesce(arg_max(name, id) FILTER (WHERE trim(name) <> ''), arg_min(name, id)) AS name,
-    coalesce(arg_max(species, id) FILTER (WHERE trim(raw_species) <> ''), arg_min(species, id)) AS species,
-    coalesce(arg_max(breed, id) FILTER (WHERE trim(breed) <> ''), arg_min(breed, id)) AS breed,
-    coalesce(arg_max(weight, id) FILTER (WHERE weight IS NOT NULL), arg_min(weight, id)) AS weight
+SELECT clinic_id, patient_id, first(client_id ORDER BY id) AS client_id,
+    coalesce(arg_max(name, id) FILTER (WHERE trim(name) <> ''), first(name ORDER BY id)) AS name,
+    coalesce(arg_max(species, id) FILTER (WHERE trim(raw_species) <> ''), first(species ORDER BY id)) AS species,
+    coalesce(arg_max(breed, id) FILTER (WHERE trim(breed) <> ''), first(breed ORDER BY id)) AS breed,
+    coalesce(arg_max(weight, id) FILTER (WHERE weight IS NOT NULL), first(weight ORDER BY id)) AS weight
 FROM a GROUP BY ALL
