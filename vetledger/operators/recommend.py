@@ -149,23 +149,27 @@ def last_raise_year(ledger: DataFrame, active: DataFrame) -> DataFrame:
     p = ledger.where((F.col("amount") > 0) & not_blank("service_code")).join(hp, "clinic_id")
     d = F.col("txn_date")
     p = p.where(d >= F.add_months("hp", -72))
+    # Means are kept as (sum, count) so the 1% comparisons are exact: |a/n - b/m| <= b/m / 100
+    # is 100 * |a*m - b*n| <= b*n.
     recent = p.where((d >= F.add_months("hp", -12)) & (d < F.col("hp"))).groupBy(
         "clinic_id", "service_code", "description", "hp").agg(
-        F.avg("amount").alias("cur"), F.count(F.lit(1)).alias("lines"))
-    snaps = p.groupBy("clinic_id", "service_code").agg(*[
-        F.avg(F.when((d >= F.add_months("hp", -12 * (k + 1))) & (d < F.add_months("hp", -12 * k)),
-                     F.col("amount"))).alias(f"s{k}")
-        for k in range(1, 6)
-    ])
+        F.sum("amount").alias("cur_sum"), F.count(F.lit(1)).alias("lines"))
+    aggs = []
+    for k in range(1, 6):
+        in_k = (d >= F.add_months("hp", -12 * (k + 1))) & (d < F.add_months("hp", -12 * k))
+        aggs += [F.sum(F.when(in_k, F.col("amount"))).alias(f"s{k}_sum"), F.count_if(in_k).alias(f"s{k}_n")]
+    snaps = p.groupBy("clinic_id", "service_code").agg(*aggs)
     r = recent.join(active, ["clinic_id", "service_code"], "left_semi").join(snaps, ["clinic_id", "service_code"], "left")
     steps = []
     ok = F.lit(True)
-    prev = F.col("cur")
+    prev_sum, prev_n = F.col("cur_sum"), F.col("lines")
     for k in range(1, 6):
-        s = F.col(f"s{k}")
-        ok = ok & s.isNotNull() & (s > 0) & (F.abs(prev - s) / s <= F.lit(0.01))
+        b, m = F.col(f"s{k}_sum"), F.col(f"s{k}_n")
+        close = F.abs(prev_sum * m - b * prev_n) * 100 <= b * prev_n
+        ok = ok & (m > 0) & (b > 0) & close
         steps.append(F.when(ok, 1).otherwise(0))
-        prev = s
+        prev_sum, prev_n = b, m
+    r = r.withColumn("cur", F.col("cur_sum") / F.col("lines").cast("decimal(20,0)"))
     moved = steps[0] + steps[1] + steps[2] + steps[3] + steps[4]
     return r.select(
         "clinic_id", "service_code", "description",
