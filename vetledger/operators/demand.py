@@ -65,15 +65,32 @@ def price_elasticity(daily: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(before, F.col("d.n"))), F.lit(0)).alias("lines_before"),
         F.coalesce(F.sum(F.when(after, F.col("d.n"))), F.lit(0)).alias("lines_after"),
     )
-    rb = F.when(F.col("days_before") > 0, F.col("lines_before") / F.col("days_before")).otherwise(F.lit(0.0))
-    ra = F.when(F.col("days_after") > 0, F.col("lines_after") / F.col("days_after")).otherwise(F.lit(0.0))
-    agg = agg.withColumn("rate_before", rb).withColumn("rate_after", ra).where(
-        (F.col("rate_before") != 0) | (F.col("rate_after") != 0))
-    price_pct = ((F.col("price_after") - F.col("price_before")) / F.col("price_before") * 100).cast("double")
-    agg = agg.withColumn("price_pct_raw", price_pct).withColumn("vol_pct_raw", pct("rate_after", "rate_before"))
-    e_raw = F.when((F.col("rate_before") > 0) & (F.col("price_pct_raw") != 0),
-                   F.col("vol_pct_raw") / F.col("price_pct_raw"))
-    agg = agg.withColumn("e_raw", e_raw)
+    # Rates are lines per sale day, kept as fractions (numerator, denominator) so that percentages and the
+    # elasticity are exact decimals: values that fall on a rounding half round away from zero as written.
+    d0 = F.lit(0).cast("decimal(24,0)")
+    d1 = F.lit(1).cast("decimal(24,0)")
+    lb, db = F.col("lines_before").cast("decimal(24,0)"), F.col("days_before").cast("decimal(24,0)")
+    la, da = F.col("lines_after").cast("decimal(24,0)"), F.col("days_after").cast("decimal(24,0)")
+    agg = agg.select(
+        "*",
+        F.when(db > 0, lb).otherwise(d0).alias("rb_n"), F.when(db > 0, db).otherwise(d1).alias("rb_d"),
+        F.when(da > 0, la).otherwise(d0).alias("ra_n"), F.when(da > 0, da).otherwise(d1).alias("ra_d"),
+    ).where((F.col("rb_n") != 0) | (F.col("ra_n") != 0))
+    rb_n, rb_d, ra_n, ra_d = (F.col(c) for c in ("rb_n", "rb_d", "ra_n", "ra_d"))
+    pb, pa = F.col("price_before"), F.col("price_after")
+    vol_num = ((ra_n * rb_d - rb_n * ra_d) * 100).cast("decimal(24,0)")
+    vol_den = (ra_d * rb_n).cast("decimal(24,0)")
+    price_pct = ((pa - pb) * 100).cast("decimal(24,2)") / pb
+    e_num = ((ra_n * rb_d - rb_n * ra_d) * pb).cast("decimal(26,3)")
+    e_den = (ra_d * rb_n * (pa - pb)).cast("decimal(26,3)")
+    agg = agg.select(
+        "*",
+        (rb_n / rb_d).alias("rate_before"), (ra_n / ra_d).alias("rate_after"),
+        price_pct.alias("price_pct_raw"),
+        F.when(rb_n > 0, vol_num / vol_den).alias("vol_pct_raw"),
+        F.when((rb_n > 0) & (pa != pb), e_num / e_den).alias("e_raw"),
+        vol_num.alias("vol_num"), vol_den.alias("vol_den"),
+    )
     unknown = (F.col("rate_before") == 0) | (F.col("days_after") == 0) | (F.col("price_pct_raw") == 0)
     md = F.least("days_before", "days_after")
     return agg.select(
@@ -87,7 +104,7 @@ def price_elasticity(daily: DataFrame, events: DataFrame) -> DataFrame:
         md.cast("int").alias("measured_days"),
         F.when(md >= 60, "high").when(md >= 30, "medium").otherwise("low").alias("confidence"),
         "before_start", "change_date", "after_end", "price_pct_raw", "vol_pct_raw", "e_raw",
-        "rate_before", "days_after",
+        "rate_before", "days_after", "vol_num", "vol_den",
     )
 
 
@@ -99,22 +116,34 @@ def adjusted_elasticity(elasticity: DataFrame, monthly: DataFrame) -> DataFrame:
     j = el.join(m, (F.col("x.clinic_id") == F.col("m.clinic_id")) & (F.col("m.month_date") >= bm)
                 & (F.col("m.month_date") <= am), "left")
     mv = F.col("m.month_date")
+    lpd = F.col("m.lines_per_day")
     g = j.groupBy(*[F.col(f"x.{c}") for c in elasticity.columns]).agg(
-        F.avg(F.when((mv >= bm) & (mv <= cm), F.col("m.lines_per_day"))).alias("g_before"),
-        F.avg(F.when((mv >= cm) & (mv <= am), F.col("m.lines_per_day"))).alias("g_after"),
+        F.sum(F.when((mv >= bm) & (mv <= cm), lpd)).alias("sb"), F.count_if((mv >= bm) & (mv <= cm)).alias("cb"),
+        F.sum(F.when((mv >= cm) & (mv <= am), lpd)).alias("sa"), F.count_if((mv >= cm) & (mv <= am)).alias("ca"),
     )
-    growth = F.when((F.col("g_before") > 0) & F.col("g_after").isNotNull(),
-                    ((F.col("g_after") - F.col("g_before")) / F.col("g_before") * 100).cast("double"))
-    g = g.withColumn("growth_raw", growth)
-    diff = F.col("vol_pct_raw") - F.col("growth_raw")
-    adj = F.when(F.col("e_raw").isNotNull() & F.col("growth_raw").isNotNull(), diff / F.col("price_pct_raw"))
-    g = g.withColumn("adj_raw", adj)
+    # growth = (sa/ca - sb/cb) / (sb/cb) * 100 = g_num / g_den, exact.
+    sb, cb = F.col("sb").cast("decimal(24,1)"), F.col("cb").cast("decimal(24,0)")
+    sa, ca = F.col("sa").cast("decimal(24,1)"), F.col("ca").cast("decimal(24,0)")
+    g_num = ((sa * cb - sb * ca) * 100).cast("decimal(26,2)")
+    g_den = (ca * sb).cast("decimal(26,2)")
+    has_growth = (F.col("sb") > 0) & (F.col("ca") > 0)
+    g = g.withColumn("growth_raw", F.when(has_growth, g_num / g_den))
+    # (vol - growth) / price_pct with vol = vn/vd, growth = gn/gd, price_pct = 100 (pa - pb) / pb.
+    vn, vd = F.col("vol_num").cast("decimal(38,2)"), F.col("vol_den").cast("decimal(38,2)")
+    diff_num = (vn * g_den - g_num * vd).cast("decimal(30,4)")
+    diff_den = (vd * g_den).cast("decimal(30,4)")
+    pb, pa = F.col("price_before"), F.col("price_after")
+    adj_num = (diff_num * pb).cast("decimal(30,4)")
+    adj_den = (diff_den * (pa - pb) * 100).cast("decimal(30,4)")
+    ok = has_growth & F.col("vol_pct_raw").isNotNull()
+    g = g.withColumn("diff_raw", F.when(ok, diff_num / diff_den))
+    g = g.withColumn("adj_raw", F.when(ok & F.col("e_raw").isNotNull(), adj_num / adj_den))
     unknown = (F.col("rate_before") == 0) | (F.col("days_after") == 0) | (F.col("price_pct_raw") == 0) \
         | F.col("growth_raw").isNull() | F.col("vol_pct_raw").isNull() | F.col("adj_raw").isNull()
     return g.select(
         "clinic_id", "service_code", "price_before", "price_after",
         F.round("growth_raw", 1).cast("decimal(10,1)").alias("clinic_growth"),
-        F.round(diff, 1).cast("decimal(10,1)").alias("adjusted_change"),
+        F.round("diff_raw", 1).cast("decimal(10,1)").alias("adjusted_change"),
         F.round("adj_raw", 3).cast("decimal(12,3)").alias("adjusted_elasticity"),
         F.when(unknown, "unknown").otherwise(_label(F.abs("adj_raw"))).alias("adjusted_label"),
         "confidence", "measured_days", "elasticity_label", "change_date", "adj_raw",
