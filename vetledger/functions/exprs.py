@@ -142,3 +142,21 @@ def case_map(c, mapping: dict, default: Column) -> Column:
     for k, v in mapping.items():
         expr = F.when(c == k, F.lit(v)) if expr is None else expr.when(c == k, F.lit(v))
     return expr.otherwise(default) if expr is not None else default
+
+
+EXACT = "decimal(38,28)"
+
+
+def exact(c) -> Column:
+    """A decimal with 28 places: enough for exact products of a few rates and for exact comparisons."""
+    return col(c).cast(EXACT)
+
+
+def decimal_product(values, start=1) -> Column:
+    """Product of an array of decimals, rescaled to ``EXACT`` after each step so digits are not lost."""
+    return F.aggregate(values, F.lit(start).cast(EXACT), lambda acc, x: (acc * x).cast(EXACT))
+
+
+def decimal_power(base: str, k) -> Column:
+    """``base`` to the non-negative integer power ``k``, in exact decimals."""
+    return decimal_product(F.array_repeat(F.lit(base).cast("decimal(10,4)"), col(k).cast("int")))

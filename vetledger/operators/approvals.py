@@ -140,14 +140,17 @@ def price_outcomes(approvals: DataFrame, ledger: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(in_cur, F.col("d.rev"))), F.lit(0)).alias("cr"),
     )
 
+    # Both windows are 30 days long, so the per-day rates' ratio is the ratio of the window totals;
+    # decimals keep a drop of exactly 15% from counting as below it.
     def delta(cur, base):
-        c, b = F.col(cur).cast("double") / 30, F.col(base).cast("double") / 30
-        return F.when(b != 0, (c - b) / b).otherwise(F.lit(0.0))
+        b = F.col(base).cast("decimal(24,2)")
+        return F.when(b != 0, (F.col(cur).cast("decimal(24,2)") - b) / b).otherwise(F.lit(0).cast("decimal(24,2)"))
 
     g = g.withColumn("vd", delta("cn", "bn")).withColumn("rd", delta("cr", "br"))
-    mean_cur = F.when(F.col("cn") > 0, F.col("cr").cast("double") / F.col("cn")).otherwise(F.lit(0.0))
-    np_ = F.col("new_price").cast("double")
-    gap = F.when(np_ > 0, (mean_cur - np_) / np_).otherwise(F.lit(0.0))
+    mean_cur = F.when(F.col("cn") > 0, F.col("cr").cast("decimal(24,2)") / F.col("cn")).otherwise(
+        F.lit(0).cast("decimal(24,2)"))
+    np_ = F.col("new_price")
+    gap = F.when(np_ > 0, (mean_cur - np_) / np_).otherwise(F.lit(0).cast("decimal(24,2)"))
     status = (F.when((F.col("bn") == 0) & (F.col("cn") == 0), "no_data")
               .when((F.col("rd") < -0.05) | (F.col("vd") < -0.15), "flagged").otherwise("ok"))
     return g.select(

@@ -56,12 +56,12 @@ def pick_experiments(price_list, inflation, elasticity, tests, k: int = 20) -> D
     cand = cand.join(highest_target(inflation), ["clinic_id", "service_code"], "left")
     el = best_raw_elasticity(elasticity).select("clinic_id", "service_code", "elasticity_label")
     cand = cand.join(el, ["clinic_id", "service_code"], "left")
-    price = F.col("current_price").cast("double")
-    head = F.when(F.col("target").isNotNull(), (F.col("target").cast("double") - price) / price * 100)
+    price = F.col("current_price")
+    head = F.when(F.col("target").isNotNull(), (F.col("target") - price) * 100 / price)
     label = F.coalesce("elasticity_label", F.lit("unknown"))
     pts = F.when(label == "inelastic", 20).when(label == "moderate", 10).when(label == "unknown", 5).otherwise(0)
     score = (F.least(F.lit(40.0), F.col("annual_revenue").cast("double") / 100)
-             + F.least(F.lit(30.0), F.coalesce(2 * head, F.lit(0.0)))
+             + F.least(F.lit(30.0), F.coalesce(2 * head.cast("double"), F.lit(0.0)))
              + pts
              + F.least(F.lit(10.0), F.col("annual_volume").cast("double") / 50))
     cand = cand.withColumn("score", score.cast("double")).withColumn("head", head).withColumn("label", label)

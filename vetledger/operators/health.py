@@ -25,8 +25,8 @@ def _is_exam():
 
 
 def _threshold(c="alert_threshold"):
-    t = F.col(c).cast("double")
-    return F.when(t.isNull() | (t == 0), F.lit(DEFAULT_THRESHOLD)).otherwise(t)
+    t = F.col(c).cast("decimal(10,2)")
+    return F.when(t.isNull() | (t == 0), F.lit(DEFAULT_THRESHOLD).cast("decimal(10,2)")).otherwise(t)
 
 
 def activate_campaigns(queue: DataFrame, as_of="2025-07-01"):
@@ -101,7 +101,8 @@ def clinic_health_baselines(ledger: DataFrame, visits: DataFrame, as_of="2025-07
     j = r.join(e, "clinic_id", "full_outer").join(v, "clinic_id", "full_outer")
 
     def ratio(a, b):
-        return F.when(F.coalesce(F.col(b), F.lit(0)) > 0, F.col(a).cast("double") / F.col(b)).otherwise(F.lit(0.0))
+        den = F.col(b).cast("decimal(24,2)")
+        return F.when(F.coalesce(den, F.lit(0)) > 0, F.col(a).cast("decimal(24,2)") / den).otherwise(F.lit(0))
 
     vals = {
         "daily_revenue": ratio("rev_total", "rev_days"),
@@ -138,7 +139,7 @@ def health_snapshots(ledger: DataFrame, visits: DataFrame, as_of="2025-07-01", d
         F.coalesce("clients", F.lit(0)).cast("bigint").alias("unique_clients"),
         F.coalesce("exam_count", F.lit(0)).cast("bigint").alias("exam_count"),
         F.coalesce("exam_revenue", F.lit(0)).cast("decimal(18,2)").alias("exam_revenue"),
-        F.when(nv > 0, js_round(revenue.cast("double") / nv, 2)).otherwise(0).cast("decimal(18,2)")
+        F.when(nv > 0, js_round(revenue / nv.cast("decimal(20,0)"), 2)).otherwise(0).cast("decimal(18,2)")
         .alias("avg_visit_value"),
     )
 
@@ -154,8 +155,8 @@ def health_alerts(snapshots: DataFrame, baselines: DataFrame) -> DataFrame:
     vals = snapshot_values(snapshots)
     b = baselines.where(F.col("baseline_value") > 0)
     j = vals.join(b, ["clinic_id", "metric"])
-    base = F.col("baseline_value").cast("double")
-    chg = (F.col("value").cast("double") - base) / base * 100
+    base = F.col("baseline_value").cast("decimal(18,2)")
+    chg = (F.col("value") - base) * 100 / base
     th = _threshold()
     j = j.withColumn("chg", chg).withColumn("th", th).where(F.col("chg") < F.col("th"))
     return j.select(
@@ -180,12 +181,12 @@ def item_baselines(items: DataFrame, ledger: DataFrame, as_of="2025-07-01", days
     has = F.coalesce(F.col("days"), F.lit(0)) > 0
     return j.select(
         "campaign_id", F.col("treatment_code").alias("service_code"),
-        F.when(has, js_round(F.col("lines").cast("double") / F.col("days"), 2)).otherwise(0).cast("decimal(12,2)")
+        F.when(has, js_round(F.col("lines").cast("decimal(20,0)") / F.col("days"), 2)).otherwise(0).cast("decimal(12,2)")
         .alias("daily_lines"),
-        F.when(has, js_round(F.col("amount").cast("double") / F.col("days"), 2)).otherwise(0).cast("decimal(18,2)")
+        F.when(has, js_round(F.col("amount") / F.col("days"), 2)).otherwise(0).cast("decimal(18,2)")
         .alias("daily_revenue"),
-        F.when(has, js_round(F.col("amount").cast("double") / F.col("lines"), 2))
-        .otherwise(js_round(F.col("old_price").cast("double"), 2)).cast("decimal(12,2)").alias("avg_price"),
+        F.when(has, js_round(F.col("amount") / F.col("lines"), 2))
+        .otherwise(js_round(F.col("old_price"), 2)).cast("decimal(12,2)").alias("avg_price"),
         "clinic_id",
     )
 
@@ -198,14 +199,14 @@ def item_alerts(baselines: DataFrame, ledger: DataFrame, warn: float = -10.0, cr
         "clinic_id", "service_code").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
     j = b.join(day, ["clinic_id", "service_code"], "left")
     rows = F.explode(F.array(
-        F.struct(F.lit("lines").alias("metric"), F.coalesce("n", F.lit(0)).cast("double").alias("actual"),
-                 F.col("daily_lines").cast("double").alias("baseline")),
-        F.struct(F.lit("revenue").alias("metric"), F.coalesce("amt", F.lit(0)).cast("double").alias("actual"),
-                 F.col("daily_revenue").cast("double").alias("baseline")),
+        F.struct(F.lit("lines").alias("metric"), F.coalesce("n", F.lit(0)).cast("decimal(18,2)").alias("actual"),
+                 F.col("daily_lines").cast("decimal(18,2)").alias("baseline")),
+        F.struct(F.lit("revenue").alias("metric"), F.coalesce("amt", F.lit(0)).cast("decimal(18,2)").alias("actual"),
+                 F.col("daily_revenue").cast("decimal(18,2)").alias("baseline")),
     ))
     m = j.select("campaign_id", "service_code", "clinic_id", F.col("h").alias("day"), rows.alias("r")).select(
         "campaign_id", "service_code", "clinic_id", "day", "r.*").where(F.col("baseline") > 0)
-    chg = (F.col("actual") - F.col("baseline")) / F.col("baseline") * 100
+    chg = (F.col("actual") - F.col("baseline")) * 100 / F.col("baseline")
     m = m.withColumn("chg", chg).where(F.col("chg") < warn)
     return m.select(
         "campaign_id", "service_code", "metric", "day",
@@ -266,5 +267,5 @@ def health_series(snapshots: DataFrame, baselines: DataFrame) -> DataFrame:
     th = _threshold()
     return j.select(
         "campaign_id", "metric", "day", "value", F.col("baseline_value").cast("decimal(18,2)").alias("baseline"),
-        (F.col("value").cast("double") < F.col("baseline_value").cast("double") * (1 + th / 100)).alias("below"),
+        (F.col("value") < F.col("baseline_value").cast("decimal(18,2)") * (th / 100 + 1)).alias("below"),
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exprs import contains_any_ci
+from ..functions.exprs import contains_any_ci, decimal_product
 from .kpis import clinic_horizon
 
 
@@ -141,8 +141,8 @@ def cpi_factors(cpi: DataFrame) -> DataFrame:
     one ordered window over it is cheap.
     """
     w = Window.orderBy(F.col("yr").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return cpi.select(
-        "yr", F.product(F.lit(1.0) + F.col("rate").cast("double")).over(w).alias("factor_raw"))
+    growth = F.collect_list(F.lit(1) + F.col("rate")).over(w)
+    return cpi.select("yr", decimal_product(growth).alias("factor_raw"))
 
 
 def cpi_factors_table(cpi: DataFrame) -> DataFrame:

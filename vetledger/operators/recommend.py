@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exprs import as_date, contains_any_ci, is_charm, next99, not_blank
+from ..functions.exprs import EXACT, as_date, contains_any_ci, decimal_power, is_charm, next99, not_blank
 from ..functions.lookups import PRICE_SENSITIVE_WORDS
 from .kpis import clinic_horizon
 from .prices import cpi_factors
@@ -117,9 +117,9 @@ def inflation_campaign(price_list: DataFrame, factors: DataFrame, names: DataFra
         (F.col("set_year") < year) & (F.col("current_price") >= 5) & (F.col("total_transactions") >= 10))
     f_tab = F.broadcast(factors.select(F.col("yr").alias("set_year"), "factor_raw"))
     p = p.join(f_tab, "set_year", "left").withColumn(
-        "f", F.coalesce(F.col("factor_raw"), F.pow(F.lit(1.03), F.lit(year) - F.col("set_year"))))
-    price = F.col("current_price").cast("double")
-    uplift = F.col("annual_volume").cast("double") * price * (F.col("f") - 1)
+        "f", F.coalesce(F.col("factor_raw"), decimal_power("1.03", F.lit(year) - F.col("set_year"))))
+    price = F.col("current_price")
+    uplift = (F.col("annual_volume") * price).cast("decimal(24,2)") * (F.col("f") - 1)
     p = p.where((price * (F.col("f") - 1) > 0.5) & (uplift > 5))
     nm = names.select("clinic_id", "service_code", F.col("name").alias("resolved"))
     p = p.join(nm, ["clinic_id", "service_code"], "left")
@@ -193,11 +193,12 @@ def stale_price_review(last_raise: DataFrame, cpi: DataFrame, words=PRICE_SENSIT
     })
     a = a.withColumn("from_yr", F.greatest("last_raise_year", "y_lo"))
     a = a.join(F.broadcast(fac.select(F.col("yr").alias("from_yr"), "factor_raw")), "from_yr", "left")
-    owed = F.when(F.col("last_raise_year") > F.col("y_hi"), F.lit(0.0)).otherwise(F.col("factor_raw") - 1)
+    owed = F.when(F.col("last_raise_year") > F.col("y_hi"), F.lit(0).cast(EXACT)).otherwise(F.col("factor_raw") - 1)
     a = a.withColumn("owed", owed)
     adj = F.when(contains_any_ci("description", words), F.col("owed") / 2).otherwise(F.col("owed"))
-    cur = F.col("cur").cast("double")
-    new_price = F.greatest(F.floor(cur * 2 * (1 + adj) + 0.5) / 2, cur + 0.5)
+    cur = F.col("cur").cast("decimal(24,12)")
+    scaled = (cur * 2).cast("decimal(24,12)") * (adj + 1).cast("decimal(16,14)")
+    new_price = F.greatest(F.floor(scaled + F.lit(0.5)) / 2, cur + F.lit(0.5))
     a = a.withColumn("new_price_raw", new_price)
     return a.select(
         "clinic_id", "service_code", "description",
