@@ -351,7 +351,7 @@ def reject_rows(landed: DataFrame, others: dict[str, DataFrame]) -> DataFrame:
             "clinic_id",
             kind.alias("error_type"),
             severity.alias("severity"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row_json"),
+            F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_json"),
         ).where(F.col("error_type").isNotNull())
 
     kind = _txn_reject_kind(landed)
