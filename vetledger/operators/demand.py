@@ -355,16 +355,26 @@ def basket_guardrail(tests: DataFrame, ledger: DataFrame, window_days: int = 30)
     j = j.join(baskets.alias("b"), (F.col("h.clinic_id") == F.col("b.clinic_id"))
                & (F.col("h.txn_date") == F.col("b.txn_date")) & (F.col("h.txn_id") == F.col("b.txn_id")), "left")
     before = F.col("h.txn_date") < F.col("t.start_date")
+    # Sums and counts of sizes stay integers; means are rounded from exact quotients.
     g = j.groupBy("t.id", "t.clinic_id", "t.service_code").agg(
-        F.avg(F.when(before, F.col("b.size"))).alias("bs"),
-        F.avg(F.when(~before, F.col("b.size"))).alias("as_"),
+        F.sum(F.when(before, F.col("b.size"))).cast("decimal(38,0)").alias("sb"),
+        F.count(F.when(before, F.col("b.size"))).cast("decimal(38,0)").alias("kb"),
+        F.sum(F.when(~before, F.col("b.size"))).cast("decimal(38,0)").alias("sa"),
+        F.count(F.when(~before, F.col("b.size"))).cast("decimal(38,0)").alias("ka"),
     )
-    bs = F.coalesce(F.col("bs"), F.lit(1.0))
-    a_s = F.coalesce(F.col("as_"), F.lit(1.0))
+    g = g.select(
+        "id", "clinic_id", "service_code",
+        F.when(F.col("kb") == 0, F.lit(1)).otherwise(F.col("sb")).cast("decimal(38,0)").alias("sb"),
+        F.when(F.col("kb") == 0, F.lit(1)).otherwise(F.col("kb")).cast("decimal(38,0)").alias("kb"),
+        F.when(F.col("ka") == 0, F.lit(1)).otherwise(F.col("sa")).cast("decimal(38,0)").alias("sa"),
+        F.when(F.col("ka") == 0, F.lit(1)).otherwise(F.col("ka")).cast("decimal(38,0)").alias("ka"),
+    )
+    # Change in tenths of a percent, rounded half away from zero: (sa/ka - sb/kb) / (sb/kb) * 1000.
+    tenths = F.expr("(CASE WHEN sa * kb < sb * ka THEN -1 ELSE 1 END) * ((2 * abs((sa * kb - sb * ka) * 1000) + sb * ka) div (2 * sb * ka))")
     return g.select(
         "id", "clinic_id", "service_code",
-        F.round(bs, 2).cast("decimal(10,2)").alias("before_size"),
-        F.round(a_s, 2).cast("decimal(10,2)").alias("after_size"),
-        F.round((a_s - bs) / bs * 100, 1).cast("decimal(10,1)").alias("change_pct"),
-        (a_s < bs * 0.85).alias("needs_review"),
+        (F.expr("(200 * sb + kb) div (2 * kb)").cast("decimal(20,0)") / 100).cast("decimal(10,2)").alias("before_size"),
+        (F.expr("(200 * sa + ka) div (2 * ka)").cast("decimal(20,0)") / 100).cast("decimal(10,2)").alias("after_size"),
+        (tenths / 10).cast("decimal(10,1)").alias("change_pct"),
+        (F.col("sa") * F.col("kb") * 100 < F.col("sb") * F.col("ka") * 85).alias("needs_review"),
     )
