@@ -119,7 +119,7 @@ def inflation_campaign(price_list: DataFrame, factors: DataFrame, names: DataFra
     p = p.join(f_tab, "set_year", "left").withColumn(
         "f", F.coalesce(F.col("factor_raw"), decimal_power("1.03", F.lit(year) - F.col("set_year"))))
     price = F.col("current_price")
-    uplift = (F.col("annual_volume") * price).cast("decimal(24,2)") * (F.col("f") - 1)
+    uplift = (F.col("annual_volume") * price).cast("decimal(24,3)") * (F.col("f") - 1)
     p = p.where((price * (F.col("f") - 1) > 0.5) & (uplift > 5))
     nm = names.select("clinic_id", "service_code", F.col("name").alias("resolved"))
     p = p.join(nm, ["clinic_id", "service_code"], "left")
