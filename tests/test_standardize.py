@@ -82,3 +82,36 @@ def test_purchase_order_line_status(spark):
        "cost decimal(18,6)")
     out = {r["line_num"]: r["status"] for r in inventory.po_lines(lines, items).collect()}
     assert out == {1: "clean", 2: "conversion_needed", 3: "legacy_unmatched", 4: "excluded"}
+
+
+def test_number_lines_matches_row_number_across_ranges(spark):
+    """A hot record spread over many id ranges is numbered exactly as one window would number it."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from vetledger.operators.standardize import number_lines
+
+    # One record holds most rows, with gaps in its ids; a second record and a null record are odd rows.
+    rows = [("c1", "hot", i) for i in range(0, 400, 3)]
+    rows += [("c1", "cold", i) for i in (5, 7, 900)]
+    rows += [("c2", "hot", 11), ("c1", None, 13), ("c1", None, 2)]
+    df = spark.createDataFrame(rows, "clinic_id string, record_key string, id long")
+    got = number_lines(df, ["clinic_id", "record_key"], range_width=16)
+    w = Window.partitionBy("clinic_id", "record_key").orderBy("id")
+    want = df.withColumn("line_num", F.row_number().over(w))
+    def as_set(d):
+        return {tuple(r) for r in d.collect()}
+    assert as_set(got) == as_set(want.select(*got.columns))
+    assert got.count() == df.count()
+
+
+def test_lowest_id_per_key_keeps_first_arrival(spark):
+    from vetledger.operators.standardize import lowest_id_per_key
+
+    # Many copies of one key (distinct ids, plus exact replays of each), a null key value and a lone row.
+    rows = [("c1", "A", 10 + (i * 7) % 50, f"copy{i}") for i in range(50)] * 2
+    rows += [("c1", None, 30, "n1"), ("c1", None, 20, "n2"), ("c2", "A", 5, "lone")]
+    df = spark.createDataFrame(rows, "clinic_id string, code string, id long, note string")
+    got = {(r.clinic_id, r.code): (r.id, r.note) for r in lowest_id_per_key(df, ["clinic_id", "code"]).collect()}
+    assert got == {("c1", "A"): (10, "copy0"), ("c1", None): (20, "n2"), ("c2", "A"): (5, "lone")}
+    assert lowest_id_per_key(df, ["clinic_id", "code"]).columns == df.columns

@@ -38,6 +38,49 @@ def first_per_key(df: DataFrame, keys, order) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def lowest_id_per_key(df: DataFrame, keys) -> DataFrame:
+    """Keep the row with the lowest ``id`` per key, as one aggregate.
+
+    The whole row rides in a struct led by ``id``, so ``min`` picks the first
+    arrival. The aggregate is combined map-side: repeated copies of one key
+    collapse inside each task before the shuffle, so a key copied a great many
+    times never lands whole in one task the way a ranking window would.
+    """
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys and c != "id"]
+    picked = df.groupBy(*keys).agg(F.min(F.struct("id", *rest)).alias("_first"))
+    return picked.select(*[F.col(k) for k in keys], *[F.col("_first").getField(c).alias(c) for c in ["id", *rest]]
+                         ).select(*df.columns)
+
+
+# Width of the id ranges that number the lines of one record independently.
+LINE_RANGE_WIDTH = 1 << 16
+
+
+def number_lines(df: DataFrame, keys, range_width: int = LINE_RANGE_WIDTH) -> DataFrame:
+    """Adds ``line_num``: the 1-based position of each row by ``id`` within ``keys``.
+
+    Equal to ``row_number()`` over ``keys`` ordered by id, but a key holding a
+    large share of all rows is not numbered in one task: rows are cut into id
+    ranges, each (key, range) numbers its rows locally, and a running sum over
+    the per-range counts, which has one row per (key, range), gives each range
+    its offset.
+    """
+    keys = list(keys)
+    f = df.withColumn("_bucket", F.floor(F.col("id") / F.lit(range_width)))
+    local = Window.partitionBy(*keys, "_bucket").orderBy("id")
+    f = f.withColumn("_local", F.row_number().over(local))
+    counts = f.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).select(
+        *[F.col(k).alias("_o_" + k) for k in keys], F.col("_bucket").alias("_o_bucket"), "_offset")
+    cond = [F.col(k).eqNullSafe(F.col("_o_" + k)) for k in keys] + [F.col("_bucket").eqNullSafe(F.col("_o_bucket"))]
+    f = f.join(offsets, cond, "left")
+    return f.withColumn("line_num", (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_bucket", "_local", "_offset", "_o_bucket", *["_o_" + k for k in keys])
+
+
 # ---------------------------------------------------------------- landing
 
 def land_raw_exports(raw: DataFrame, key=RAW_KEY, keep_record_key: bool = False) -> DataFrame:
@@ -46,20 +89,19 @@ def land_raw_exports(raw: DataFrame, key=RAW_KEY, keep_record_key: bool = False)
     Rows with a null key column match nothing; they are kept once per id, so an
     exact replay of a row (same id) still lands once.
 
-    The rows are shuffled once on (clinic, trimmed record number). The landing
-    window's key contains the record number, so it is clustered by that
-    shuffle, and so are the line-numbering and de-duplication windows
-    downstream, which group by the trimmed record; with ``keep_record_key``
-    the trimmed record stays as ``record_key`` for them to reuse.
+    The first arrival is a map-side-combined aggregate over the whole line key,
+    so one record with very many lines spreads over as many tasks as it has
+    distinct keys, and replayed copies collapse before the shuffle. With
+    ``keep_record_key`` the trimmed record number is added as ``record_key``.
     """
-    # Rows without a record number never reach the ledger; giving each its own key keeps them
-    # from piling into one shuffle partition per clinic.
-    record_key = F.coalesce(F.trim("record_num"), F.concat(F.lit("\u0000"), F.col("id").cast("string")))
-    df = raw.withColumn("record_key", record_key).repartition("clinic_id", "record_key")
     breaker = F.when(any_null(*key), F.col("id"))
-    out = first_per_key(df.withColumn("_null_key", breaker), ["clinic_id", "record_key", *key, "_null_key"],
-                        [F.col("id")]).drop("_null_key")
-    return out if keep_record_key else out.drop("record_key")
+    out = lowest_id_per_key(raw.withColumn("_null_key", breaker), dict.fromkeys(["clinic_id", *key, "_null_key"])
+                            ).drop("_null_key")
+    if not keep_record_key:
+        return out
+    # Rows without a record number never reach the ledger; each gets its own key.
+    record_key = F.coalesce(F.trim("record_num"), F.concat(F.lit("\u0000"), F.col("id").cast("string")))
+    return out.withColumn("record_key", record_key)
 
 
 def backfill_range(source: DataFrame, target: DataFrame, start, end, key=RAW_KEY) -> DataFrame:
@@ -91,8 +133,9 @@ def std_transactions(landed: DataFrame) -> DataFrame:
     """Standard ledger rows from landed raw lines (rows with a blank code or no record go to rejects).
 
     Keeps ``record_key`` (the trimmed record number) next to the ledger columns
-    so that de-duplication can reuse the landing shuffle; ``LEDGER_COLUMNS``
-    selects the published columns.
+    for de-duplication; ``LEDGER_COLUMNS`` selects the published columns. Line
+    numbers come from ``number_lines``, so a record with a great many lines is
+    numbered over many tasks.
     """
     if "record_key" not in landed.columns:
         landed = landed.withColumn("record_key", F.trim("record_num"))
@@ -109,8 +152,7 @@ def std_transactions(landed: DataFrame) -> DataFrame:
         F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(10,2)").alias("amount"),
         service_category("service_type").alias("service_type"),
     )
-    w = Window.partitionBy("clinic_id", "record_key").orderBy("id")
-    out = out.withColumn("line_num", F.row_number().over(w))
+    out = number_lines(out, ["clinic_id", "record_key"])
     return out.select(*LEDGER_COLUMNS, "record_key")
 
 
@@ -121,7 +163,7 @@ def dedup_transactions(txn: DataFrame):
     """
     rec = "record_key" if "record_key" in txn.columns else "txn_id"
     key = ["clinic_id", rec, "service_code", "amount", "quantity", "txn_date"]
-    kept = first_per_key(txn, key, [F.col("id")])
+    kept = lowest_id_per_key(txn, key)
     before = txn.groupBy("clinic_id").agg(F.count(F.lit(1)).alias("lines_before"))
     after = kept.groupBy("clinic_id").agg(F.count(F.lit(1)).alias("lines_after"))
     report = before.join(after, "clinic_id", "left").select(
