@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .contamination import benchmark_overlaps
+from ..session import cut_lineage
+from .katz import score_texts
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_pieces, token_pieces
+from .secrets import BASE_RULES, add_findings, scan_new_blobs, span_list
 from .toxicity import fit_toxicity, score_toxicity
+from .url_rules import SPAM_RULES, judge_urls, site_rule
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -41,3 +45,36 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     labels = _table(spark, base_dir, "labels").where(~held_out).select("doc_id", "toxic")
     scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs.join(labels, "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+SITE_RULES = (
+    site_rule("allow", "com/"),
+    site_rule("block", "example.com/en/"),
+    site_rule("allow", "www.example.com/en/"),
+    site_rule("block", "net/es/"),
+    site_rule("block", "net/fr/"),
+)
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages may be crawled, by the longest site rule that fits or else by the patterns of spam hosts."""
+    judged = judge_urls(_table(spark, base_dir, "pages").select("page_id", "url"), SITE_RULES + SPAM_RULES)
+    site = F.when(F.col("rule").isin(*(r.name for r in SITE_RULES)), F.col("rule"))
+    return judged.select("page_id", "host", "path", site.alias("rule"), "verdict", F.col("rule").alias("decided_by"))
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where do documents hold passwords, access keys and other secrets?"""
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    found = add_findings(docs, cut_lineage(scan_new_blobs(docs), "ledger"))
+    base = F.filter("spans", lambda s: s["kind"] < len(BASE_RULES))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *(count(k).alias(f"n_{r.kind}") for k, r in enumerate(BASE_RULES)),
+                        F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable is each document under a word-pair model learned from six sevenths of them?"""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = score_texts(_table(spark, base_dir, "documents").select("doc_id", (~held_out).alias("train"), "text"))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

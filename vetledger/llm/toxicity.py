@@ -124,8 +124,7 @@ def _fit_words(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     number = {w: k for k, w in enumerate(every)}
     own = [np.array([number[w] for w in sorted(x)], np.int64) for x in words]
     values = word_values(every, weights)
-    suspect = {int(k) for x, bad in zip(own, toxic) if bad and len(x)
-               for k in x[np.argsort(-values[x])[:4]] if values[k] >= 0.6 * values[x].max()}
+    suspect = {int(x[values[x].argmax()]) for x, bad in zip(own, toxic) if bad and len(x)}
     clean = {int(x[len(x) // 2]) for x, bad in zip(own, toxic) if not bad and len(x)}
     for _ in range(4):  # each round adds the words of clean texts that the machine finds worst
         clean.update(int(k) for x, bad in zip(own, toxic) if not bad and len(x) for k in x[np.argsort(-values[x])[:2]])
