@@ -21,15 +21,20 @@ from .words import text_slices, word_hashes
 
 SAMPLES = 128
 
-# A word and a sample choose one of 65,536 drawn triples; equal choices within a text go to the smaller hash.
+# The high half of a word's hash for a sample chooses one of 65,536 drawn triples. They are sorted by the value of a
+# word that occurs once (its level is 0), so among such words the smallest hash has the smallest value.
 _RANDOM = np.random.default_rng(11)
 _R = _RANDOM.gamma(2, 1, 1 << 16).astype(np.float32)
 _LOG_C = np.log(_RANDOM.gamma(2, 1, 1 << 16)).astype(np.float32)
 _BETA = _RANDOM.random(1 << 16, np.float32)
-_SINGLE = _LOG_C + _R * _BETA - _R  # of a word that occurs once: its level is 0
+_ORDER = np.argsort(_LOG_C + _R * _BETA - _R, kind="stable")
+_R, _LOG_C, _BETA = _R[_ORDER], _LOG_C[_ORDER], _BETA[_ORDER]
+_SINGLE = _LOG_C + _R * _BETA - _R
 _FLIP = _RANDOM.integers(0, 2**32, (SAMPLES, 1), np.uint32)
 _TIMES = _RANDOM.integers(0, 2**32, (SAMPLES, 1), np.uint32) | np.uint32(1)
 
+_ROWS = np.arange(SAMPLES)
+
 
 def sample_words(words: np.ndarray) -> np.ndarray:
     """The 16-bit samples of one text, given the hashes of all its words; all 0 without words."""
@@ -41,20 +46,21 @@ def sample_words(words: np.ndarray) -> np.ndarray:
     once = int((weights == 1).sum())
     least = np.full(SAMPLES, np.inf, np.float32)
     kept = np.zeros(SAMPLES, np.uint64)
-    for start in [*range(0, once, 2048), *range(once, len(terms), 2048)]:
-        part = terms[start:min(start + 2048, once if start < once else len(terms))]
-        choice = ((part.astype(np.uint32) ^ _FLIP) * _TIMES) >> np.uint32(16)
+    for start in [*range(0, once, 1024), *range(once, len(terms), 1024)]:
+        part = terms[start:min(start + 1024, once if start < once else len(terms))]
+        drawn = (part.astype(np.uint32) ^ _FLIP) * _TIMES
         if start < once:
-            value = _SINGLE[choice]
+            at = drawn.argmin(1)
+            lowest = _SINGLE[drawn[_ROWS, at] >> np.uint32(16)]
+            sample = part[at] >> np.uint64(16)
         else:
+            choice = drawn >> np.uint32(16)
             r, beta = _R[choice], _BETA[choice]
             level = np.floor(np.log(weights[start:start + len(part)].astype(np.float32)) / r + beta)
             value = _LOG_C[choice] - r * (level - beta) - r
-        at = value.argmin(1)
-        lowest = np.take_along_axis(value, at[:, None], 1)[:, 0]
-        sample = part[at] >> np.uint64(16)
-        if start >= once:
-            sample = sample + np.take_along_axis(level, at[:, None], 1)[:, 0].astype(np.uint64) * np.uint64(40_503)
+            at = value.argmin(1)
+            lowest = value[_ROWS, at]
+            sample = (part[at] >> np.uint64(16)) + level[_ROWS, at].astype(np.uint64) * np.uint64(40_503)
         better = lowest < least
         least[better], kept[better] = lowest[better], sample[better]
     return (kept & np.uint64(0xFFFF)).astype(np.uint16)
