@@ -1,4 +1,4 @@
-from conftest import ledger_rows
+from ledger_sample import ledger_rows
 from vetledger.operators import demand
 
 

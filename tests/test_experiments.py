@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import ledger_rows
+from ledger_sample import ledger_rows
 from vetledger.operators import experiments
 
 TESTS_DDL = ("id string, clinic_id string, service_code string, experiment_type string, old_price decimal(10,2), "

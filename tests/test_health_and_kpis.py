@@ -1,7 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from conftest import ledger_rows
+from ledger_sample import ledger_rows
 from vetledger.operators import health, kpis
 
 

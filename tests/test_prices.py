@@ -1,6 +1,6 @@
 from decimal import Decimal
 
-from conftest import ledger_rows
+from ledger_sample import ledger_rows
 from vetledger.operators import demand, prices
 
 
