@@ -113,7 +113,7 @@ def species_group(raw) -> Column:
     r = F.col(raw) if isinstance(raw, str) else raw
     t = F.trim(r)
     titled = F.array_join(
-        F.transform(F.split(F.lower(t), " "), lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 20))),
+        F.transform(F.split(F.lower(t), " "), lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substr(w, F.lit(2)))),
         " ",
     )
     return (

@@ -78,7 +78,7 @@ def active_baselines(baselines: DataFrame, actions: DataFrame) -> DataFrame:
 def campaign_results(active: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per active baseline and day from implementation to the clinic's last ledger day."""
     h = clinic_horizon(ledger)
-    days = active.join(h, "clinic_id").select(
+    days = active.join(h, "clinic_id").where("implemented_on <= h").select(
         "*", F.explode(F.sequence("implemented_on", "h")).alias("day"))
     daily = ledger.where(F.col("amount") > 0).groupBy("clinic_id", "service_code", F.col("txn_date").alias("day")).agg(
         F.sum("amount").alias("rev"), F.count(F.lit(1)).alias("n"))
@@ -98,7 +98,7 @@ def campaign_results(active: DataFrame, ledger: DataFrame) -> DataFrame:
 def campaign_results_units(active: DataFrame, service_daily: DataFrame, ledger: DataFrame, start, end) -> DataFrame:
     """As campaign_results, on units from the service-daily table, days limited to ``[start, end)``."""
     h = clinic_horizon(ledger)
-    days = active.join(h, "clinic_id").select(
+    days = active.join(h, "clinic_id").where("implemented_on <= h").select(
         "*", F.explode(F.sequence("implemented_on", "h")).alias("day")).where(
         (F.col("day") >= as_date(start)) & (F.col("day") < as_date(end)))
     sd = service_daily.select("clinic_id", "service_code", "day", "revenue", "units", "avg_price")

@@ -155,9 +155,10 @@ def reconstruct_visits(ledger: DataFrame, gap: int = 3) -> DataFrame:
 
     Windows are partitioned by (clinic, day), which bounds each partition by
     one clinic-day of paid lines; the second window reuses that partitioning.
+    Lines whose record number has no digits belong to the first visit of the day.
     """
     p = ledger.where(F.col("amount") > 0).withColumn(
-        "n", F.regexp_replace("txn_id", "[^0-9]", "").cast("bigint"))
+        "n", F.regexp_replace("txn_id", "[^0-9]", "").try_cast("bigint"))
     day = Window.partitionBy("clinic_id", "txn_date").orderBy("n")
     same = Window.partitionBy("clinic_id", "txn_date", "n").orderBy("id")
     prev_n = F.max("n").over(day.rangeBetween(Window.unboundedPreceding, -1))
@@ -202,7 +203,7 @@ def co_purchase_pairs(visit_lines: DataFrame) -> DataFrame:
         F.col("b.service_code").alias("service_b"),
     ).agg(
         F.sum(F.col("a.k") * F.col("b.k")).alias("pair_count"),
-        F.countDistinct(F.col("a.visit_key")).alias("visits"),
+        F.count(F.lit(1)).alias("visits"),  # the join has one row for each pair and visit
     )
 
 
@@ -224,7 +225,8 @@ def top_co_purchased(pairs: DataFrame, k: int = 5) -> DataFrame:
 def basket_depth(visit_lines: DataFrame) -> DataFrame:
     vs = visit_lines.select("clinic_id", "visit_key", "service_code").distinct()
     vs = vs.withColumn("items", F.count(F.lit(1)).over(Window.partitionBy("clinic_id", "visit_key")))
-    per = vs.groupBy("clinic_id", "service_code").agg(F.avg("items").alias("m"))
+    per = vs.groupBy("clinic_id", "service_code").agg(
+        (F.sum("items").cast("decimal(18,0)") / F.count(F.lit(1)).cast("decimal(12,0)")).alias("m"))
     return per.select(
         "clinic_id", "service_code",
         F.round("m", 1).cast("decimal(10,1)").alias("avg_items"),

@@ -471,7 +471,7 @@ def insights_inbox(tests: DataFrame, actions: DataFrame, as_of="2025-07-01") ->
     """Experiment results that need the owner, most urgent first, with their allowed actions."""
     d = _dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     recent = F.col("decided_at") >= utc_midnight(d - _dt.timedelta(days=7))
-    roll = F.col("experiment_type") == ROLLOUT
+    roll = F.col("experiment_type").eqNullSafe(ROLLOUT)
     dec = F.col("decision")
     kind = (
         F.when(roll & (dec == "alert"), 1)

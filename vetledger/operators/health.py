@@ -117,8 +117,10 @@ def clinic_health_baselines(ledger: DataFrame, visits: DataFrame, as_of="2025-07
 
 
 def campaign_baselines(campaigns: DataFrame, clinic_baselines: DataFrame) -> DataFrame:
-    return campaigns.select("campaign_id", "clinic_id").join(clinic_baselines, "clinic_id").select(
-        "campaign_id", "metric", F.col("baseline_value").cast("decimal(18,2)").alias("baseline_value"),
+    """A row for every campaign and metric; 0 for clinics without recent data."""
+    wanted = campaigns.select("campaign_id", "clinic_id", F.explode(F.array(*map(F.lit, METRICS))).alias("metric"))
+    return wanted.join(clinic_baselines, ["clinic_id", "metric"], "left").select(
+        "campaign_id", "metric", F.coalesce("baseline_value", F.lit(0)).cast("decimal(18,2)").alias("baseline_value"),
         F.lit(DEFAULT_THRESHOLD).cast("decimal(6,2)").alias("alert_threshold"), "clinic_id")
 
 

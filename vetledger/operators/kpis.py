@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.exprs import as_date, contains_any_ci, not_blank
+from ..functions.exprs import as_date, contains_any_ci, not_blank, utc_date
 
 
 def paid_rule():
@@ -132,7 +132,7 @@ def sales_since_change(catalog: DataFrame, ledger: DataFrame) -> DataFrame:
     """Catalog rows with the number of lines billed on or after their ``updated_at`` date."""
     daily = ledger.groupBy("clinic_id", F.col("service_code").alias("code"), "txn_date").agg(
         F.count(F.lit(1)).alias("n"))
-    cat = catalog.withColumn("since", F.to_date("updated_at"))
+    cat = catalog.withColumn("since", utc_date("updated_at"))
     j = cat.alias("c").join(
         daily.alias("d"),
         (F.col("c.clinic_id") == F.col("d.clinic_id")) & (F.col("c.code") == F.col("d.code"))

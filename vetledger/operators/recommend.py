@@ -69,11 +69,16 @@ def price_ending_top(ledger: DataFrame, year: int = 2024, min_unit=5, k: int = 1
         "clinic_id", "rank", "service_code", "name",
         F.round("mean_u", 2).cast("decimal(10,2)").alias("unit_price"),
         "lines", "units",
-        F.round(F.lit(0.99) / F.col("mean_u") * 100, 1).cast("decimal(10,1)").alias("pct_increase"),
+        F.round(_gain_pct("mean_u"), 1).cast("decimal(10,1)").alias("pct_increase"),
         F.coalesce(F.round("potential_raw", 2), F.lit(0)).cast("decimal(18,2)").alias("potential"),
     )
 
 
+def _gain_pct(mean_price):
+    """99 cents as a percentage of a mean price, as an exact decimal."""
+    return F.lit(99).cast("decimal(2,0)") / F.col(mean_price).cast("decimal(20,10)")
+
+
 def _risk(r):
     return F.when(r < 3, "low").when(r < 8, "medium").otherwise("high")
 
@@ -97,7 +102,7 @@ def price_ending_campaign(ledger: DataFrame, queue: DataFrame | None = None, yea
         F.round((nx - F.col("w")) / F.col("w") * 100, 1).cast("decimal(10,1)").alias("increase_pct"),
         F.round(F.col("g") / 12, 2).cast("decimal(18,2)").alias("monthly_uplift"),
         F.round("g", 2).cast("decimal(18,2)").alias("annual_uplift"),
-        _risk(F.lit(0.99) / F.col("mean_u") * 100).alias("volume_risk"),
+        _risk(_gain_pct("mean_u")).alias("volume_risk"),
         F.round("g", 0).cast("int").alias("priority"),
         F.lit("pending").alias("status"),
     )
@@ -198,14 +203,16 @@ def stale_price_review(last_raise: DataFrame, cpi: DataFrame, words=PRICE_SENSIT
     adj = F.when(contains_any_ci("description", words), F.col("owed") / 2).otherwise(F.col("owed"))
     cur = F.col("cur").cast("decimal(24,12)")
     scaled = (cur * 2).cast("decimal(24,12)") * (adj + 1).cast("decimal(16,14)")
-    new_price = F.greatest(F.floor(scaled + F.lit(0.5)) / 2, cur + F.lit(0.5))
+    half = F.lit("0.5").cast("decimal(2,1)")
+    new_price = F.greatest((F.floor(scaled + half) * half).cast("decimal(24,12)"), (cur + half).cast("decimal(24,12)"))
+    uplift = F.round(F.col("lines").cast("decimal(12,0)") * (F.col("new_price_raw") - cur), 6)
     a = a.withColumn("new_price_raw", new_price)
     return a.select(
         "clinic_id", "service_code", "description",
         F.round("cur", 2).cast("decimal(10,2)").alias("price_old"),
         F.round("new_price_raw", 2).cast("decimal(10,2)").alias("price_new"),
         "lines",
-        F.floor(F.col("lines") * (F.col("new_price_raw") - cur) + 0.5).cast("bigint").alias("annual_uplift"),
+        F.floor(uplift + half).cast("bigint").alias("annual_uplift"),
         F.round(F.col("owed") * 100, 1).cast("decimal(6,1)").alias("owed_pct"),
         (F.col("y") - F.col("last_raise_year")).cast("int").alias("years_stale"),
         (F.col("owed") > 0.02).alias("flagged"),
@@ -226,7 +233,7 @@ def pricing_health_report(review: DataFrame, cpi: DataFrame, as_of="2025-07-01")
     )
     return per.withColumn("cpi_rate", latest_rate).select(
         "clinic_id", F.lit(review_id).alias("review_id"), "report_date",
-        F.floor(F.lit(100.0) * (1 - F.col("flagged") / F.col("analyzed")) + 0.5).cast("int").alias("health_score"),
+        F.expr("(200 * (analyzed - flagged) + analyzed) div (2 * analyzed)").cast("int").alias("health_score"),
         "analyzed", "flagged", "total_uplift", F.col("cpi_rate").cast("decimal(6,4)").alias("cpi_rate"),
     )
 

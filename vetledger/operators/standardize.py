@@ -125,10 +125,16 @@ def _txn_reject_kind(df: DataFrame):
     code_blank = is_blank("code")
     return (
         F.when(code_blank, F.lit("null_field"))
-        .when(F.col("record_num").isNull(), F.lit("exception"))
+        .when(F.col("record_num").isNull() | oversized(), F.lit("exception"))
     )
 
 
+def oversized():
+    """Does an amount or quantity not fit the ledger? Such lines are rejected."""
+    fits = lambda c: F.col(c).isNull() | F.col(c).try_cast("decimal(10,2)").isNotNull()
+    return ~(fits("amount") & fits("quantity"))
+
+
 def std_transactions(landed: DataFrame) -> DataFrame:
     """Standard ledger rows from landed raw lines (rows with a blank code or no record go to rejects).
 
@@ -139,7 +145,7 @@ def std_transactions(landed: DataFrame) -> DataFrame:
     """
     if "record_key" not in landed.columns:
         landed = landed.withColumn("record_key", F.trim("record_num"))
-    good = landed.where(not_blank("code") & F.col("record_num").isNotNull())
+    good = landed.where(not_blank("code") & F.col("record_num").isNotNull() & ~oversized())
     out = good.select(
         "clinic_id",
         "id",
@@ -148,8 +154,8 @@ def std_transactions(landed: DataFrame) -> DataFrame:
         F.concat(F.lit("R"), F.col("record_key")).alias("txn_id"),
         F.trim("code").alias("service_code"),
         F.coalesce(F.trim("description"), F.lit("")).alias("description"),
-        F.coalesce(F.col("quantity"), F.lit(1)).cast("decimal(10,2)").alias("quantity"),
-        F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(10,2)").alias("amount"),
+        F.coalesce(F.col("quantity"), F.lit(1)).try_cast("decimal(10,2)").alias("quantity"),
+        F.coalesce(F.col("amount"), F.lit(0)).try_cast("decimal(10,2)").alias("amount"),
         service_category("service_type").alias("service_type"),
     )
     out = number_lines(out, ["clinic_id", "record_key"])
@@ -450,7 +456,7 @@ def incremental_load(landed: DataFrame, run_log: DataFrame) -> DataFrame:
     marks = high_water_marks(run_log)
     rows = landed.join(marks, "clinic_id", "left").withColumn(
         "is_new", F.col("mark").isNull() | (F.col("created_at") > F.col("mark")))
-    good = rows.where(not_blank("code") & F.col("record_num").isNotNull()).withColumn(
+    good = rows.where(not_blank("code") & F.col("record_num").isNotNull() & ~oversized()).withColumn(
         "txn_id", F.concat(F.lit("R"), F.trim("record_num")))
     w_old = Window.partitionBy("clinic_id", "txn_id")
     w_new = Window.partitionBy("clinic_id", "txn_id", "is_new").orderBy("id")
@@ -461,8 +467,8 @@ def incremental_load(landed: DataFrame, run_log: DataFrame) -> DataFrame:
         F.coalesce(parse_date("service_date"), utc_date("created_at")).alias("txn_date"),
         "txn_id", "line_num",
         F.trim("code").alias("service_code"),
-        F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(10,2)").alias("amount"),
-        F.coalesce(F.col("quantity"), F.lit(1)).cast("decimal(10,2)").alias("quantity"),
+        F.coalesce(F.col("amount"), F.lit(0)).try_cast("decimal(10,2)").alias("amount"),
+        F.coalesce(F.col("quantity"), F.lit(1)).try_cast("decimal(10,2)").alias("quantity"),
     )
 
 

@@ -2,7 +2,8 @@
 
 Jobs write intermediate tables and streaming checkpoints under the folder the
 cluster names in ``spark.checkpoint.dir``. Only when a session has none (a
-laptop or a test) is a private folder created and registered.
+laptop or a test) is a private folder created and registered; on a cluster that is
+an error, as executors would write to their own disks.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ def workspace_dir(spark: SparkSession) -> str:
         return d
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         conf = tempfile.mkdtemp(prefix="vetledger-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf

@@ -38,7 +38,7 @@ def standardize_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targ
     fresh = fresh.persist()
     write_batch(fresh, paths["landed"], batch_id)
 
-    good = fresh.where(not_blank("code") & F.col("record_num").isNotNull())
+    good = fresh.where(not_blank("code") & F.col("record_num").isNotNull() & ~st.oversized())
     std = st.std_transactions(good)
     old_std = read_state(spark, paths["ledger"], None, batch_id)
     if old_std is not None:
