@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from ledger_sample import ledger_rows
 from pyspark.sql import functions as F
-from vetledger.operators import approvals, demand, health, recommend, standardize
+from vetledger.operators import approvals, demand, health, kpis, recommend, standardize
 
 CPI = "yr int, rate decimal(6,4)"
 
@@ -62,3 +62,33 @@ def test_every_campaign_has_all_baselines(spark):
     none = spark.createDataFrame([], "clinic_id string, metric string, baseline_value decimal(18,2)")
     rows = health.campaign_baselines(campaigns, none).collect()
     assert len(rows) == 6 and {r.baseline_value for r in rows} == {Decimal(0)}
+
+
+def test_staff_cost_sums_shifts(spark):
+    day = dt.date(2024, 1, 2)
+    rows = [("c1", "S1", day, Decimal("7.5"), Decimal(200)), ("c1", "S1", day, None, Decimal(50)), ("c1", "S2", day, Decimal(4), None)]
+    shifts = spark.createDataFrame(rows, "clinic_id string, staff_id string, shift_date date, hours_worked decimal(5,2), cost decimal(10,2)")
+    r = kpis.daily_staff_cost(shifts).first()
+    assert (r.staff_cost, r.hours_worked, r.staff, r.shifts) == (Decimal(250), Decimal("11.5"), 2, 3)
+
+
+def test_latest_type_comes_from_the_first_line_of_the_last_day(spark):
+    rows = [("2024-01-01", "R1", "A", "5", 1), ("2024-02-01", "R2", "A", "5", 2), ("2024-02-01", "R3", "A", "-5", 1)]
+    ledger = ledger_rows(spark, rows, clinics=("c1",)).withColumn("service_type", F.element_at(
+        F.array(*map(F.lit, ("zz", "exam", "lab"))), F.col("id").cast("int")))
+    r = kpis.service_usage_latest_type(ledger).first()
+    assert (r.service_type, r.amount, r.units, r.lines) == ("exam", Decimal(5), Decimal(4), 3)
+
+
+def test_trailing_baselines_take_the_days_before_approval(spark):
+    decided = dt.datetime(2024, 4, 10, 12, tzinfo=dt.timezone.utc)
+    decisions = spark.createDataFrame(
+        [(q, "c1", s, "approved", decided, Decimal(9), Decimal(10)) for q, s in (("q1", "A"), ("q2", "B"))],
+        "queue_id string, clinic_id string, service_code string, status string, decided_at timestamp, old_price decimal(10,2), "
+        "suggested_price decimal(10,2)")
+    queue = spark.createDataFrame([("q1", Decimal(45)), ("q2", Decimal(30))], "queue_id string, monthly_uplift decimal(18,2)")
+    days = [("c1", "A", dt.date(2024, m, d), Decimal(r), Decimal(2), Decimal(5)) for m, d, r in ((1, 10, 99), (1, 11, 10), (4, 9, 11), (4, 10, 99))]
+    daily = spark.createDataFrame(days, "clinic_id string, service_code string, day date, revenue decimal(18,2), units decimal(18,2), avg_price decimal(10,2)")
+    got = {r.queue_id: r for r in approvals.approval_baselines_trailing(decisions, queue, daily).collect()}
+    assert (got["q1"].avg_daily_revenue, got["q1"].avg_unit_price, got["q1"].expected_daily_uplift) == (Decimal("10.5"), 5, Decimal("1.5"))
+    assert (got["q2"].avg_daily_revenue, got["q2"].avg_unit_price) == (0, 9)

@@ -64,6 +64,31 @@ def approval_baselines(decisions: DataFrame, price_list: DataFrame) -> DataFrame
     )
 
 
+def approval_baselines_trailing(decisions: DataFrame, queue: DataFrame, daily: DataFrame, days: int = 90) -> DataFrame:
+    """Baselines from the service's daily figures in the ``days`` before approval, for listed and unlisted services.
+
+    ``daily`` has a row per (clinic, service, day) with sales; other days do not
+    count. A service without any has no revenue and its old price.
+    """
+    ap = decisions.where(F.col("status") == "approved").join(queue.select("queue_id", "monthly_uplift"), "queue_id").select(
+        "queue_id", "clinic_id", "service_code", utc_date("decided_at").alias("baseline_date"), "monthly_uplift",
+        "old_price", "suggested_price").alias("a")
+    d = daily.select("clinic_id", "service_code", "day", "revenue", "units", "avg_price").alias("d")
+    j = ap.join(d, F.expr("a.clinic_id = d.clinic_id and a.service_code = d.service_code and d.day < a.baseline_date "
+                          f"and d.day >= date_sub(a.baseline_date, {int(days)})"), "left")
+    money = lambda c: F.round(c, 2).cast("decimal(18,2)")
+    return j.groupBy("a.queue_id", "a.clinic_id", "a.service_code", "a.baseline_date", "a.monthly_uplift", "a.old_price",
+                     "a.suggested_price").agg(
+        F.avg("d.revenue").alias("revenue"), F.avg("d.units").alias("units"), F.avg("d.avg_price").alias("price")).select(
+        "queue_id", "clinic_id", "service_code", "baseline_date",
+        money(F.coalesce("revenue", F.lit(0))).alias("avg_daily_revenue"),
+        money(F.coalesce("units", F.lit(0))).alias("avg_daily_volume"),
+        money(F.coalesce("price", "old_price")).alias("avg_unit_price"),
+        money(F.col("monthly_uplift") / 30).alias("expected_daily_uplift"),
+        F.col("old_price").cast("decimal(10,2)").alias("old_price"),
+        F.col("suggested_price").cast("decimal(10,2)").alias("new_price"), F.lit("active").alias("status"))
+
+
 def active_baselines(baselines: DataFrame, actions: DataFrame) -> DataFrame:
     """Baselines whose service was implemented by the owner at or after approval, with that date."""
     impl = actions.where((F.col("target_kind") == "recommendation") & (F.col("action") == "implement")).select(

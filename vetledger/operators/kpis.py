@@ -128,6 +128,17 @@ def service_usage(ledger: DataFrame) -> DataFrame:
     )
 
 
+def service_usage_latest_type(ledger: DataFrame) -> DataFrame:
+    """As service_usage, with the type on each service's latest line; the lowest id of that day decides."""
+    latest = F.max_by("service_type", F.struct("txn_date", -F.col("id"))).alias("service_type")
+    return ledger.groupBy("clinic_id", "service_code").agg(
+        latest,
+        F.sum("amount").cast("decimal(18,2)").alias("amount"),
+        F.sum("quantity").cast("decimal(18,2)").alias("units"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
 def sales_since_change(catalog: DataFrame, ledger: DataFrame) -> DataFrame:
     """Catalog rows with the number of lines billed on or after their ``updated_at`` date."""
     daily = ledger.groupBy("clinic_id", F.col("service_code").alias("code"), "txn_date").agg(

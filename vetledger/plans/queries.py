@@ -104,6 +104,15 @@ def service_usage(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.service_usage(_lake(spark, base_dir).ledger)
 
 
+def service_usage_latest_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kpis.service_usage_latest_type(_lake(spark, base_dir).ledger)
+
+
+def daily_staff_cost(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cost, hours and number of staff per clinic and day."""
+    return kpis.daily_staff_cost(_lake(spark, base_dir).raw("staff_shifts"))
+
+
 def monthly_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lake(spark, base_dir).monthly
 
@@ -355,6 +364,13 @@ def approval_baselines(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lake(spark, base_dir).approval_baselines.drop("decided_at")
 
 
+def approval_baselines_trailing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What approved services earned a day in the 90 days before, to measure the new price against."""
+    lake = _lake(spark, base_dir)
+    daily = kpis.service_daily_of(lake.ledger.where(kpis.valid_sale()))
+    return approvals.approval_baselines_trailing(lake.decisions, lake.queue, daily)
+
+
 def implement_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price-list changes of implemented recommendations, with the tests they end and the rollout they open."""
     lake = _lake(spark, base_dir)

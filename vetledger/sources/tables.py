@@ -56,6 +56,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("created_at", _TS),
     ),
     "cpi_rates": _schema(("yr", _I), ("rate", T.DecimalType(6, 4))),
+    "staff_shifts": _schema(
+        ("id", _L), ("clinic_id", _S), ("staff_id", _S), ("shift_date", _D), ("hours_worked", T.DecimalType(5, 2)),
+        ("cost", _MONEY)),
     "price_tests": _schema(
         ("id", _S), ("clinic_id", _S), ("service_code", _S), ("experiment_type", _S), ("old_price", _MONEY),
         ("test_price", _MONEY), ("change_pct", _NUM), ("direction", _S), ("start_date", _D), ("status", _S),
