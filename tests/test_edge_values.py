@@ -92,3 +92,12 @@ def test_trailing_baselines_take_the_days_before_approval(spark):
     got = {r.queue_id: r for r in approvals.approval_baselines_trailing(decisions, queue, daily).collect()}
     assert (got["q1"].avg_daily_revenue, got["q1"].avg_unit_price, got["q1"].expected_daily_uplift) == (Decimal("10.5"), 5, Decimal("1.5"))
     assert (got["q2"].avg_daily_revenue, got["q2"].avg_unit_price) == (0, 9)
+
+
+def test_invoice_sizes_count_lines(spark):
+    rows = [("2024-01-01", f"R{k}", "A", "5", 1) for k in range(5)] + [("2024-01-02", "R0", "A", "5", 1), ("2024-01-02", "R0", "B", "5", 1)]
+    got = demand.shoppability_by_invoice(ledger_rows(spark, rows)).collect()
+    assert len(got) == 2  # a row for A in each clinic; B is on one invoice only
+    for r in got:  # four invoices of one line; the fifth has three, two of them A: (4 * 1 + 2 * 3) / 6
+        assert (r.invoices, r.standalone_invoices, r.standalone_rate, r.label) == (5, 4, Decimal("0.8"), "shoppable")
+        assert r.avg_invoice_size == Decimal("1.7")

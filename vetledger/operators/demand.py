@@ -188,6 +188,26 @@ def shoppability(visit_lines: DataFrame, min_visits: int = 5) -> DataFrame:
     )
 
 
+def shoppability_by_invoice(ledger: DataFrame, min_invoices: int = 5) -> DataFrame:
+    """How often a service is bought (nearly) alone, with visits taken as invoices.
+
+    Invoices are sized and reduced to a row per service before services are
+    grouped; an invoice's size is its number of paid lines.
+    """
+    lines = ledger.where(F.col("amount") > 0).groupBy("clinic_id", "txn_id", "service_code").agg(F.count(F.lit(1)).alias("k"))
+    sizes = lines.groupBy("clinic_id", "txn_id").agg(F.sum("k").alias("size"))
+    per = lines.join(sizes, ["clinic_id", "txn_id"]).groupBy("clinic_id", "service_code").agg(
+        F.count(F.lit(1)).alias("invoices"), F.count_if(F.col("size") <= 2).alias("standalone_invoices"),
+        F.sum(F.col("k") * F.col("size")).cast("decimal(18,0)").alias("sizes"), F.sum("k").cast("decimal(18,0)").alias("lines"),
+    ).where(F.col("invoices") >= min_invoices)
+    alone, every = F.col("standalone_invoices"), F.col("invoices")
+    return per.select(
+        "clinic_id", "service_code", "invoices", "standalone_invoices",
+        F.round(alone.cast("decimal(18,0)") / every.cast("decimal(18,0)"), 3).cast("decimal(6,3)").alias("standalone_rate"),
+        F.when(2 * alone >= every, "shoppable").when(4 * alone >= every, "moderate").otherwise("blind").alias("label"),
+        F.round(F.col("sizes") / F.col("lines"), 1).cast("decimal(10,1)").alias("avg_invoice_size"))
+
+
 def co_purchase_pairs(visit_lines: DataFrame) -> DataFrame:
     """Pairs of different services in one visit, weighted by line pairs.
 

@@ -22,11 +22,11 @@ ITEM_TYPE = "array<struct<item_code:string,quantity:decimal(18,6),cost:decimal(1
 
 
 def assign_headers(feed: DataFrame, range_width: int = RANGE_WIDTH) -> DataFrame:
-    """Adds ``t`` (normalized record type) and ``header_seq`` (running header count) to every feed row."""
-    f = feed.withColumn("t", F.lower(F.trim("record_type"))).withColumn(
+    """Adds ``t`` (normalized record type) and ``header_seq`` (running header count) to every feed row with a record number."""
+    f = feed.where("record_num is not null").withColumn("t", F.lower(F.trim("record_type"))).withColumn(
         "item_key", F.coalesce("item_code", F.lit(""))).withColumn(
         "bucket", F.floor(F.col("record_num") / F.lit(range_width)))
-    order = [F.col("record_num").asc_nulls_first(), F.col("t").asc_nulls_first(), "item_key", "id"]
+    order = ["record_num", F.col("t").asc_nulls_first(), "item_key", "id"]
     local = Window.partitionBy("clinic_id", "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     is_header = (F.col("t") == "header").cast("int")
     f = f.withColumn("local_seq", F.sum(is_header).over(local))

@@ -105,17 +105,18 @@ def land_raw_exports(raw: DataFrame, key=RAW_KEY, keep_record_key: bool = False)
 
 
 def backfill_range(source: DataFrame, target: DataFrame, start, end, key=RAW_KEY) -> DataFrame:
-    """Source rows dated in ``[start, end)`` whose raw key is not yet in ``target``.
+    """Source rows dated in ``[start, end)`` whose id and raw key are not yet in ``target``.
 
-    Null key columns never compare equal, so such rows always qualify; the
-    output has one row per id. Appending the result to ``target`` makes a
+    Null key columns never compare equal, so such rows are known by their id
+    alone; the output has one row per id. Appending the result to ``target`` makes a
     second run return nothing.
     """
     d = parse_date("service_date")
     src = source.where((d >= as_date(start)) & (d < as_date(end)))
     tgt = target.select(*key).where(~any_null(*key)).distinct()
     cond = [src[k] == tgt[k] for k in key]
-    out = src.join(tgt, cond, "left_anti")
+    loaded = target.select(F.col("id").alias("loaded_id"))
+    out = src.join(tgt, cond, "left_anti").join(loaded, F.col("id") == F.col("loaded_id"), "left_anti")
     return out.dropDuplicates(["id"])
 
 

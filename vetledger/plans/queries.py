@@ -238,6 +238,10 @@ def shoppability(spark: SparkSession, base_dir: str) -> DataFrame:
     return demand.shoppability(_lake(spark, base_dir).visit_lines)
 
 
+def shoppability_by_invoice(spark: SparkSession, base_dir: str) -> DataFrame:
+    return demand.shoppability_by_invoice(_lake(spark, base_dir).ledger)
+
+
 def co_purchase_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return _lake(spark, base_dir).pairs
 

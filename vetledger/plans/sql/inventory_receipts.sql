@@ -4,7 +4,7 @@
             PARTITION BY clinic_id ORDER BY record_num NULLS FIRST, lower(trim(record_type)) NULLS FIRST,
                 coalesce(item_code, ''), id
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS header_seq
-    FROM po_feed
+    FROM po_feed WHERE record_num IS NOT NULL
 ),
 kept AS (
     SELECT clinic_id, header_seq FROM f

@@ -6,7 +6,7 @@
             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS header_seq,
         row_number() OVER (PARTITION BY clinic_id ORDER BY record_num NULLS FIRST, lower(trim(record_type)) NULLS FIRST,
                 coalesce(item_code, ''), id) AS pos
-    FROM po_feed
+    FROM po_feed WHERE record_num IS NOT NULL
 ),
 heads AS (
     SELECT clinic_id, header_seq, coalesce(nullif(trim(po_number), ''), record_num::VARCHAR) AS order_id,
