@@ -219,7 +219,7 @@ def item_alerts(baselines: DataFrame, ledger: DataFrame, warn: float = -10.0, cr
     )
 
 
-def alert_insights(clinic_alerts: DataFrame, item_alerts_df: DataFrame, keep: int = 50) -> DataFrame:
+def _newest_insights(clinic_alerts: DataFrame, item_alerts_df: DataFrame, read: DataFrame | None, keep: int) -> DataFrame:
     a = clinic_alerts.select(
         "clinic_id", F.concat_ws(":", "campaign_id", "metric", F.date_format("day", "yyyy-MM-dd")).alias("insight_id"),
         "day", "metric", "severity", "change_pct")
@@ -228,12 +228,24 @@ def alert_insights(clinic_alerts: DataFrame, item_alerts_df: DataFrame, keep: in
         F.concat_ws(":", "campaign_id", "metric", F.date_format("day", "yyyy-MM-dd"), "service_code").alias("insight_id"),
         "day", "metric", "severity", "change_pct")
     u = a.unionByName(b)
+    if read is not None:
+        u = u.join(read.select("clinic_id", "insight_id").distinct(), ["clinic_id", "insight_id"], "left_anti")
     w = Window.partitionBy("clinic_id").orderBy(F.col("day").desc(), "insight_id")
     return u.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= keep).select(
-        "clinic_id", "insight_id", F.col("rank").cast("int").alias("rank"), "metric",
+        "clinic_id", "insight_id", F.col("rank").cast("int").alias("rank"), "metric", "day",
         F.lit("down").alias("direction"), "severity", "change_pct")
 
 
+def alert_insights(clinic_alerts: DataFrame, item_alerts_df: DataFrame, keep: int = 50) -> DataFrame:
+    """The newest ``keep`` alerts of each clinic, as inbox entries."""
+    return _newest_insights(clinic_alerts, item_alerts_df, None, keep).drop("day")
+
+
+def unread_alert_insights(clinic_alerts: DataFrame, item_alerts_df: DataFrame, read: DataFrame, keep: int = 50) -> DataFrame:
+    """As alert_insights, without the entries that ``read (clinic_id, insight_id)`` names; older ones move up."""
+    return _newest_insights(clinic_alerts, item_alerts_df, read, keep)
+
+
 def campaign_feeds(campaigns: DataFrame, items: DataFrame, clinic_alerts: DataFrame, alerts_per_campaign: int = 10):
     """Screens of the campaign page as one table of ranked entries.
 

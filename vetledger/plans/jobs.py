@@ -24,6 +24,11 @@ from .context import Lake
 RAW_ENTITY_TABLES = ("raw_services", "raw_visits", "raw_clients", "raw_animals", "raw_appointments", "raw_vaccines")
 
 
+def raw_entities(lake: Lake) -> dict[str, DataFrame]:
+    """The raw rows that each standard table is made from."""
+    return {entity: lake.landed if entity == "transactions" else lake.raw(source) for entity, source in st.ENTITY_SOURCES}
+
+
 def standardize_all(lake: Lake, out_dir: str | None = None, dry_run: bool = True) -> DataFrame:
     """Raw exports to all standard tables, with rejects and one run-log row per (clinic, entity).
 
@@ -40,16 +45,7 @@ def standardize_all(lake: Lake, out_dir: str | None = None, dry_run: bool = True
         "appointments": lake.appointments,
         "vaccines": lake.vaccines,
     }
-    read = {
-        "transactions": lake.landed,
-        "services": lake.raw("raw_items"),
-        "visits": lake.raw("raw_visits"),
-        "clients": lake.raw("raw_clients"),
-        "patients": lake.raw("raw_animals"),
-        "appointments": lake.raw("raw_appointments"),
-        "vaccines": lake.raw("raw_vaccines"),
-    }
-    log = st.run_log(read, written, lake.rejects)
+    log = st.run_log(raw_entities(lake), written, lake.rejects)
     if out_dir and not dry_run:
         ledger = lake.ledger.withColumn("txn_month", F.date_format("txn_date", "yyyy-MM"))
         ledger.write.mode("overwrite").partitionBy("clinic_id", "txn_month").parquet(os.path.join(out_dir, "ledger"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approvals, demand, experiments, health, inventory, kpis, prices, recommend
+from ..operators import approvals, demand, experiments, health, inventory, kpis, prices, recommend, stored_state
 from ..operators import standardize as st
 from . import jobs
 from .context import Lake
@@ -505,6 +505,71 @@ def plan_directional_experiments(spark: SparkSession, base_dir: str) -> DataFram
                                                     lake.ledger)
 
 
+# ------------------------------------------------------------------ stored state
+
+def live_price_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue lost to prices that were set but not charged."""
+    lake = _lake(spark, base_dir)
+    return stored_state.live_price_audit(lake.raw("live_prices"), lake.ledger)
+
+
+def daily_clinic_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What remains of each day's revenue after goods and staff."""
+    lake = _lake(spark, base_dir)
+    return stored_state.daily_clinic_margin(lake.ledger, lake.catalog, lake.raw("staff_shifts"))
+
+
+def incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily service figures that lines since the last successful run change."""
+    lake = _lake(spark, base_dir)
+    return stored_state.incremental_refresh(lake.landed, lake.ledger, lake.raw("load_runs"))
+
+
+def standardization_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is wrong with the latest exports: missing ones, high error rates, new kinds of errors."""
+    lake = _lake(spark, base_dir)
+    return stored_state.standardization_alerts(lake.raw("clinic_setup"), jobs.raw_entities(lake), lake.rejects, lake.raw("load_runs"))
+
+
+def approval_queue_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored approval queue with tonight's recommendations."""
+    lake = _lake(spark, base_dir)
+    return stored_state.approval_queue_refresh(lake.raw("pricing_state"), lake.queue)
+
+
+def outcome_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored outcomes of approved price changes, measured again."""
+    lake = _lake(spark, base_dir)
+    outcomes = approvals.price_outcomes(approvals.approved_changes(lake.actions), lake.ledger)
+    return stored_state.outcome_monitor(lake.raw("pricing_state"), outcomes, AS_OF)
+
+
+def campaign_sync(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the items of stored campaigns have come."""
+    lake = _lake(spark, base_dir)
+    return stored_state.campaign_sync(lake.raw("pricing_state"), lake.raw("live_prices"), lake.actions)
+
+
+def test_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Services on which no price test may start now."""
+    lake = _lake(spark, base_dir)
+    return stored_state.test_blocks(lake.raw("pricing_state"), lake.tests, AS_OF)
+
+
+def unread_alert_insights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The alert inbox without what owners marked as read."""
+    lake = _lake(spark, base_dir)
+    read = stored_state.stored(lake.raw("pricing_state"), "insight")
+    return health.unread_alert_insights(lake.clinic_alerts, lake.item_alerts, read)
+
+
+def experiment_cycle_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The tests that fill every clinic up to twenty."""
+    lake = _lake(spark, base_dir)
+    return stored_state.experiment_cycle_fill(lake.price_list, lake.inflation, lake.elasticity, lake.tests, lake.ledger,
+                                              lake.monthly, lake.seasonality, AS_OF)
+
+
 # ------------------------------------------------------------------ streams
 
 def stream_standardize(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -59,6 +59,22 @@ SCHEMAS: dict[str, T.StructType] = {
     "staff_shifts": _schema(
         ("id", _L), ("clinic_id", _S), ("staff_id", _S), ("shift_date", _D), ("hours_worked", T.DecimalType(5, 2)),
         ("cost", _MONEY)),
+    "load_runs": _schema(
+        ("id", _L), ("clinic_id", _S), ("started_at", _TS), ("ended_at", _TS), ("status", _S), ("rows_processed", _L),
+        ("errors", T.ArrayType(_schema(("error_type", _S), ("rows", _L)))),
+    ),
+    "live_prices": _schema(
+        ("id", _L), ("clinic_id", _S), ("service_code", _S), ("price", _MONEY), ("updated_at", _TS)),
+    "pricing_state": _schema(
+        ("id", _L), ("clinic_id", _S), ("kind", _S), ("status", _S), ("service_code", _S), ("strategy", _S),
+        ("old_price", _MONEY), ("suggested_price", _MONEY), ("created_at", _TS), ("approved_at", _TS),
+        ("implemented_at", _TS), ("review_id", _S), ("last_flagged_at", _TS), ("dismissed_at", _TS),
+        ("activated_at", _TS),
+        ("items", T.ArrayType(_schema(
+            ("service_code", _S), ("old_price", _MONEY), ("suggested_price", _MONEY), ("potential", T.DecimalType(18, 2)),
+            ("status", _S), ("captured", T.DecimalType(18, 2))))),
+        ("insight_id", _S), ("user_id", _S), ("acknowledged_at", _TS),
+    ),
     "price_tests": _schema(
         ("id", _S), ("clinic_id", _S), ("service_code", _S), ("experiment_type", _S), ("old_price", _MONEY),
         ("test_price", _MONEY), ("change_pct", _NUM), ("direction", _S), ("start_date", _D), ("status", _S),
