@@ -272,22 +272,6 @@ def std_service_catalog(items: DataFrame, std_txn: DataFrame) -> DataFrame:
     )
 
 
-def merge_catalog(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert a fresh catalog into a stored one: keep stored price and category, take the new
-    name and any non-null new cost."""
-    o = old.alias("o")
-    n = new.alias("n")
-    j = o.join(n, ["clinic_id", "code"], "full_outer")
-    return j.select(
-        "clinic_id", "code",
-        F.coalesce(F.col("n.name"), F.col("o.name")).alias("name"),
-        F.when(F.col("o.name").isNotNull(), F.col("o.category")).otherwise(F.col("n.category")).alias("category"),
-        F.when(F.col("o.name").isNotNull(), F.col("o.price")).otherwise(F.col("n.price")).alias("price"),
-        F.coalesce(F.col("n.cost"), F.col("o.cost")).alias("cost"),
-        F.coalesce(F.col("n.active"), F.col("o.active")).alias("active"),
-    )
-
-
 # ---------------------------------------------------------------- entities
 
 def std_visits(raw: DataFrame) -> DataFrame:

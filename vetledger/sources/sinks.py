@@ -1,13 +1,17 @@
-"""Keyed merges and slice replacement for Parquet-backed tables.
+"""Keyed merges, slice replacement and versions of Parquet-backed tables.
 
 Plain Parquet has no MERGE statement, so an upsert is a DataFrame: the
 stored rows full-outer-joined to the folded updates on the key, with a rule
-per column. The caller writes the result as a new version of the table.
+per column. The result is written as a new version of the table; readers take
+the newest complete one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Column rules of merge_by_key.
@@ -64,18 +68,17 @@ def merge_by_key(target: DataFrame, updates: DataFrame, keys, policy: dict[str,
     """Upsert ``updates`` (at most one row per key) into ``target`` with a rule per column.
 
     Columns without a rule are overwritten. Rows of either side without a match
-    pass through unchanged, so running the merge twice gives the same table.
+    pass through unchanged, so running the merge twice gives the same table. In
+    keys, null equals null.
     """
-    t = target.select(*keys, *[F.col(c).alias(f"_old_{c}") for c in target.columns if c not in keys],
-                      F.lit(True).alias("_has_old"))
-    u = updates.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in updates.columns if c not in keys],
-                       F.lit(True).alias("_has_new"))
-    j = t.join(u, list(keys), "full_outer")
+    t = target.select(*[F.col(c).alias(f"_old_{c}") for c in target.columns], F.lit(True).alias("_has_old"))
+    u = updates.select(*[F.col(c).alias(f"_new_{c}") for c in updates.columns], F.lit(True).alias("_has_new"))
+    j = t.join(u, reduce(lambda a, b: a & b, [F.col(f"_old_{k}").eqNullSafe(F.col(f"_new_{k}")) for k in keys]), "full_outer")
     has_old, has_new = F.coalesce("_has_old", F.lit(False)), F.coalesce("_has_new", F.lit(False))
     cols = []
     for c in target.columns:
         if c in keys:
-            cols.append(F.col(c))
+            cols.append(F.coalesce(f"_old_{c}", f"_new_{c}").alias(c))
         elif c in updates.columns:
             cols.append(_rule(policy.get(c, OVERWRITE), F.col(f"_old_{c}"), F.col(f"_new_{c}"), has_old, has_new).alias(c))
         else:
@@ -89,3 +92,26 @@ def replace_slice(target: DataFrame, fresh: DataFrame, in_slice: Column) -> Data
     The old rows of the slice go even when ``fresh`` is empty.
     """
     return target.where(~F.coalesce(in_slice, F.lit(False))).unionByName(fresh)
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the complete versions of a table, oldest first."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table at ``path``; None if there is none."""
+    done = _versions(spark, path)
+    return spark.read.parquet(done[-1]) if done else None
+
+
+def write_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version; a write that fails leaves the versions before it in use."""
+    spark = df.sparkSession
+    done = _versions(spark, path)
+    number = int(done[-1].rsplit("version-", 1)[1][:8]) + 1 if done else 1
+    target = f"{path}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(target)
+    return spark.read.parquet(target)
