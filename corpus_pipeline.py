@@ -30,11 +30,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles.
 
-    Repeated ids stay once; of documents without an id, each different text.
+    Documents are told apart by their texts: equal texts stay once, and
+    different ones that share an id, or have none, are compared like all
+    others. The smallest id of a group stays.
     """
-    kept = near_duplicate_groups(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
-    return named.union(docs.where("doc_id is null").dropDuplicates(["text"]))
+    first = F.struct(F.col("doc_id").isNull(), "doc_id")
+    texts = (docs.groupBy(F.sha2(F.coalesce("text", F.lit("")), 256).alias("hash"))
+             .agg(F.min_by(F.struct(*docs.columns), first).alias("doc")).select("doc.*", F.monotonically_increasing_id().alias("text_id")))
+    texts = cut_lineage(texts, "distinct-texts")
+    groups = near_duplicate_groups(texts.select(F.col("text_id").alias("doc_id"), "text"))
+    named = groups.select(F.col("doc_id").alias("text_id"), "component_id").join(texts.select("text_id", "doc_id"), "text_id")
+    kept = named.groupBy("component_id").agg(F.min_by("text_id", F.struct(F.col("doc_id").isNull(), "doc_id", "text_id")).alias("text_id"))
+    return texts.join(kept, "text_id", "left_semi").select(docs.columns)
 
 
 def drop_test_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
