@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from .words import mix, text_slices, word_hashes
 
 MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 6, 7), (0, 1, 4, 5, 7), (0, 3, 5, 6, 7))
-WINDOW = 50  # words of a long item that have to be there
+PASSAGE = 13  # successive words of a longer item that are enough
+WINDOW = 50  # words by which the best of several places is chosen
 BLOCK_WORDS = 250_000
 _FACTORS = np.random.default_rng(3).integers(0, 2**64, 8, np.uint64) | np.uint64(1)
 
@@ -74,10 +75,13 @@ class TestItems:
             near = [s for first, s in equal.setdefault((text, k), []) if start - first <= 8]
             equal[text, k].append((start, same))
             whole = np.logical_or.reduce([same, *map(_runs, near)])  # words may also be missing or added
-            size = min(len(whole), WINDOW)
             sums = np.concatenate([[0], np.cumsum(whole)])
+            size = min(len(whole), PASSAGE)
+            ahead = sums - (self.similarity - 1e-9) * np.arange(len(sums))  # grows where enough words are equal
+            enough = bool((ahead[size:] >= np.minimum.accumulate(ahead)[:-size]).any())  # over any ``size`` or more words
+            size = min(len(whole), WINDOW)
             most = int((sums[size:] - sums[:-size]).max())
-            if most >= self.similarity * size and (most / size, -start) > best.get((text, k), (0, 0))[:2]:
+            if enough and (most / size, -start) > best.get((text, k), (0, 0))[:2]:
                 best[text, k] = (most / size, -start, int(whole.sum()))
         return [(text, self.ids[k], max(0, -start - int(at[text])), len(self.words[k]), n)
                 for (text, k), (_, start, n) in sorted(best.items())]
@@ -108,9 +112,9 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, similarity: float = 0.
     """``doc_id, item_id, first_word, item_words, equal_words`` for each document that holds a passage of a test item.
 
     ``docs (doc_id, text)`` and ``items (item_id, text)`` may have more columns.
-    A passage counts if at least ``similarity`` of the item's words (of 50
-    successive ones, if it is longer) stand in the document in their places, up
-    to a few added or missing words. ``first_word`` is where the item begins in
+    A passage is the whole item or any 13 or more successive words of it. It
+    counts if at least ``similarity`` of its words stand in the document in
+    their places, up to a few added or missing words. ``first_word`` is where the item begins in
     the best place. Items shorter than 8 words must be there unchanged. Null and
     empty texts overlap with nothing; repeated rows give repeated results.
     """
