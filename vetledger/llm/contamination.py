@@ -1,7 +1,8 @@
 """Passages of test items in training documents, found by spaced seeds.
 
-A seed is a fixed mask over eight successive words that ignores three of them,
-so a replaced word spoils only some of the seeds around it. Equal seed hashes of
+A seed is a fixed mask over up to eight successive words that ignores some of
+them, so a replaced word spoils only some of the seeds around it. However a fifth
+of the words of a passage is replaced, at least one seed is left. Equal seed hashes of
 a document and an item place the item on the document; there all their words are
 compared. The test items are read in blocks of bounded size, and every block is
 held against all documents.
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from .words import mix, text_slices, word_hashes
 
-MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 6, 7), (0, 1, 4, 5, 7), (0, 3, 5, 6, 7))
+MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 6, 7), (0, 1, 4, 5, 7), (0, 3, 5, 6, 7), (0, 2, 3, 4, 5))
 PASSAGE = 13  # successive words of a longer item that are enough
 WINDOW = 50  # words by which the best of several places is chosen
 BLOCK_WORDS = 250_000
