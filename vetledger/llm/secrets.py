@@ -36,7 +36,7 @@ RULES = BASE_RULES + (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", "PRIVATE KEY"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}", "gh"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", "eyJ"),
-    Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/@]{1,64}@", "://"),
+    Rule("url_login", r"://[^\s/:@]+:[^\s/@]+@", "://"),
 )
 
 
