@@ -13,6 +13,7 @@ from .katz import score_texts
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_pieces, token_pieces
 from .secrets import BASE_RULES, add_findings, scan_new_blobs, span_list
+from .source_divergence import source_divergences
 from .toxicity import fit_toxicity, score_toxicity
 from .url_rules import SPAM_RULES, judge_urls, site_rule
 
@@ -78,3 +79,8 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scored = score_texts(_table(spark, base_dir, "documents").select("doc_id", (~held_out).alias("train"), "text"))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def divergent_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far are the words of each source from those of the other sources in its language, and which words stand out?"""
+    return source_divergences(_table(spark, base_dir, "documents"))
