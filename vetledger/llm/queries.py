@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from .contamination import benchmark_overlaps
 from ..session import cut_lineage
 from .katz import score_texts
+from .lexical_search import best_documents
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_pieces, token_pieces
 from .secrets import BASE_RULES, add_findings, scan_new_blobs, span_list
@@ -84,3 +85,8 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def divergent_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far are the words of each source from those of the other sources in its language, and which words stand out?"""
     return source_divergences(_table(spark, base_dir, "documents"))
+
+
+def retrieved_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which ten documents fit each item of the benchmark best?"""
+    return best_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))

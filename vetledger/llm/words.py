@@ -61,12 +61,15 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 <
             start = end
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for every word of every text in order, and where each text's words begin (one more entry: the end)."""
+def word_hashes(texts: pa.Array, gaps: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for every word of every text in order, and where each text's words begin (one more entry: the end).
+
+    ``gaps`` says for each byte value whether it stands between words.
+    """
     data, at = text_buffers(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    space = SPACES[data]
+    space = gaps[data]
     edge = np.empty(len(data) + 1, bool)  # is there a gap or the start of a text before this byte?
     edge[0] = True
     edge[1:] = space
