@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vetledger.llm import lexical_search
@@ -40,10 +42,28 @@ def check(spark, docs, items, top=10):
     assert Counter(tuple(r) for r in found.collect()) == expected(docs, items, top)
 
 
-@pytest.mark.parametrize("block, chunk, bucket", [(1_000_000, 2_000_000, 1024), (60, 500, 8)])
-def test_equals_scoring_everything(spark, monkeypatch, block, chunk, bucket):
-    for name, value in (("BLOCK_TERMS", block), ("CHUNK", chunk), ("BUCKET", bucket)):
-        monkeypatch.setattr(lexical_search, name, value)
+def test_buckets_and_chunks_lose_nothing(monkeypatch):
+    some = random.Random(8)
+    docs = [(k, " ".join(f"w{some.randint(0, 9) * some.randint(0, 9)}" for _ in range(some.choice([2, 9, 60])))) for k in range(300)]
+    items = [(k, " ".join(f"w{some.randint(0, 80)}" for _ in range(6))) for k in range(20)]
+    hashes = [lexical_search.word_hashes(pa.array([t]), lexical_search.GAPS)[0] for _, t in items]
+    names = np.unique(np.concatenate(hashes))
+    counted = [np.unique(np.searchsorted(names, h), return_counts=True) for h in hashes]
+    queries = lexical_search.Queries(list(range(20)), names, [p for p, _ in counted], [n for _, n in counted])
+    batch = pa.RecordBatch.from_pydict({"doc_id": [k for k, _ in docs], "text": [t for _, t in docs]})
+    _, term, _, n = queries.find(batch.column("text"))
+    weights = lexical_search.Weights(300, int(n.sum()), np.array(
+        [math.floor(1000 * math.log(602 / (2 * k + 1))) for k in np.bincount(term, minlength=len(names)).tolist()]))
+    monkeypatch.setattr(lexical_search, "BUCKET", 8)
+    monkeypatch.setattr(lexical_search, "CHUNK", 500)
+    batches = [batch.slice(k, 40) for k in range(0, 300, 40)]
+    found = Counter((item, doc, score) for item, score, doc in lexical_search._search(iter(batches), queries, weights, 5))
+    assert found == Counter((item, doc, score) for item, _, doc, score in expected(docs, items, 5))
+
+
+@pytest.mark.parametrize("block", [1_000_000, 60])
+def test_equals_scoring_everything(spark, monkeypatch, block):
+    monkeypatch.setattr(lexical_search, "BLOCK_TERMS", block)
     some = random.Random(5)
     words = [f"w{k}" for k in range(300)]
     common = [1 / (k + 1) for k in range(300)]

@@ -13,6 +13,7 @@ from .katz import score_texts
 from .lexical_search import best_documents
 from .near_duplicates import near_duplicate_groups
 from .packing import pack_pieces, token_pieces
+from .repeated_passages import without_repeats
 from .secrets import BASE_RULES, add_findings, scan_new_blobs, span_list
 from .source_divergence import source_divergences
 from .toxicity import fit_toxicity, score_toxicity
@@ -90,3 +91,11 @@ def divergent_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 def retrieved_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which ten documents fit each item of the benchmark best?"""
     return best_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that stand anywhere else?"""
+    cut = without_repeats(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -7,7 +7,7 @@ hashes every word, with no Python string per word. Null texts have no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ SPACES[[32, *range(9, 14)]] = True
 _RANDOM = np.random.default_rng(20_240_229)
 _BYTES = _RANDOM.integers(1, 2**64, 256, np.uint64)
 _BYTES[ord("A"):ord("Z") + 1] = _BYTES[ord("a"):ord("z") + 1]
+_EXACT = _RANDOM.integers(1, 2**64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]  # of the base and of its inverse modulo 2**64
 
@@ -86,6 +87,15 @@ def word_hashes(texts: pa.Array, gaps: np.ndarray = SPACES) -> tuple[np.ndarray,
     return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, at)
 
 
+def byte_run_hashes(data: np.ndarray, size: int) -> tuple[np.ndarray, Callable[[np.ndarray, np.ndarray], np.ndarray]]:
+    """Hashes of all runs of ``size`` bytes, and a function that gives those of any runs by their starts and ends."""
+    powers, inverse = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_EXACT[data] * powers[:len(data)], out=sums[1:])
+    return (mix((sums[size:] - sums[:-size]) * inverse[:len(data) - size + 1]),
+            lambda start, end: mix((sums[end] - sums[start]) * inverse[start]))
+
+
 def shingle_hashes(words: np.ndarray, at: np.ndarray, size: int = 5) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of ``size`` words.
 
