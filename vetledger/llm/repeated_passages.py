@@ -26,7 +26,7 @@ from .words import byte_run_hashes, text_buffers, text_slices
 
 CORE = 64  # bytes of the strings whose smallest hash names a window
 SEGMENT = 4 << 20  # bytes worked on at once
-SHARD = 2 << 20  # bytes of pieces in one transform
+SHARD = 1 << 20  # bytes of pieces in one transform, up to four times as many where one string needs them
 
 
 def _sliding(choose: np.ufunc, x: np.ndarray, size: int) -> np.ndarray:
@@ -207,11 +207,11 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     sizes = wanted.groupBy("key").agg(F.sum("size").alias("size"))
     total, largest = (x or 0 for x in sizes.agg(F.sum("size"), F.max("size")).first())
     wanted = wanted.withColumn("shard", F.pmod("key", F.lit(total // SHARD + 1)))
-    crowded = sizes.where(F.col("size") > 2 * SHARD).select("key")
-    usual = wanted if largest <= 2 * SHARD else wanted.join(crowded, "key", "left_anti")
+    crowded = sizes.where(F.col("size") > 4 * SHARD).select("key")
+    usual = wanted if largest <= 4 * SHARD else wanted.join(crowded, "key", "left_anti")
     repeats = whole.union(_with_bytes(texts, usual, length).groupBy("shard").applyInArrow(
         lambda shard: _search_shard(shard, length), "key long, content long, low long, high long"))
-    if largest > 2 * SHARD:  # a string in so many surroundings that one task can't hold them: its windows are compared one by one
+    if largest > 4 * SHARD:  # a string in so many surroundings that one task can't hold them: its windows are compared one by one
         windows = _with_bytes(texts, wanted.join(crowded, "key", "left_semi"), length).mapInArrow(
             lambda b: _window_hashes(b, length), "key long, content long, low long, window long")
         windows = cut_lineage(windows, "windows")
