@@ -19,7 +19,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..session import cut_lineage
 from .words import byte_run_hashes, text_buffers, text_slices
@@ -189,10 +188,24 @@ def _with_bytes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return once.join(by_text, "text_id").select("text", "pieces").mapInArrow(cut, "shard long, key long, content long, windows long, bytes binary")
 
 
+def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        merged = []
+        for spans in batch.column("spans").to_pylist():
+            out = []
+            for start, end in sorted((s["start"], s["end"]) for s in spans):
+                if out and start <= out[-1]["end"]:
+                    out[-1]["end"] = max(end, out[-1]["end"])
+                else:
+                    out.append({"start": start, "end": end})
+            merged.append(out)
+        yield pa.RecordBatch.from_arrays([batch.column("text_id"), pa.array(merged, batch.schema.field("spans").type)], ["text_id", "spans"])
+
+
 def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     """``text_id, spans``: which bytes of each text in ``docs (text_id, text)`` belong to strings of ``length`` bytes that begin anywhere else too.
 
-    Spans may overlap. Texts of one ``text_id`` are equal. Texts without repeats have no row.
+    Spans are in order and don't touch each other. Texts of one ``text_id`` are equal. Texts without repeats have no row.
     """
     texts = docs.where(F.octet_length("text") >= length)
     pieces = cut_lineage(texts.mapInArrow(lambda b: _pieces(b, length), "text_id binary, start long, windows long, key long, content long, again boolean"), "pieces")
@@ -218,7 +231,8 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
         again = windows.groupBy("key", "window").count().where("count > 1").select("key", "window")
         repeats = repeats.union(windows.join(again, ["key", "window"]).select("key", "content", "low", (F.col("low") + 1).alias("high")))
     span = F.struct((F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + length - 1).alias("end"))
-    return found.join(repeats, ["key", "content"]).groupBy("text_id").agg(F.collect_list(span).alias("spans"))
+    spans = found.join(repeats, ["key", "content"]).groupBy("text_id").agg(F.collect_list(span).alias("spans"))
+    return spans.mapInArrow(_merge_spans, spans.schema)
 
 
 def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -234,26 +248,10 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     text_id = F.unhex(F.substring(F.sha2(F.coalesce("text", F.lit("")), 256), 1, 32))
     marked = docs.withColumn("__text_id", text_id)
     spans = repeated_spans(marked.select(F.col("__text_id").alias("text_id"), F.coalesce("text", F.lit("")).alias("text")), length)
-    joined = marked.join(spans.select(F.col("text_id").alias("__text_id"), F.col("spans").alias("__spans")), "__text_id", "left").drop("__text_id")
-    names = [*docs.columns, "removed", "kept"]
-    kind = T.StructType([*docs.schema.fields, *T.StructType.fromDDL("removed array<struct<start: long, end: long>>, kept binary").fields])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            data, at = text_buffers(batch.column("text"))
-            removed, kept = [], []
-            for k, spans in enumerate(batch.column("__spans").to_pylist()):
-                out, parts, done = [], [], 0
-                for a, b in sorted((s["start"], s["end"]) for s in spans or ()):
-                    if out and a <= done:
-                        done = out[-1]["end"] = max(done, b)
-                    else:
-                        parts.append(data[at[k] + done:at[k] + a].tobytes())
-                        out.append({"start": a, "end": b})
-                        done = b
-                removed.append(out)
-                kept.append(b"".join([*parts, data[at[k] + done:at[k + 1]].tobytes()]))
-            arrays = [*batch.drop_columns(["__spans"]).columns, pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary())]
-            yield pa.RecordBatch.from_arrays(arrays, names)
-
-    return joined.mapInArrow(cut, kind)
+    joined = marked.join(spans.select(F.col("text_id").alias("__text_id"), F.col("spans").alias("removed")), "__text_id", "left")
+    data = F.coalesce("text", F.lit("")).cast("binary")
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.col("removed.end"))
+    starts = F.concat(F.col("removed.start"), F.array(F.octet_length(data).cast("long")))
+    rest = F.zip_with(ends, starts, lambda a, b: F.hex(F.substring(data, (a + 1).cast("int"), (b - a).cast("int"))))
+    return joined.select(*docs.columns, F.coalesce("removed", F.array().cast("array<struct<start: long, end: long>>")).alias("removed"),
+                         F.when(F.col("removed").isNull(), data).otherwise(F.unhex(F.array_join(rest, ""))).alias("kept"))
