@@ -25,6 +25,13 @@ BLOCK_WORDS = 250_000
 _FACTORS = np.random.default_rng(3).integers(0, 2**64, 8, np.uint64) | np.uint64(1)
 
 
+def _masks(size: int) -> tuple[tuple[int, ...], ...]:
+    """The masks for an item of ``size`` words; those for a short one cover it all but every third word."""
+    if size >= 8:
+        return MASKS
+    return tuple(tuple(k for k in range(size) if k % 3 != r) for r in range(3)) if size >= 5 else (tuple(range(size)),)
+
+
 def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     """The hash of the words under the mask, at every place where it fits."""
     n = max(0, len(words) - mask[-1])
@@ -43,9 +50,9 @@ class TestItems:
         self.ids, self.words = [i for i, _ in items], [w for _, w in items]
         self.similarity = similarity
         self.tables = {}
-        short = {tuple(range(len(w))) for w in self.words if 0 < len(w) < 8}  # as a whole: no mask fits them
-        for mask in (*MASKS, *sorted(short)):
-            fit = [k for k, w in enumerate(self.words) if (len(w) == len(mask) if mask in short else len(w) >= 8)]
+        masks = [_masks(len(w)) for w in self.words]
+        for mask in sorted(set().union(*masks)):
+            fit = [k for k, own in enumerate(masks) if mask in own]
             seeds = [_seeds(self.words[k], mask) for k in fit]
             if fit:
                 hashes = np.concatenate(seeds)
@@ -59,22 +66,34 @@ class TestItems:
     def find(self, words: np.ndarray, at: np.ndarray) -> list[tuple[int, object, int, int, int]]:
         """``(text, item id, first word, words of the item, equal words)`` of each text and item that overlap enough."""
         placed = set()
+        longest = max(map(len, self.words))
+        wide = len(words) + longest
         for mask, (hashes, item, place, there) in self.tables.items():
             seeds = _seeds(words, mask)
             hits = np.flatnonzero(there[seeds >> np.uint64(42)])
             low, high = (np.searchsorted(hashes, seeds[hits], side) for side in ("left", "right"))
-            for hit, a, b in zip(hits[low < high].tolist(), low[low < high].tolist(), high[low < high].tolist()):
-                text = int(np.searchsorted(at, hit, "right")) - 1
-                if hit + mask[-1] < at[text + 1]:
-                    placed.update((text, int(item[k]), hit - int(place[k])) for k in range(a, b))
+            text = np.searchsorted(at, hits, "right") - 1
+            real = (low < high) & (hits + mask[-1] < at[text + 1])
+            hits, text, low, size = hits[real], text[real], low[real], (high - low)[real]
+            ends = np.cumsum(size)
+            start = 0
+            while start < len(hits):  # some hits at a time, as repeated words have many
+                end = max(start + 1, int(np.searchsorted(ends, ends[start] - size[start] + 1_000_000, "right")))
+                part = slice(start, end)
+                own = np.arange(int(size[part].sum())) + np.repeat(low[part] - ends[part] + size[part] + ends[start] - size[start], size[part])
+                pairs = np.repeat(text[part] * len(self.words), size[part]) + item[own]
+                found, first = np.divmod(np.unique(pairs * wide + np.repeat(hits[part], size[part]) - place[own] + longest), wide)
+                placed.update(zip((found // len(self.words)).tolist(), (found % len(self.words)).tolist(), (first - longest).tolist()))
+                start = end
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
         equal: dict[tuple[int, int], list[tuple[int, np.ndarray]]] = {}
         for text, k, start in sorted(placed):
             same = np.zeros(len(self.words[k]), bool)
             a, b = max(start, int(at[text])), min(start + len(same), int(at[text + 1]))
             same[a - start:b - start] = words[a:b] == self.words[k][a - start:b - start]
-            near = [s for first, s in equal.setdefault((text, k), []) if start - first <= 8]
-            equal[text, k].append((start, same))
+            before = equal[text, k] = [x for x in equal.get((text, k), []) if start - x[0] <= 8]
+            near = [s for _, s in before]
+            before.append((start, same))
             whole = np.logical_or.reduce([same, *map(_runs, near)])  # words may also be missing or added
             sums = np.concatenate([[0], np.cumsum(whole)])
             size = min(len(whole), PASSAGE)
@@ -116,7 +135,7 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, similarity: float = 0.
     A passage is the whole item or any 13 or more successive words of it. It
     counts if at least ``similarity`` of its words stand in the document in
     their places, up to a few added or missing words. ``first_word`` is where the item begins in
-    the best place. Items shorter than 8 words must be there unchanged. Null and
+    the best place. Items shorter than 5 words must be there unchanged. Null and
     empty texts overlap with nothing; repeated rows give repeated results.
     """
     id_type, item_type = docs.schema["doc_id"].dataType.simpleString(), items.schema["item_id"].dataType.simpleString()
