@@ -45,8 +45,8 @@ def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely is each document to be toxic, learned from two thirds of the labelled ones?"""
     docs = _table(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = _table(spark, base_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs.join(labels, "doc_id")))
+    labels = _table(spark, base_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs.select("doc_id", "text"), fit_toxicity(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .words import mix, text_slices
 
 GAPS = [(a, b, c) for c in range(3, 6) for b in range(2, c) for a in range(1, b)]  # places of the next letters after the first
@@ -33,11 +34,12 @@ def text_words(text: str | None) -> set[str]:
     text = (text or "").lower()
     words = {w if w.isalpha() else _NO_LETTER.sub("", w) for w in set(text.split())}
     words.update(_NO_LETTER.sub("", m) for m in _SPELLED.findall(text))
-    return {w for w in words if len(w) > 2}
+    return words - {""}
 
 
 def _subsequences(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-    """``(word, hashed subsequence, weight)`` for each way to skip letters; ``^`` and ``$`` count as letters."""
+    """``(word, hashed subsequence, weight)`` for each way to skip letters; ``^`` and ``$`` count as letters, and a lone letter twice."""
+    words = [w * 2 if len(w) == 1 else w for w in words]
     letters = np.frombuffer("".join(f"^{w}$" for w in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
     word = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
     for a, b, c in GAPS:
@@ -163,19 +165,23 @@ def _fit_chance(tops: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return scale
 
 
-def fit_toxicity(labelled: DataFrame, most: int = 1500) -> ToxicityModel:
-    """Learn from ``labelled (text, toxic)``; null labels are left out.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = 1500) -> ToxicityModel:
+    """Learn from those texts of ``docs (doc_id, text)`` that ``labels (doc_id, toxic)`` marks; null labels are left out.
 
-    At most about ``most`` texts of either label, chosen by a hash of the text,
-    are read by the driver. The probability is fitted on texts that the word
-    weights were not learned from. Without texts of both labels every score is
-    the share of toxic ones.
+    The driver reads at most about ``most`` different texts of either label, chosen
+    by their hash; a repeated text counts once, as toxic if most of its labels
+    say so. Only hashes are shuffled to choose them. The probability is fitted on
+    texts that the word weights were not learned from. Without texts of both labels
+    every score is the share of toxic ones.
     """
-    labelled = labelled.where("toxic is not null").select(F.coalesce("text", F.lit("")).alias("text"), (F.col("toxic") > 0).alias("toxic"))
-    counts = dict(tuple(r) for r in labelled.groupBy("toxic").count().collect())
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    marks = labels.where("toxic is not null").select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"))
+    marked = cut_lineage(texts.select("doc_id", "hash").join(marks, "doc_id").groupBy("hash").agg((F.avg("toxic") > 0.5).alias("toxic")), "marked-texts")
+    counts = dict(tuple(r) for r in marked.groupBy("toxic").count().collect())
     share = F.when(F.col("toxic"), most / max(1, counts.get(True, 0))).otherwise(most / max(1, counts.get(False, 0)))
-    rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct().collect()
-    rows = sorted(tuple(r) for r in rows)
+    chosen = marked.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000)  # about twice ``most`` rows at most
+    rows = texts.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.first("text"), F.first("toxic")).collect()
+    rows = sorted((text, toxic) for _, text, toxic in rows)
     texts, toxic = [t for t, _ in rows], np.array([bad for _, bad in rows], bool)
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.zeros(SIZE, np.float32), np.array([30.0 if len(toxic) and toxic.all() else -30.0, 0, 0, 0]))
