@@ -22,8 +22,7 @@ from vetledger.session import cut_lineage
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep documents whose toxicity score is under 0.7; the scores are learned from the table ``labels``."""
-    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
     return score_toxicity(docs, model).where("score < 0.7").select(docs.columns)
 
 
