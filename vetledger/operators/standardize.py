@@ -242,17 +242,26 @@ def missing_transactions(landed: DataFrame, std: DataFrame, year: int) -> DataFr
 
 # ---------------------------------------------------------------- catalog
 
-def std_service_catalog(items: DataFrame, std_txn: DataFrame) -> DataFrame:
-    """One catalog row per trimmed item code: costliest row (null cost first), category and mean price."""
-    it = items.withColumn("code_t", F.trim("code")).where(F.length("code_t") > 0)
-    win = first_per_key(it, ["clinic_id", "code_t"], [F.col("unit_cost").desc_nulls_first(), F.col("id")])
-    base = win.select(
-        "clinic_id",
-        F.col("code_t").alias("code"),
-        F.coalesce(blank_to_null("name"), F.col("code_t")).alias("name"),
-        F.round("unit_cost", 2).cast("decimal(10,2)").alias("cost"),
-        F.trim("service_code").alias("svc"),
+def catalog_items(items: DataFrame) -> DataFrame:
+    """One row per trimmed item code: its costliest row (null cost first), as one aggregate."""
+    order = (F.col("unit_cost").isNotNull().alias("has_cost"), (-F.col("unit_cost")).alias("cheapness"), "id")
+    win = items.withColumn("code", F.trim("code")).where(F.length("code") > 0).groupBy("clinic_id", "code").agg(
+        F.min(F.struct(*order, "name", "unit_cost", "service_code")).alias("first"))
+    return win.select(
+        "clinic_id", "code",
+        F.coalesce(blank_to_null("first.name"), F.col("code")).alias("name"),
+        F.round("first.unit_cost", 2).cast("decimal(10,2)").alias("cost"),
+        F.trim("first.service_code").alias("svc"),
     )
+
+
+def std_service_catalog(items: DataFrame, std_txn: DataFrame) -> DataFrame:
+    """One catalog row per trimmed item code, with the category and mean price of its billed lines."""
+    return with_billed_figures(catalog_items(items), std_txn)
+
+
+def with_billed_figures(base: DataFrame, std_txn: DataFrame) -> DataFrame:
+    """The catalog's items with the category and mean price of their billed lines."""
     first_type = (
         first_per_key(std_txn.select("clinic_id", "service_code", "service_type", "id"),
                       ["clinic_id", "service_code"], [F.col("id")])
@@ -285,7 +294,7 @@ def std_visits(raw: DataFrame) -> DataFrame:
         F.when(not_blank("type_code"), F.concat(F.lit("A"), F.trim("type_code"))).alias("patient_id"),
         blank_to_null("doctor").alias("doctor"),
     )
-    return first_per_key(out, ["clinic_id", "visit_id"], [F.col("id")]).drop("id")
+    return lowest_id_per_key(out, ["clinic_id", "visit_id"]).drop("id")
 
 
 def _merge_fields(df: DataFrame, key, overwrite: dict, keep_first: dict) -> DataFrame:
@@ -355,7 +364,7 @@ def std_appointments(raw: DataFrame) -> DataFrame:
         blank_to_null("reason").alias("reason"),
         F.lit("completed").alias("status"),
     )
-    return first_per_key(good, ["clinic_id", "appointment_id"], [F.col("id")]).drop("id")
+    return lowest_id_per_key(good, ["clinic_id", "appointment_id"]).drop("id")
 
 
 def std_vaccines(raw: DataFrame) -> DataFrame:
@@ -374,28 +383,30 @@ def std_vaccines(raw: DataFrame) -> DataFrame:
 _DATE_COLUMNS = {"raw_visits": "visit_date", "raw_appointments": "appt_date", "raw_vaccines": "vaccine_date"}
 
 
-def reject_rows(landed: DataFrame, others: dict[str, DataFrame]) -> DataFrame:
-    """Rows that fail standardization, one per raw row, with the row as JSON."""
+def _rejects(df: DataFrame, table: str, kind, severity) -> DataFrame:
+    return df.select(
+        F.lit(table).alias("source_table"),
+        F.col("id").alias("row_id"),
+        "clinic_id",
+        kind.alias("error_type"),
+        severity.alias("severity"),
+        F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_json"),
+    ).where(F.col("error_type").isNotNull())
+
+
+def entity_rejects(raw: DataFrame, table: str) -> DataFrame:
+    """Rows of an export other than billed lines that have no record number or no readable date."""
+    kind = F.when(F.col("record_num").isNull(), F.lit("exception"))
+    if table in _DATE_COLUMNS:
+        kind = kind.when(parse_date(_DATE_COLUMNS[table]).isNull(), F.lit("bad_date"))
+    return _rejects(raw, table, kind, F.lit("warning"))
 
-    def shape(df: DataFrame, table: str, kind, severity) -> DataFrame:
-        return df.select(
-            F.lit(table).alias("source_table"),
-            F.col("id").alias("row_id"),
-            "clinic_id",
-            kind.alias("error_type"),
-            severity.alias("severity"),
-            F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("row_json"),
-        ).where(F.col("error_type").isNotNull())
 
+def reject_rows(landed: DataFrame, others: dict[str, DataFrame]) -> DataFrame:
+    """Rows that fail standardization, one per raw row, with the row as JSON."""
     kind = _txn_reject_kind(landed)
-    parts = [shape(landed, "raw_services", kind,
-                   F.when(kind == "exception", F.lit("critical")).otherwise(F.lit("warning")))]
-    for table, df in others.items():
-        k = F.when(F.col("record_num").isNull(), F.lit("exception"))
-        if table in _DATE_COLUMNS:
-            k = k.when(parse_date(_DATE_COLUMNS[table]).isNull(), F.lit("bad_date"))
-        parts.append(shape(df, table, k, F.lit("warning")))
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    lines = _rejects(landed, "raw_services", kind, F.when(kind == "exception", F.lit("critical")).otherwise(F.lit("warning")))
+    return reduce(DataFrame.unionByName, [entity_rejects(df, table) for table, df in others.items()], lines)
 
 
 # ---------------------------------------------------------------- tenants

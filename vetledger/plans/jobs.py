@@ -15,6 +15,7 @@ from ..operators import inventory, quality
 from ..operators import standardize as st
 from ..session import scratch_path
 from ..sources.tables import SCHEMAS
+from ..streaming import entities as ze
 from ..streaming import outcome_flags as zf
 from ..streaming import service_daily as zd
 from ..streaming import standardize as zs
@@ -121,6 +122,17 @@ def run_stream_standardize(spark: SparkSession, raw_dir: str, work_dir: str | No
     return zs.read_ledger(spark, os.path.join(work, "tables"))
 
 
+def run_stream_entities(spark: SparkSession, sources: dict[str, str], work_dir: str | None = None, files_per_trigger: int = 1) -> DataFrame:
+    """Work off the files of each export folder in ``sources`` and return all standard rows; a later run goes on where this one ended."""
+    work = work_dir or scratch_path(spark, "stream-entities")
+    streams = {name: spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+               for name, path in sources.items()}
+    tables = os.path.join(work, "tables")
+    for query in ze.stream_entities(streams, tables, os.path.join(work, "checkpoint")):
+        query.awaitTermination()
+    return ze.all_entities({name: ze.read_entity(spark, tables, name) for name in ze.ENTITIES})
+
+
 def replay_standardize(lake: Lake, files: int = 4) -> DataFrame:
     """Replay the landed raw export as ``files`` arriving files in id order through the stream."""
     spark = lake.spark

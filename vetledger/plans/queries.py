@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import approvals, demand, experiments, health, inventory, kpis, prices, recommend, stored_state
 from ..operators import standardize as st
+from ..streaming.entities import ENTITIES
 from . import jobs
 from .context import Lake
 
@@ -580,3 +581,9 @@ def stream_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_service_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Service-daily table kept current by replaying the ledger as a stream."""
     return jobs.replay_service_daily(_lake(spark, base_dir))
+
+
+def stream_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items, visits, clients, patients, appointments and vaccines, standardized as streams."""
+    # A stream reads a folder or a pattern; the pattern also fits an export that is one file.
+    return jobs.run_stream_entities(spark, {e.source: f"{base_dir}/{e.source}.parque[t]" for e in ENTITIES.values()})

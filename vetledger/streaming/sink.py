@@ -23,13 +23,13 @@ def read_state(spark: SparkSession, path: str, schema, before_batch: int) -> Dat
     return df.select(*[c for c in cols if c in df.columns])
 
 
-def read_versions(spark: SparkSession, path: str, before_batch: int) -> DataFrame | None:
-    """All versions written before ``before_batch``, with their ``batch_id``; None when empty."""
+def read_versions(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame | None:
+    """All versions, or those written before ``before_batch``, with their ``batch_id``; None when empty."""
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
         return None
-    return df.where(F.col("batch_id") < before_batch)
+    return df if before_batch is None else df.where(F.col("batch_id") < before_batch)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, extra_partitions=()) -> None:
