@@ -73,10 +73,13 @@ def pick_experiments(price_list, inflation, elasticity, tests, k: int = 20) -> D
     )
 
 
-def evaluate_services(price_list, inflation, adjusted, metrics, as_of="2025-07-01") -> DataFrame:
+def evaluate_services(price_list, inflation, adjusted, metrics, as_of="2025-07-01", blocks=None) -> DataFrame:
     """Recommended action, nudge, ceiling, volume floor, timing, priority and risk per listed service.
 
     The first matching rule wins and a comparison with null never matches.
+    ``blocks`` names services on which no test may start now: ``blocked_by`` tells
+    why (``cooldown`` after the owner's own change, or ``already_running``), whatever
+    the recommended action is.
     """
     k = ["clinic_id", "service_code"]
     p = price_list.join(highest_target(inflation), k, "left")
@@ -84,8 +87,10 @@ def evaluate_services(price_list, inflation, adjusted, metrics, as_of="2025-07-0
         *k, F.col("adjusted_label").alias("label"), F.col("confidence").alias("label_confidence"))
     m = metrics.select(*k, "rev_trend_90", "peak_month", "low_month", "volatility", "downstream_multiplier")
     p = p.join(lab, k, "left").join(m, k, "left")
-    if "phase1_cooldown_until" not in p.columns:
-        p = p.withColumn("phase1_cooldown_until", F.lit(None).cast("date"))
+    if blocks is None:
+        p = p.withColumns({"cooldown_until": F.lit(None).cast("date"), "blocked_by": F.lit(None).cast("string")})
+    else:
+        p = p.join(blocks.select(*k, "cooldown_until", F.col("reason").alias("blocked_by")), k, "left")
     total = p.groupBy("clinic_id").agg(F.sum("annual_revenue").alias("clinic_revenue"))
     p = p.join(total, "clinic_id", "left")
     asof = as_date(as_of)
@@ -161,7 +166,7 @@ def evaluate_services(price_list, inflation, adjusted, metrics, as_of="2025-07-0
         .alias("revenue_share_pct"),
         F.round(price, 2).cast("decimal(10,2)").alias("price"),
         (F.floor(price) + 0.99 == price).alias("ends_in_99"),
-        "phase1_cooldown_until", "days_at_price",
+        "cooldown_until", "blocked_by", "days_at_price",
         explanation.alias("explanation"),
     )
 
@@ -179,7 +184,8 @@ def evaluation_summary(evaluated: DataFrame, as_of="2025-07-01") -> DataFrame:
         F.round(F.avg(F.when(is_test, F.col("priority"))), 1).alias("test_mean_priority"),
         F.count_if(is_test & (F.col("risk") == "high")).alias("test_high_risk"),
         ranked.alias("_r"),
-        F.count_if(F.col("phase1_cooldown_until") > as_date(as_of)).alias("in_cooldown"),
+        F.count_if(F.col("cooldown_until") > as_date(as_of)).alias("in_cooldown"),
+        F.count_if(F.col("blocked_by") == "already_running").alias("in_test"),
     )
     return g.withColumn("test_ranked", F.transform("_r", lambda x: x["s"])).drop("_r")
 
@@ -373,11 +379,21 @@ def measure_rollouts(tests, ledger, monthly, seasonality, as_of="2025-07-01") ->
 
 # ------------------------------------------------------------------ engine cycle
 
+def overridden_tests(tests: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Running tests that started before the owner changed the price of their service."""
+    changed = blocks.where("changed_on is not null").select("clinic_id", "service_code", "changed_on")
+    return tests.where("status = 'running'").join(changed, ["clinic_id", "service_code"]).where("start_date < changed_on")
+
 
 def experiment_cycle(setup, tests, evaluated, ledger, monthly, seasonality, adjusted, price_list,
-                     as_of="2025-07-01", max_running: int = 20) -> DataFrame:
+                     as_of="2025-07-01", max_running: int = 20, blocks=None) -> DataFrame:
     """One engine cycle per active, configured clinic: measure live tests, then start the best
-    evaluated test candidates within the weekly and concurrency quotas."""
+    evaluated test candidates within the weekly and concurrency quotas.
+
+    The owner's own price change ends older tests of the service (see ``blocks``, as
+    of ``test_blocks``) and keeps new ones away until its cooldown is over. A
+    service that is refused takes no slot, so the next best one gets it.
+    """
     active = setup.where(F.col("engine_status") == "active").select(
         "clinic_id",
         F.least(F.coalesce("max_concurrent", F.lit(20)), F.lit(max_running)).alias("max_conc"),
@@ -386,8 +402,16 @@ def experiment_cycle(setup, tests, evaluated, ledger, monthly, seasonality, adju
     t = tests.join(active.select("clinic_id"), "clinic_id", "left_semi")
     measured = measure_experiments(t, ledger, monthly, seasonality, as_of).unionByName(
         measure_rollouts(t, ledger, monthly, seasonality, as_of))
+    k = ["clinic_id", "service_code"]
     ended = measured.where(F.col("new_status").isNotNull()).select("id")
-    still = t.where(F.col("status") == "running").join(ended, "id", "left_anti")
+    cooling = None
+    if blocks is not None:
+        overridden = overridden_tests(t, blocks)
+        measured = measured.join(overridden.select("id"), "id", "left_anti")
+        ended = ended.union(overridden.select("id"))
+        cooling = blocks.where(F.col("cooldown_until") > as_date(as_of)).select(*k)
+    live = t.where(F.col("status").isin("pending", "running")).join(ended, "id", "left_anti")
+    still = live.where(F.col("status") == "running")
     asof = as_date(as_of)
     week_start = F.date_sub(asof, F.dayofweek(asof) - 1)
     quota = active.join(still.groupBy("clinic_id").agg(F.count(F.lit(1)).alias("running")), "clinic_id", "left") \
@@ -396,10 +420,10 @@ def experiment_cycle(setup, tests, evaluated, ledger, monthly, seasonality, adju
     quota = quota.select("clinic_id", F.least(
         F.col("max_conc") - F.coalesce("running", F.lit(0)), F.col("max_week") - F.coalesce("started", F.lit(0))
     ).alias("slots"))
-    k = ["clinic_id", "service_code"]
     cand = evaluated.where(F.col("action").isin("test", "test_careful")).join(
-        active.select("clinic_id"), "clinic_id", "left_semi").join(
-        still.select(*k).distinct(), k, "left_anti")
+        active.select("clinic_id"), "clinic_id", "left_semi").join(live.select(*k).distinct(), k, "left_anti")
+    if cooling is not None:
+        cand = cand.join(cooling, k, "left_anti")
     w = Window.partitionBy("clinic_id").orderBy(F.col("priority").desc(), "service_code")
     cand = cand.withColumn("slot", F.row_number().over(w)).join(quota, "clinic_id").where(F.col("slot") <= F.col("slots"))
     adj = best_adjusted(adjusted).select(*k, F.col("adjusted_label").alias("_lab"), F.col("confidence").alias("_conf"))
@@ -414,7 +438,12 @@ def experiment_cycle(setup, tests, evaluated, ledger, monthly, seasonality, adju
     meas = measured.select(
         "clinic_id", F.lit("measured").alias("event"), F.col("id").alias("experiment_id"), "service_code", "outcome",
         F.lit(None).cast("decimal(10,2)").alias("test_price"), F.lit(None).cast("int").alias("slot"))
-    return meas.unionByName(starts)
+    events = meas.unionByName(starts)
+    if blocks is None:
+        return events
+    return events.unionByName(overridden.select(
+        "clinic_id", F.lit("overridden").alias("event"), F.col("id").alias("experiment_id"), "service_code", F.lit("revert").alias("outcome")),
+        allowMissingColumns=True)
 
 
 # ------------------------------------------------------------------ digests and inbox

@@ -124,7 +124,7 @@ def approval_queue_refresh(state: DataFrame, fresh: DataFrame) -> DataFrame:
              .join(waiting, ["clinic_id", "strategy"], "left_anti"))
     prices = [F.col(c).cast("decimal(10,2)").alias(c) for c in ("old_price", "suggested_price")]
     return queue.where(~replaced).select(F.col("id").alias("stored_id"), *key, "status", *prices).unionByName(
-        added.select(F.lit(None).cast("bigint").alias("stored_id"), *key, F.lit("pending").alias("status"), *prices))
+        added.select(F.lit(None).cast(state.schema["id"].dataType).alias("stored_id"), *key, F.lit("pending").alias("status"), *prices))
 
 
 def outcome_monitor(state: DataFrame, outcomes: DataFrame, as_of="2025-07-01", quiet_days: int = 30) -> DataFrame:

@@ -7,13 +7,15 @@ starts from the written standard table instead of re-running standardization.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approvals, demand, experiments, health, kpis, prices, recommend
+from ..operators import approvals, demand, experiments, health, kpis, prices, recommend, stored_state
 from ..operators import standardize as st
 from ..session import remove_written, scratch_path, spark_read_written
 from ..sources.tables import read_table
@@ -27,7 +29,8 @@ AS_OF = "2025-07-01"
 class Lake:
     """Standard and derived tables over one folder of landed tables."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, base_dir: str, materialize: bool = True, as_of: str = AS_OF):
+        self.as_of = as_of
         self.spark = spark
         self.base_dir = base_dir
         self.materialize = materialize
@@ -42,6 +45,20 @@ class Lake:
             lake = _LAKES[key] = cls(spark, base_dir)
         return lake
 
+    @classmethod
+    @contextmanager
+    def dated(cls, spark: SparkSession, base_dir: str, as_of: str) -> Iterator["Lake"]:
+        """In the block, all named jobs over ``base_dir`` report as of another day, from tables of their own."""
+        key = (id(spark._jsparkSession), base_dir)
+        other = _LAKES.pop(key, None)
+        _LAKES[key] = cls(spark, base_dir, as_of=as_of)
+        try:
+            yield _LAKES[key]
+        finally:
+            cls.forget(spark, base_dir)
+            if other is not None:
+                _LAKES[key] = other
+
     @classmethod
     def forget(cls, spark: SparkSession, base_dir: str) -> None:
         """Drop the derived tables remembered for ``base_dir`` so the next job rebuilds them,
@@ -114,7 +131,7 @@ class Lake:
 
     @cached_property
     def clients(self) -> DataFrame:
-        return st.std_clients(self.raw("raw_clients"))
+        return st.std_clients(self.raw("raw_clients"), self.as_of)
 
     @cached_property
     def patients(self) -> DataFrame:
@@ -176,11 +193,11 @@ class Lake:
     # -------------------------------------------------------- recommendations
     @cached_property
     def price_ending(self) -> DataFrame:
-        return recommend.price_ending_campaign(self.ledger)
+        return recommend.price_ending_campaign(self.ledger, year=int(self.as_of[:4]) - 1)
 
     @cached_property
     def inflation(self) -> DataFrame:
-        return recommend.inflation_campaign(self.price_list, self.cpi, self.service_names)
+        return recommend.inflation_campaign(self.price_list, self.cpi, self.service_names, year=int(self.as_of[:4]) + 1)
 
     @cached_property
     def queue(self) -> DataFrame:
@@ -261,10 +278,15 @@ class Lake:
     def actions(self) -> DataFrame:
         return self.raw("owner_actions")
 
+    @cached_property
+    def blocks(self) -> DataFrame:
+        """Services that the owner repriced lately or that run a test."""
+        return stored_state.test_blocks(self.raw("pricing_state"), self.tests, self.as_of)
+
     @cached_property
     def evaluated(self) -> DataFrame:
         return self._cache(experiments.evaluate_services(self.price_list, self.inflation, self.adjusted, self.metrics,
-                                                        AS_OF))
+                                                        self.as_of, self.blocks))
 
     # -------------------------------------------------------- approvals and campaigns
     @cached_property
@@ -281,7 +303,7 @@ class Lake:
 
     @cached_property
     def _campaigns(self):
-        return health.activate_campaigns(self.queue, AS_OF)
+        return health.activate_campaigns(self.queue, self.as_of)
 
     @property
     def campaigns(self) -> DataFrame:
@@ -305,11 +327,11 @@ class Lake:
 
     @cached_property
     def health_baselines(self) -> DataFrame:
-        return health.campaign_baselines(self.campaigns, health.clinic_health_baselines(self.ledger, self.visits, AS_OF))
+        return health.campaign_baselines(self.campaigns, health.clinic_health_baselines(self.ledger, self.visits, self.as_of))
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return health.health_snapshots(self.ledger, self.visits, AS_OF)
+        return health.health_snapshots(self.ledger, self.visits, self.as_of)
 
     @cached_property
     def clinic_alerts(self) -> DataFrame:
@@ -317,7 +339,7 @@ class Lake:
 
     @cached_property
     def item_baselines(self) -> DataFrame:
-        return health.item_baselines(self.progress_items, self.ledger, AS_OF)
+        return health.item_baselines(self.progress_items, self.ledger, self.as_of)
 
     @cached_property
     def item_alerts(self) -> DataFrame:

@@ -15,8 +15,6 @@ from ..streaming.entities import ENTITIES
 from . import jobs
 from .context import Lake
 
-from .context import AS_OF
-
 
 def _lake(spark: SparkSession, base_dir: str) -> Lake:
     return Lake.of(spark, base_dir)
@@ -189,7 +187,7 @@ def stale_price_review(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pricing_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
-    return recommend.pricing_health_report(lake.stale_review, lake.raw("cpi_rates"), AS_OF)
+    return recommend.pricing_health_report(lake.stale_review, lake.raw("cpi_rates"), lake.as_of)
 
 
 def recommendation_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,10 +199,11 @@ def recommendation_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarterly_price_review(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.sql import Window
 
-    rev = _lake(spark, base_dir).stale_review.where("flagged")
+    lake = _lake(spark, base_dir)
+    rev = lake.stale_review.where("flagged")
     w = Window.partitionBy("clinic_id").orderBy(F.col("annual_uplift").desc(), "service_code", "description")
     return rev.select(
-        "clinic_id", F.lit(recommend.review_id_of(AS_OF)).alias("review_id"),
+        "clinic_id", F.lit(recommend.review_id_of(lake.as_of)).alias("review_id"),
         F.row_number().over(w).alias("position"), "service_code", "description", "price_old", "price_new",
         "annual_uplift")
 
@@ -309,7 +308,8 @@ def evaluate_services(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def evaluation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return experiments.evaluation_summary(_lake(spark, base_dir).evaluated, AS_OF)
+    lake = _lake(spark, base_dir)
+    return experiments.evaluation_summary(lake.evaluated, lake.as_of)
 
 
 def pick_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -320,29 +320,31 @@ def pick_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
 def plan_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
     return experiments.plan_experiments(experiments.start_requests(lake.actions), lake.price_list, lake.adjusted,
-                                        lake.ledger, lake.tests, AS_OF)
+                                        lake.ledger, lake.tests, lake.as_of)
 
 
 def measure_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
-    return experiments.measure_experiments(lake.tests, lake.ledger, lake.monthly, lake.seasonality, AS_OF).drop(
+    return experiments.measure_experiments(lake.tests, lake.ledger, lake.monthly, lake.seasonality, lake.as_of).drop(
         "clinic_id", "service_code")
 
 
 def measure_rollouts(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
-    return experiments.measure_rollouts(lake.tests, lake.ledger, lake.monthly, lake.seasonality, AS_OF).drop(
+    return experiments.measure_rollouts(lake.tests, lake.ledger, lake.monthly, lake.seasonality, lake.as_of).drop(
         "clinic_id", "service_code")
 
 
 def experiment_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
     return experiments.experiment_cycle(lake.raw("clinic_setup"), lake.tests, lake.evaluated, lake.ledger,
-                                        lake.monthly, lake.seasonality, lake.adjusted, lake.price_list, AS_OF)
+                                        lake.monthly, lake.seasonality, lake.adjusted, lake.price_list, lake.as_of,
+                                        blocks=lake.blocks)
 
 
 def weekly_digest(spark: SparkSession, base_dir: str) -> DataFrame:
-    return experiments.weekly_digest(_lake(spark, base_dir).tests, AS_OF)
+    lake = _lake(spark, base_dir)
+    return experiments.weekly_digest(lake.tests, lake.as_of)
 
 
 def rollout_digest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -351,7 +353,7 @@ def rollout_digest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def insights_inbox(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
-    return experiments.insights_inbox(lake.tests, lake.actions, AS_OF)
+    return experiments.insights_inbox(lake.tests, lake.actions, lake.as_of)
 
 
 def apply_insight_actions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -454,7 +456,7 @@ def health_series(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_health_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alerts of the day before the report date, counted per campaign, source and severity."""
     lake = _lake(spark, base_dir)
-    day = F.date_sub(F.lit(AS_OF).cast("date"), 1)
+    day = F.date_sub(F.lit(lake.as_of).cast("date"), 1)
     clinic = lake.clinic_alerts.where(F.col("day") == day).select("campaign_id", F.lit("clinic").alias("source"),
                                                                   "severity")
     items = lake.item_alerts.select("campaign_id", F.lit("item").alias("source"), "severity")
@@ -542,7 +544,7 @@ def outcome_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored outcomes of approved price changes, measured again."""
     lake = _lake(spark, base_dir)
     outcomes = approvals.price_outcomes(approvals.approved_changes(lake.actions), lake.ledger)
-    return stored_state.outcome_monitor(lake.raw("pricing_state"), outcomes, AS_OF)
+    return stored_state.outcome_monitor(lake.raw("pricing_state"), outcomes, lake.as_of)
 
 
 def campaign_sync(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -554,7 +556,7 @@ def campaign_sync(spark: SparkSession, base_dir: str) -> DataFrame:
 def test_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Services on which no price test may start now."""
     lake = _lake(spark, base_dir)
-    return stored_state.test_blocks(lake.raw("pricing_state"), lake.tests, AS_OF)
+    return lake.blocks
 
 
 def unread_alert_insights(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -568,7 +570,7 @@ def experiment_cycle_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tests that fill every clinic up to twenty."""
     lake = _lake(spark, base_dir)
     return stored_state.experiment_cycle_fill(lake.price_list, lake.inflation, lake.elasticity, lake.tests, lake.ledger,
-                                              lake.monthly, lake.seasonality, AS_OF)
+                                              lake.monthly, lake.seasonality, lake.as_of)
 
 
 # ------------------------------------------------------------------ streams

@@ -1,17 +1,15 @@
-"""Keyed merges, slice replacement and versions of Parquet-backed tables.
+"""Keyed merges and slice replacement of Parquet-backed tables.
 
 Plain Parquet has no MERGE statement, so an upsert is a DataFrame: the
 stored rows full-outer-joined to the folded updates on the key, with a rule
-per column. The result is written as a new version of the table; readers take
-the newest complete one.
+per column.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Column rules of merge_by_key.
@@ -92,26 +90,3 @@ def replace_slice(target: DataFrame, fresh: DataFrame, in_slice: Column) -> Data
     The old rows of the slice go even when ``fresh`` is empty.
     """
     return target.where(~F.coalesce(in_slice, F.lit(False))).unionByName(fresh)
-
-
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Folders of the complete versions of a table, oldest first."""
-    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/version-*/_SUCCESS")
-    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return sorted(f.getPath().getParent().toString() for f in found or [])
-
-
-def read_version(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version of the table at ``path``; None if there is none."""
-    done = _versions(spark, path)
-    return spark.read.parquet(done[-1]) if done else None
-
-
-def write_version(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version; a write that fails leaves the versions before it in use."""
-    spark = df.sparkSession
-    done = _versions(spark, path)
-    number = int(done[-1].rsplit("version-", 1)[1][:8]) + 1 if done else 1
-    target = f"{path}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(target)
-    return spark.read.parquet(target)
