@@ -151,3 +151,35 @@ def purchase_order_intake(feed: DataFrame, heads: DataFrame, lines: DataFrame, r
     j = clinics.join(h, "clinic_id", "left").join(ln, "clinic_id", "left").join(rc, "clinic_id", "left")
     return j.select("clinic_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                                    for c in ("headers", "lines", "receipts", *statuses)])
+
+
+def billed_service(receipts: DataFrame, items: DataFrame) -> DataFrame:
+    """Receipts of known products with the service that each is billed as: the one in the newest catalog row of its code."""
+    newest = items.where("code is not null").groupBy("clinic_id", F.col("code").alias("product_code")).agg(
+        F.max_by(F.struct("service_code"), F.struct("created_at", "id")).alias("item"))
+    return receipts.where("product_code is not null").join(newest, ["clinic_id", "product_code"], "left").withColumn(
+        "service_code", F.coalesce(blank_to_null("item.service_code"), "product_code")).drop("item")
+
+
+def _billed(ledger: DataFrame) -> DataFrame:
+    return ledger.where("amount > 0 and quantity > 0")
+
+
+def inventory_usage(receipts: DataFrame, items: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Units and cost bought for each service beside the units and revenue billed; units are not converted."""
+    service = ["clinic_id", "service_code"]
+    money = lambda c: F.round(F.coalesce(c, F.lit(0)), 2).cast("decimal(18,2)")
+    bought = billed_service(receipts, items).groupBy(*service).agg(
+        money(F.sum("quantity")).alias("units_bought"), money(F.sum(F.col("quantity") * F.col("unit_cost"))).alias("cost"),
+        F.max("movement_date").alias("last_bought"))
+    billed = _billed(ledger).groupBy(*service).agg(F.sum("quantity").alias("units_billed"), F.sum("amount").alias("revenue"))
+    out = bought.join(billed, service, "left").withColumns({c: money(F.col(c)) for c in ("units_billed", "revenue")})
+    return out.withColumn("units_left", (F.col("units_bought") - F.col("units_billed")).cast("decimal(18,2)"))
+
+
+def invoice_dispenses(receipts: DataFrame, items: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Outgoing movements: the units billed each day of services that were bought."""
+    bought = billed_service(receipts, items).select("clinic_id", "service_code").distinct()
+    return _billed(ledger).join(bought, ["clinic_id", "service_code"], "left_semi").groupBy(
+        "clinic_id", F.col("service_code").alias("product_code"), F.col("txn_date").alias("movement_date")).agg(
+        F.sum("quantity").alias("quantity")).withColumn("movement_type", F.lit("invoice_dispense"))

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import as_date, utc_date
-from ..operators import experiments, health, kpis, recommend, stored_state
-from ..operators import standardize as st
+from ..operators import experiments, health, inventory, kpis, recommend, stored_state
 from ..sources.sinks import KEEP_OLD, NEW_IF_NOT_BLANK, NEW_IF_NOT_NULL, merge_by_key, replace_slice
 from ..sources.store import Commit, Store, by_key, by_month
 from . import queries as Q
@@ -190,6 +189,12 @@ def audit_events(night: Night) -> DataFrame:
     return out.distinct()
 
 
+def inventory_movements(night: Night) -> DataFrame:
+    """Units received through purchase orders, and units that went out with invoices."""
+    lake, receipts = night.lake, night(Q.inventory_receipts)
+    return receipts.unionByName(inventory.invoice_dispenses(receipts, lake.raw("raw_items"), lake.ledger), allowMissingColumns=True)
+
+
 def run(query: Callable[[SparkSession, str], DataFrame]) -> Callable[[Night], DataFrame]:
     return lambda night: night(query)
 
@@ -204,12 +209,14 @@ RESULTS = (
     Result("catalog", run(Q.std_service_catalog), UPSERT, ("clinic_id", "code"),
            {"category": KEEP_OLD, "price": KEEP_OLD, "cost": NEW_IF_NOT_NULL}),
     Result("purchase_orders", run(Q.po_headers), REPLACE, month_of="order_date"),
-    Result("inventory_receipts", run(Q.inventory_receipts), REPLACE),
+    Result("inventory_movements", inventory_movements, REPLACE, month_of="movement_date"),
     Result("daily_kpis", lambda night: kpis.daily_kpis(
         night.lake.ledger, night.lake.visits, night.lake.vaccines, night.lake.appointments, night.ago(365), night.ago(1)),
         REPLACE, covers=last_year("day"), month_of="day"),
     Result("service_daily", lambda night: kpis.service_daily(night.lake.ledger, night.ago(365), night.as_of),
            REPLACE, covers=last_year("day"), month_of="day"),
+    Result("clinic_benchmarks", run(Q.clinic_benchmarks), REPLACE),
+    Result("revenue_share_statements", run(Q.revenue_share_statement), REPLACE),
     Result("price_history", run(Q.price_history), REPLACE),
     Result("price_list", price_list, REPLACE),
     Result("price_elasticity", run(Q.price_elasticity), REPLACE),
@@ -250,24 +257,3 @@ def store_results(spark: SparkSession, base_dir: str, out_dir: str, names: Itera
         old = commit.read("run_log")
         commit.write("run_log", runs if old is None else old.unionByName(runs), F.col("as_of"))
     return runs
-
-
-def store_new_lines(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Take in billed lines that arrived since each clinic's load mark; return the daily service figures that they change.
-
-    The standard lines, the figures and the new marks are committed together. A
-    run that fails leaves the old marks, so the next one takes the same lines in again.
-    """
-    store, lake = Store(spark, out_dir), Lake.of(spark, base_dir)
-    runs = store.marks().select("clinic_id", F.lit("success").alias("status"), F.col("mark").alias("ended_at"))
-    key = [*SERVICE, "day"]
-    with store.commit() as commit:
-        new = st.incremental_load(lake.landed, runs)
-        touched = new.select(*SERVICE, F.col("txn_date").alias("day")).distinct()
-        figures = stored_state.incremental_refresh(lake.landed, lake.ledger, runs)
-        commit.merge("standard_lines", new, ("clinic_id", "id"), by_month("txn_date"))
-        months = [r[0] for r in touched.select(by_month("day")).distinct().collect()]
-        old = commit.read("service_figures", months)
-        commit.write("service_figures", figures if old is None else old.join(touched, key, "left_anti").unionByName(figures), by_month("day"), months)
-        commit.mark(lake.landed.groupBy("clinic_id").agg(F.max("created_at").alias("mark")))
-    return figures

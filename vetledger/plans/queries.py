@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import approvals, demand, experiments, health, inventory, kpis, prices, recommend, stored_state
+from ..operators import approvals, demand, experiments, health, inventory, kpis, loads, owner_reports, prices, recommend, stored_state
 from ..operators import standardize as st
 from ..streaming.entities import ENTITIES
 from . import jobs
@@ -573,6 +573,39 @@ def experiment_cycle_fill(spark: SparkSession, base_dir: str) -> DataFrame:
                                               lake.monthly, lake.seasonality, lake.as_of)
 
 
+# ------------------------------------------------------------------ owner reports and loads
+
+def clinic_benchmarks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Margins of the last year per category, beside those of other clinics."""
+    lake = _lake(spark, base_dir)
+    year_ago = F.add_months(F.lit(lake.as_of).cast("date"), -12)
+    return owner_reports.clinic_benchmarks(lake.ledger, lake.catalog, lake.raw("clinic_setup"), year_ago, lake.as_of)
+
+
+def revenue_share_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue of repriced services against their baseline, for revenue-share invoices."""
+    lake = _lake(spark, base_dir)
+    return owner_reports.revenue_share_statement(lake.raw("pricing_state"), lake.ledger, lake.as_of)
+
+
+def inventory_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units bought and billed per service."""
+    lake = _lake(spark, base_dir)
+    return inventory.inventory_usage(inventory_receipts(spark, base_dir), lake.raw("raw_items"), lake.ledger)
+
+
+def incremental_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Standard rows that exports since each clinic's last successful run add or change."""
+    lake = _lake(spark, base_dir)
+    return loads.incremental_standardize({t.source: lake.raw(t.source) for t in loads.STANDARD_TABLES.values()}, lake.raw("load_runs"))
+
+
+def nightly_catch_up(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily revenue that each missed night changes."""
+    lake = _lake(spark, base_dir)
+    return loads.nightly_catch_up(lake.landed, lake.ledger, lake.raw("load_runs"), lake.as_of)
+
+
 # ------------------------------------------------------------------ streams
 
 def stream_standardize(spark: SparkSession, base_dir: str) -> DataFrame:
