@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import as_date, contains_any_ci, not_blank, utc_date
@@ -107,16 +107,21 @@ def service_daily(ledger: DataFrame, start, end) -> DataFrame:
     return service_daily_of(lines)
 
 
-def service_daily_of(valid_lines: DataFrame) -> DataFrame:
+def daily_figures() -> list[Column]:
+    """Aggregates over one service's valid paid lines of one day."""
     u = F.col("amount") / F.col("quantity")
-    return valid_lines.groupBy("clinic_id", "service_code", F.col("txn_date").alias("day")).agg(
+    return [
         F.round(F.sum("amount") / F.sum("quantity"), 2).cast("decimal(10,2)").alias("avg_price"),
         F.round(F.min(u), 2).cast("decimal(10,2)").alias("min_price"),
         F.round(F.max(u), 2).cast("decimal(10,2)").alias("max_price"),
         F.sum("quantity").cast("decimal(18,2)").alias("units"),
         F.sum("amount").cast("decimal(18,2)").alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
-    )
+    ]
+
+
+def service_daily_of(valid_lines: DataFrame) -> DataFrame:
+    return valid_lines.groupBy("clinic_id", "service_code", F.col("txn_date").alias("day")).agg(*daily_figures())
 
 
 def service_usage(ledger: DataFrame) -> DataFrame:
