@@ -9,7 +9,7 @@ from test_nightly import changed_exports
 
 from vetledger.operators import loads
 from vetledger.plans import queries
-from vetledger.plans.loading import store_json_lines, store_missed_nights, store_new_rows
+from vetledger.plans.loading import store_all_rows, store_json_lines, store_missed_nights, store_new_rows
 from vetledger.sources.store import Store
 
 SOURCES = [t.source for t in loads.STANDARD_TABLES.values()]
@@ -70,6 +70,20 @@ def test_loads_go_on_from_their_marks(spark, data_dir, tmp_path):
     assert all(r["rows_new"] == 0 for r in store_new_rows(spark, base, out).collect())
 
 
+def test_whole_load_can_be_repeated_and_continued(spark, data_dir, tmp_path):
+    base, out = os.path.join(data_dir, "odd"), str(tmp_path / "stored")
+    log = sorted(map(tuple, store_all_rows(spark, base, out).collect()))
+    assert log == sorted(map(tuple, queries.standardize_all(spark, base).collect())) and len(log) == 14
+    first = Store(spark, out)
+    assert first.read("rejected_rows").count() == sum(r[-1] for r in log) > 0
+    assert sorted(map(tuple, store_all_rows(spark, base, out).collect())) == log
+    again = Store(spark, out)
+    assert again.number == first.number + 1 and again.read("load_log").count() == 28
+    unchanged = {name: table for name, table in again.state["tables"].items() if name != "load_log"}
+    assert unchanged == {name: table for name, table in first.state["tables"].items() if name != "load_log"}
+    assert all(r["rows_new"] == 0 for r in store_new_rows(spark, base, out).collect())
+
+
 def test_missed_nights_one_by_one_or_together(spark, data_dir, tmp_path):
     base, one, all_at_once = os.path.join(data_dir, "odd"), str(tmp_path / "one"), str(tmp_path / "all")
     late = dt.datetime(2025, 6, 20, tzinfo=dt.timezone.utc)

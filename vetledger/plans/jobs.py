@@ -30,14 +30,9 @@ def raw_entities(lake: Lake) -> dict[str, DataFrame]:
     return {entity: lake.landed if entity == "transactions" else lake.raw(source) for entity, source in st.ENTITY_SOURCES}
 
 
-def standardize_all(lake: Lake, out_dir: str | None = None, dry_run: bool = True) -> DataFrame:
-    """Raw exports to all standard tables, with rejects and one run-log row per (clinic, entity).
-
-    A dry run only returns the log. Otherwise every standard table is written
-    under ``out_dir`` partitioned by clinic (the ledger also by month), then the
-    rejects, and the log is appended last, once the tables are in place.
-    """
-    written = {
+def standard_tables(lake: Lake) -> dict[str, DataFrame]:
+    """The seven standard tables by entity."""
+    return {
         "transactions": lake.std_transactions,
         "services": lake.catalog,
         "visits": lake.visits,
@@ -46,15 +41,14 @@ def standardize_all(lake: Lake, out_dir: str | None = None, dry_run: bool = True
         "appointments": lake.appointments,
         "vaccines": lake.vaccines,
     }
-    log = st.run_log(raw_entities(lake), written, lake.rejects)
-    if out_dir and not dry_run:
-        ledger = lake.ledger.withColumn("txn_month", F.date_format("txn_date", "yyyy-MM"))
-        ledger.write.mode("overwrite").partitionBy("clinic_id", "txn_month").parquet(os.path.join(out_dir, "ledger"))
-        for name, df in written.items():
-            df.write.mode("overwrite").partitionBy("clinic_id").parquet(os.path.join(out_dir, name))
-        lake.rejects.write.mode("append").parquet(os.path.join(out_dir, "rejects"))
-        log.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(os.path.join(out_dir, "run_log"))
-    return log
+
+
+def standardize_all(lake: Lake) -> DataFrame:
+    """What standardizing the whole exports gives: rows read, written and rejected per clinic and entity.
+
+    Stores nothing; ``loading.store_all_rows`` stores the tables.
+    """
+    return st.run_log(raw_entities(lake), standard_tables(lake), lake.rejects)
 
 
 def data_quality_report(lake: Lake) -> DataFrame:

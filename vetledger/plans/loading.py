@@ -7,9 +7,10 @@ halfway changes nothing, and the next one takes the same rows in again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import as_date
@@ -18,8 +19,42 @@ from ..operators import standardize as st
 from ..sources.sinks import KEEP_OLD, NEW_IF_NOT_NULL
 from ..sources.store import Store, by_key, by_month
 from .context import AS_OF, Lake
+from .jobs import raw_entities, standard_tables
 
 SERVICE = ["clinic_id", "service_code"]
+REJECT = ("source_table", "clinic_id", "row_id")
+
+
+def slices_of(entity: str) -> Column:
+    """How a standard table is stored: the ledger by month, the others by shares of their keys."""
+    return by_month("txn_date") if entity == "transactions" else by_key(*loads.STANDARD_TABLES[entity].key)
+
+
+def newest_arrivals(raw: dict[str, DataFrame]) -> DataFrame:
+    """``clinic_id, mark``: when the last row of any export arrived."""
+    arrivals = reduce(DataFrame.unionByName, [df.select("clinic_id", "created_at") for df in raw.values()])
+    return arrivals.groupBy("clinic_id").agg(F.max("created_at").alias("mark"))
+
+
+def store_all_rows(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Standardize the whole exports anew, as a first load or after a changed rule; return the run log.
+
+    Replaces the standard tables and the rejected rows, and sets the load marks from
+    which ``store_new_rows`` goes on. The log has a row per clinic and table; its
+    counts come from the stored rows, so nothing is standardized twice to count it.
+    A repeated load writes only its log.
+    """
+    store, lake = Store(spark, out_dir), Lake.of(spark, base_dir)
+    started = dt.datetime.now(dt.timezone.utc)
+    with store.commit() as commit:
+        for entity, rows in standard_tables(lake).items():
+            commit.write(f"standard_{entity}", rows, slices_of(entity))
+        commit.write("rejected_rows", lake.rejects, by_key(*REJECT))
+        stored = {entity: commit.read(f"standard_{entity}") for entity in loads.STANDARD_TABLES}
+        log = st.run_log(raw_entities(lake), stored, commit.read("rejected_rows")).withColumn("started_at", F.lit(started))
+        commit.merge("load_log", log, ("clinic_id", "entity", "started_at"), by_month("started_at"))
+        commit.mark(newest_arrivals({t.source: lake.raw(t.source) for t in loads.STANDARD_TABLES.values()}))
+    return store.read("load_log").where(F.col("started_at") == F.lit(started)).drop("started_at")
 
 
 def store_new_rows(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
@@ -39,9 +74,8 @@ def store_new_rows(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
             if entity == "services":
                 rows = st.with_billed_figures(rows, lake.std_transactions)
                 policy = {"category": KEEP_OLD, "price": KEEP_OLD, "cost": NEW_IF_NOT_NULL}
-            commit.merge(f"standard_{entity}", rows, table.key, by_month("txn_date") if entity == "transactions" else by_key(*table.key), policy)
-        row = ("source_table", "clinic_id", "row_id")
-        commit.merge("rejected_rows", loads.new_rejects(raw, runs), row, by_key(*row))
+            commit.merge(f"standard_{entity}", rows, table.key, slices_of(entity), policy)
+        commit.merge("rejected_rows", loads.new_rejects(raw, runs), REJECT, by_key(*REJECT))
 
         touched = st.incremental_load(lake.landed, runs).select(*SERVICE, F.col("txn_date").alias("day")).distinct()
         figures = stored_state.incremental_refresh(lake.landed, lake.ledger, runs)
@@ -49,10 +83,7 @@ def store_new_rows(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
         old = commit.read("service_figures", months)
         commit.write("service_figures", figures if old is None else old.join(touched, [*SERVICE, "day"], "left_anti").unionByName(figures),
                      by_month("day"), months)
-        arrivals = [df.select("clinic_id", "created_at") for df in raw.values()]
-        for more in arrivals[1:]:
-            arrivals[0] = arrivals[0].unionByName(more)
-        commit.mark(arrivals[0].groupBy("clinic_id").agg(F.max("created_at").alias("mark")))
+        commit.mark(newest_arrivals(raw))
     return changes
 
 

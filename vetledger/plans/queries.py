@@ -468,7 +468,7 @@ def daily_health_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def standardize_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run log of a dry standardization run: rows read, written and rejected per clinic and entity."""
-    return jobs.standardize_all(_lake(spark, base_dir), dry_run=True)
+    return jobs.standardize_all(_lake(spark, base_dir))
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
