@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,6 +85,28 @@ def scan_new_blobs(docs: DataFrame, ledger: DataFrame | None = None, rules: tupl
     return blobs.dropDuplicates(["blob"]).select("blob", F.lit(version).alias("rules_version"), find_spans(F.col("text"), rules).alias("spans"))
 
 
+def scan_into_ledger(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan the texts of ``docs (text, ...)`` that the ledger stored in ``ledger_dir`` lacks, add them to it, and return it.
+
+    The folder is made by the first scan. A scan that fails adds nothing, so it can be
+    repeated. Only one scan may write at a time; two would add a text that both found new twice.
+    """
+    spark = docs.sparkSession
+
+    def stored() -> DataFrame:
+        # Versions look like numbers at times; the schema keeps them text.
+        return spark.read.schema(f"blob string, spans {SPANS}, rules_version string").parquet(ledger_dir)
+
+    try:
+        known = stored()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        known = None
+    scan_new_blobs(docs, known, rules).write.mode("append").partitionBy("rules_version").parquet(ledger_dir)
+    return stored()
+
+
 def add_findings(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Every row of ``docs (text, ...)`` with the ``spans`` of its text; a column ``spans`` that it has already is replaced."""
     found = ledger.where((F.col("rules_version") == rules_version(rules)) & (F.size("spans") > 0)).select("blob", "spans")
