@@ -368,8 +368,11 @@ def service_metrics(price_list, top, depth, trends, season, cadence, gap) -> Dat
 def basket_guardrail(tests: DataFrame, ledger: DataFrame, window_days: int = 30) -> DataFrame:
     """Mean basket size around each running test's start; a fall over 15% asks for review."""
     run = tests.where(F.col("status") == "running").select("id", "clinic_id", "service_code", "start_date")
-    baskets = ledger.groupBy("clinic_id", "txn_date", "txn_id").agg(F.countDistinct("service_code").alias("size"))
-    holding = ledger.select("clinic_id", "txn_date", "txn_id", "service_code").distinct()
+    basket = ["clinic_id", "txn_date", "txn_id"]
+    tested = run.select("clinic_id", "service_code").distinct()
+    holding = ledger.select(*basket, "service_code").join(tested, ["clinic_id", "service_code"], "left_semi").distinct()
+    # Only baskets with a tested service are sized.
+    baskets = ledger.join(holding.select(*basket), basket, "left_semi").groupBy(*basket).agg(F.countDistinct("service_code").alias("size"))
     t = run.alias("t")
     hb = holding.alias("h")
     j = t.join(hb, (F.col("t.clinic_id") == F.col("h.clinic_id")) & (F.col("t.service_code") == F.col("h.service_code"))
