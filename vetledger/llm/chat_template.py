@@ -20,7 +20,8 @@ TURNS = ("{% for m in messages %}<turn {{ m.role | name }}>\n{% if m.role == 'as
          "{% endgeneration %}{% else %}{{ m.text | text }}{% endif %}</turn>\n{% endfor %}")
 
 _TOKEN = re.compile(r"""\s*(?:('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|(==|!=|[().+|])|([A-Za-z_]\w*))""")
-_TURN = re.compile(r"<turn ((?:[^\\>]|\\.)*)>\n((?:[^\\<]|\\.|<(?!/turn>))*)</turn>\n", re.S)
+# Possessive repeats remember no way back, so a long text takes no memory beside itself.
+_TURN = re.compile(r"<turn ((?:[^\\>]++|\\.)*+)>\n((?:[^\\<]++|\\.|<(?!/turn>))*+)</turn>\n", re.S)
 
 
 def guard_text(text: str) -> str:
@@ -33,7 +34,7 @@ def guard_name(name: str) -> str:
 
 
 def unguard(text: str) -> str:
-    return re.sub(r"\\(.)", r"\1", text, flags=re.S)
+    return "\\".join(part.replace("\\", "") for part in text.split("\\\\"))
 
 
 FILTERS = {"text": guard_text, "name": guard_name}
