@@ -8,6 +8,7 @@ are joined back to every document that holds the blob.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 OPEN, CLOSE = "\x01", "\x02"  # put around matches; in texts they count as another control character
 SPANS = "array<struct<start:int,kind:int,end:int>>"
+BLOCK = 128  # numbers that are folded one after the other, see _before
+PIECE = 1024  # code points in a piece of a text that is masked
 
 
 @dataclass(frozen=True)
@@ -47,22 +50,50 @@ def rules_version(rules: tuple[Rule, ...]) -> str:
     return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before(numbers: Column, fold: Callable[[Column, Column], Column]) -> Column:
+    """For each of ``numbers``, the fold of 0 and all numbers before it.
+
+    Spark copies what a fold holds at every step, so a long list is folded in
+    blocks, and then over the blocks; the time stays far from its square.
+    """
+    def run(values: Column, number: Callable[[Column], Column]) -> Column:
+        return F.aggregate(values, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(fold(F.element_at(done, -1), number(x)))))
+
+    def join(blocks: Column) -> Column:
+        bases = run(blocks, lambda b: F.element_at(b, -1))  # one more than there are blocks
+        return F.flatten(F.zip_with(blocks, F.slice(bases, 1, F.size(blocks)), lambda block, base: F.transform(
+            F.slice(block, 1, F.size(block) - 1), lambda x: fold(base, x))))
+
+    def split(values: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(values), F.lit(BLOCK))
+        return _once(F.transform(firsts, lambda k: run(F.slice(values, k, BLOCK), lambda x: x)), join)
+
+    return _once(numbers, lambda values: F.when(F.size(values) > 0, split(values)).otherwise(F.array().cast("array<int>")))
+
+
 def _matches(text: Column, rule: Rule, kind: int) -> Column:
     """Spans of the leftmost non-overlapping matches, in code points, end exclusive."""
-    marked = F.regexp_replace(text, F.lit(rule.pattern), F.lit(f"{OPEN}$0{CLOSE}"))
+    none = F.array().cast(SPANS)
 
-    def add(so_far: Column, part: Column) -> Column:
+    def measure(part: Column) -> Column:
         match = F.substring_index(part, CLOSE, 1)
-        end = so_far["at"] + F.length(match)
-        span = F.array(F.struct(so_far["at"].alias("start"), F.lit(kind).alias("kind"), end.alias("end"))).cast(SPANS)
         counts = F.length(F.regexp_extract(match, rule.pattern, 2)) >= rule.least if rule.least else F.lit(True)
         found = part.contains(CLOSE)
-        return F.struct(
-            (so_far["at"] + F.length(part) - found.cast("int")).alias("at"),
-            F.when(found & counts, F.concat(so_far["spans"], span)).otherwise(so_far["spans"]).alias("spans"))
+        return F.struct((F.length(part) - found.cast("int")).alias("size"), F.when(found & counts, F.length(match)).alias("match"))
 
-    none = F.array().cast(SPANS)
-    spans = F.aggregate(F.split(marked, OPEN), F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda x: x["spans"])
+    def place(parts: Column) -> Column:
+        starts = _before(F.transform(parts, lambda x: x["size"]), lambda a, b: a + b)
+        spans = F.zip_with(starts, parts, lambda start, x: F.when(x["match"].isNotNull(), F.struct(
+            start.alias("start"), F.lit(kind).alias("kind"), (start + x["match"]).alias("end"))))
+        return F.filter(spans, lambda x: x.isNotNull()).cast(SPANS)
+
+    marked = F.regexp_replace(text, F.lit(rule.pattern), F.lit(f"{OPEN}$0{CLOSE}"))
+    spans = _once(F.split(marked, OPEN), lambda parts: F.when(F.size(parts) > 1, _once(F.transform(parts, measure), place)).otherwise(none))
     return F.when(text.contains(rule.hint), spans).otherwise(none) if rule.hint else spans
 
 
@@ -116,14 +147,23 @@ def add_findings(docs: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = R
 
 def mask_spans(text: Column, spans: Column, mask: str = "[secret]") -> Column:
     """The text with each span, or run of overlapping spans, replaced by ``mask``."""
-    def cut(so_far: Column, span: Column) -> Column:
-        gap = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), F.when(
-            span["start"] >= so_far["at"], F.concat(so_far["done"], gap, F.lit(mask))).otherwise(so_far["done"]).alias("done"))
-
-    masked = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("done")), cut,
-                         lambda x: F.concat(x["done"], F.substring(text, x["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    def between(pieces: Column, start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end``, read only from the pieces that hold it."""
+        def part(k: Column) -> Column:
+            first = F.greatest(start - k * PIECE, F.lit(0))
+            return F.substring(F.get(pieces, k), first + 1, end - k * PIECE - first)
+
+        touched = F.sequence(F.floor(start / PIECE).cast("int"), F.floor((end - 1) / PIECE).cast("int"))
+        return F.when(end > start, F.array_join(F.transform(touched, part), "")).otherwise("")
+
+    def join(x: Column) -> Column:
+        pieces, ends = x["pieces"], F.transform(x["spans"], lambda s: s["end"])
+        kept = F.zip_with(x["spans"], _before(ends, F.greatest), lambda s, at: F.when(
+            s["start"] >= at, F.concat(between(pieces, at, s["start"]), F.lit(mask))).otherwise(""))
+        return F.concat(F.array_join(kept, ""), between(pieces, F.array_max(ends), F.size(pieces) * PIECE))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, _once(F.struct(pieces.alias("pieces"), spans.alias("spans")), join)).otherwise(text)
 
 
 def span_list(spans: Column, rules: tuple[Rule, ...] = RULES) -> Column:
