@@ -11,6 +11,18 @@ def test_visits_split_on_record_number_jumps(spark):
     assert sizes == {"2024-01-01_v0": 3, "2024-01-01_v1": 2}
 
 
+def test_visits_go_on_across_ranges_of_numbers(spark):
+    """Every line of a day against a plain walk over its sorted record numbers."""
+    numbers = [4090, 4094, 4095, 4096, 4096, 4099, 4103, 8191, 8194, 8198, 20000, 20003, 10 ** 15]
+    rows = [("2024-01-01", t, t, "10.00", 1) for t in (*(f"R{n}" for n in numbers), "none")]
+    got = {r["service_code"]: r["visit_key"] for r in demand.reconstruct_visits(ledger_rows(spark, rows, clinics=("c1",))).collect()}
+    visit, want = 0, {"none": "2024-01-01_v0"}
+    for before, n in zip([numbers[0], *numbers], numbers):
+        visit += n - before > 3
+        want[f"R{n}"] = f"2024-01-01_v{visit}"
+    assert got == want
+
+
 def test_pairs_count_line_pairs_and_depth_counts_services(spark):
     rows = [("2024-01-01", "R1", "A", "10.00", 1), ("2024-01-01", "R1", "A", "10.00", 1),
             ("2024-01-01", "R2", "B", "10.00", 1)]

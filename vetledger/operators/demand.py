@@ -153,59 +153,65 @@ def adjusted_elasticity(elasticity: DataFrame, monthly: DataFrame) -> DataFrame:
 def reconstruct_visits(ledger: DataFrame, gap: int = 3) -> DataFrame:
     """Visits inferred from record numbers: per clinic and day, a jump above ``gap`` starts a visit.
 
-    Windows are partitioned by (clinic, day), which bounds each partition by
-    one clinic-day of paid lines; the second window reuses that partitioning.
+    A day's record numbers are cut into ranges of 4096. Each range lists the
+    numbers at which visits start, and a window over the ranges of a day carries
+    the last number and the count of visits across their borders. Lines only
+    look up their range, so a day with very many lines spreads over many tasks.
     Lines whose record number has no digits belong to the first visit of the day.
     """
-    p = ledger.where(F.col("amount") > 0).withColumn(
-        "n", F.regexp_replace("txn_id", "[^0-9]", "").try_cast("bigint"))
-    day = Window.partitionBy("clinic_id", "txn_date").orderBy("n")
-    same = Window.partitionBy("clinic_id", "txn_date", "n").orderBy("id")
-    prev_n = F.max("n").over(day.rangeBetween(Window.unboundedPreceding, -1))
-    p = p.withColumn("start", F.when(F.col("n") - prev_n > gap, 1).otherwise(0))
-    p = p.withColumn("first_of_n", F.when(F.row_number().over(same) == 1, 1).otherwise(0))
-    seq = F.sum(F.col("start") * F.col("first_of_n")).over(day.rangeBetween(Window.unboundedPreceding, 0))
-    return p.select(
+    p = ledger.where(F.col("amount") > 0).select(
+        "id", "clinic_id", "txn_date", "service_code", F.regexp_replace("txn_id", "[^0-9]", "").try_cast("bigint").alias("n"))
+    p = p.withColumn("part", F.shiftright("n", 12))
+    part = ["clinic_id", "txn_date", "part"]
+    numbers = p.where(F.col("n").isNotNull()).select(*part, "n").distinct()
+    ranges = numbers.groupBy(*part).agg(F.sort_array(F.collect_list("n")).alias("ns"))
+    day = Window.partitionBy("clinic_id", "txn_date").orderBy("part")
+    ranges = ranges.withColumn("last_n", F.lag(F.element_at("ns", -1)).over(day))
+    starts = F.filter("ns", lambda n, i: n - F.when(i > 0, F.get("ns", i - 1)).otherwise(F.col("last_n")) > gap)
+    ranges = ranges.select(*part, starts.alias("starts"))
+    earlier = F.sum(F.size("starts")).over(day.rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.withColumn("earlier", F.coalesce(earlier, F.lit(0)))
+    seq = F.coalesce(F.col("earlier") + F.size(F.filter("starts", lambda n: n <= F.col("n"))), F.lit(0))
+    return p.join(ranges, part, "left").select(
         "id", "clinic_id", "txn_date", "service_code",
         F.concat(F.date_format("txn_date", "yyyy-MM-dd"), F.lit("_v"), seq.cast("string")).alias("visit_key"),
     )
 
 
+def _visits_by_size(lines: DataFrame, visit: str) -> DataFrame:
+    """Per service: its visits, those of two lines or fewer, its lines, and the sum of their visits' sizes.
+
+    Visits are sized and reduced to a row per service before services are
+    grouped, so no task holds the lines of a whole visit.
+    """
+    per = lines.groupBy("clinic_id", visit, "service_code").agg(F.count(F.lit(1)).alias("k"))
+    sizes = per.groupBy("clinic_id", visit).agg(F.sum("k").alias("size"))
+    return per.join(sizes, ["clinic_id", visit]).groupBy("clinic_id", "service_code").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.col("size") <= 2).alias("standalone_visits"),
+        F.sum(F.col("k") * F.col("size")).alias("sizes"), F.sum("k").alias("lines"))
+
+
 def shoppability(visit_lines: DataFrame, min_visits: int = 5) -> DataFrame:
-    size = F.count(F.lit(1)).over(Window.partitionBy("clinic_id", "visit_key"))
-    v = visit_lines.withColumn("size", size)
-    per = v.groupBy("clinic_id", "service_code").agg(
-        F.countDistinct("visit_key").alias("visits"),
-        F.countDistinct(F.when(F.col("size") <= 2, F.col("visit_key"))).alias("standalone_visits"),
-        F.avg("size").alias("avg_size"),
-    ).where(F.col("visits") >= min_visits)
+    """How often a service is bought (nearly) alone, over inferred visits."""
+    per = _visits_by_size(visit_lines, "visit_key").where(F.col("visits") >= min_visits)
     rate = F.round(F.col("standalone_visits").cast("decimal(20,0)") / F.col("visits"), 3)
     return per.select(
         "clinic_id", "service_code", "visits", "standalone_visits",
         rate.cast("decimal(6,3)").alias("standalone_rate"),
         F.when(rate >= 0.5, "shoppable").when(rate >= 0.25, "moderate").otherwise("blind").alias("label"),
-        F.round("avg_size", 1).cast("decimal(10,1)").alias("avg_visit_size"),
+        F.round(F.col("sizes") / F.col("lines"), 1).cast("decimal(10,1)").alias("avg_visit_size"),
     )
 
 
 def shoppability_by_invoice(ledger: DataFrame, min_invoices: int = 5) -> DataFrame:
-    """How often a service is bought (nearly) alone, with visits taken as invoices.
-
-    Invoices are sized and reduced to a row per service before services are
-    grouped; an invoice's size is its number of paid lines.
-    """
-    lines = ledger.where(F.col("amount") > 0).groupBy("clinic_id", "txn_id", "service_code").agg(F.count(F.lit(1)).alias("k"))
-    sizes = lines.groupBy("clinic_id", "txn_id").agg(F.sum("k").alias("size"))
-    per = lines.join(sizes, ["clinic_id", "txn_id"]).groupBy("clinic_id", "service_code").agg(
-        F.count(F.lit(1)).alias("invoices"), F.count_if(F.col("size") <= 2).alias("standalone_invoices"),
-        F.sum(F.col("k") * F.col("size")).cast("decimal(18,0)").alias("sizes"), F.sum("k").cast("decimal(18,0)").alias("lines"),
-    ).where(F.col("invoices") >= min_invoices)
-    alone, every = F.col("standalone_invoices"), F.col("invoices")
+    """How often a service is bought (nearly) alone, with visits taken as invoices of paid lines."""
+    per = _visits_by_size(ledger.where(F.col("amount") > 0), "txn_id").where(F.col("visits") >= min_invoices)
+    alone, every = F.col("standalone_visits"), F.col("visits")
     return per.select(
-        "clinic_id", "service_code", "invoices", "standalone_invoices",
+        "clinic_id", "service_code", every.alias("invoices"), alone.alias("standalone_invoices"),
         F.round(alone.cast("decimal(18,0)") / every.cast("decimal(18,0)"), 3).cast("decimal(6,3)").alias("standalone_rate"),
         F.when(2 * alone >= every, "shoppable").when(4 * alone >= every, "moderate").otherwise("blind").alias("label"),
-        F.round(F.col("sizes") / F.col("lines"), 1).cast("decimal(10,1)").alias("avg_invoice_size"))
+        F.round(F.col("sizes").cast("decimal(18,0)") / F.col("lines").cast("decimal(18,0)"), 1).cast("decimal(10,1)").alias("avg_invoice_size"))
 
 
 def co_purchase_pairs(visit_lines: DataFrame) -> DataFrame:
