@@ -54,7 +54,7 @@ def test_no_results_before_implementation(spark):
         [("q", "c1", "A", dt.date(2024, 1, day), Decimal(1), Decimal(1), Decimal(6)) for day in (6, 10)],
         "queue_id string, clinic_id string, service_code string, implemented_on date, avg_daily_revenue decimal(18,2), "
         "avg_daily_volume decimal(18,2), new_price decimal(10,2)")
-    assert [r.day.day for r in approvals.campaign_results(active, ledger).orderBy("day").collect()] == [6, 7]
+    assert [r.day.day for r in approvals.campaign_results(active, kpis.service_days(ledger)).orderBy("day").collect()] == [6, 7]
 
 
 def test_every_campaign_has_all_baselines(spark):

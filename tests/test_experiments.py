@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_sample import ledger_rows
-from vetledger.operators import experiments, stored_state
+from vetledger.operators import experiments, kpis, stored_state
 
 TESTS_DDL = ("id string, clinic_id string, service_code string, experiment_type string, old_price decimal(10,2), "
              "test_price decimal(10,2), start_date date, status string, baseline_revenue decimal(18,6), "
@@ -31,13 +31,13 @@ def test_measure_decisions(spark, revenue, lines, expected, net):
     for i in range(lines):
         day = dt.date(2025, 6, 1) + dt.timedelta(days=i % 10)
         rows.append((day.isoformat(), f"R{i}", "A", str(per_day_rev), 1))
-    ledger = ledger_rows(spark, rows, clinics=("c1",))
+    days = kpis.service_days(ledger_rows(spark, rows, clinics=("c1",)))
     tests = spark.createDataFrame([("t1", "c1", "A", "nudge", Decimal("10"), Decimal("11"), dt.date(2025, 6, 1),
                                     "running", Decimal("1000"), 20, 10, None, None, None)], TESTS_DDL)
     monthly = spark.createDataFrame([], "clinic_id string, month_date date, lines_per_day decimal(10,1)")
     season = spark.createDataFrame([], "clinic_id string, service_code string, peak_month int, low_month int, "
                                        "volatility decimal(10,3)")
-    out = experiments.measure_experiments(tests, ledger, monthly, season, "2025-07-01").first()
+    out = experiments.measure_experiments(tests, days, monthly, season, "2025-07-01").first()
     assert out["outcome"] == expected
     assert out["net_change"] == pytest.approx(net)
     assert out["new_status"] == ("pushed" if expected == "push" else "concluded")
@@ -53,9 +53,9 @@ def test_running_tests_and_quota_refuse_requests(spark):
                                  "seq long, clinic_id string, service_code string, nudge_pct double")
     adjusted = spark.createDataFrame([], "clinic_id string, service_code string, adjusted_label string, "
                                          "confidence string, measured_days int, change_date date")
-    ledger = ledger_rows(spark, [("2025-06-10", "R1", "B", "50.00", 1)], clinics=("c1",))
+    days = kpis.service_days(ledger_rows(spark, [("2025-06-10", "R1", "B", "50.00", 1)], clinics=("c1",)))
     out = {r["seq"]: r for r in experiments.plan_experiments(
-        reqs, prices, adjusted, ledger, tests, "2025-07-01", max_running=2).collect()}
+        reqs, prices, adjusted, days, tests, "2025-07-01", max_running=2).collect()}
     assert out[1]["reject_reason"] == "already_running"
     assert out[2]["reject_reason"] is None and out[2]["test_price"] == Decimal("50.99")
     assert out[2]["baseline_volume"] == 1
@@ -102,8 +102,8 @@ def test_refused_services_take_no_slot(spark, engine, most, started):
                                   "clinic_id string, engine_status string, max_concurrent int, max_new_per_week int")
     monthly = spark.createDataFrame([], "clinic_id string, month_date date, lines_per_day decimal(10,1)")
     season = spark.createDataFrame([], "clinic_id string, service_code string, peak_month int, low_month int, volatility decimal(10,3)")
-    ledger = ledger_rows(spark, [("2025-06-10", "R1", "B", "50.00", 1)], clinics=("c1",))
-    events = experiments.experiment_cycle(setup, engine["tests"], engine["evaluated"], ledger, monthly, season, engine["adjusted"], engine["prices"],
+    days = kpis.service_days(ledger_rows(spark, [("2025-06-10", "R1", "B", "50.00", 1)], clinics=("c1",)))
+    events = experiments.experiment_cycle(setup, engine["tests"], engine["evaluated"], days, monthly, season, engine["adjusted"], engine["prices"],
                                           "2025-07-01", blocks=engine["blocks"]).collect()
     assert sorted(r["service_code"] for r in events if r["event"] == "started") == started
     assert [r["experiment_id"] for r in events if r["event"] == "overridden"] == ["tC"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import as_date, utc_date
-from .kpis import clinic_horizon
+from .kpis import clinic_horizon, paid_days
 
 STRATEGY_NAMES = {"99_pricing": "price_ending", "inflation": "inflation_catchup"}
 
@@ -100,13 +100,12 @@ def active_baselines(baselines: DataFrame, actions: DataFrame) -> DataFrame:
         utc_date(F.min("i.acted_at")).alias("implemented_on"))
 
 
-def campaign_results(active: DataFrame, ledger: DataFrame) -> DataFrame:
+def campaign_results(active: DataFrame, service_days: DataFrame) -> DataFrame:
     """Per active baseline and day from implementation to the clinic's last ledger day."""
-    h = clinic_horizon(ledger)
+    h = clinic_horizon(service_days)
     days = active.join(h, "clinic_id").where("implemented_on <= h").select(
         "*", F.explode(F.sequence("implemented_on", "h")).alias("day"))
-    daily = ledger.where(F.col("amount") > 0).groupBy("clinic_id", "service_code", F.col("txn_date").alias("day")).agg(
-        F.sum("amount").alias("rev"), F.count(F.lit(1)).alias("n"))
+    daily = paid_days(service_days).withColumnRenamed("txn_date", "day")
     j = days.join(daily, ["clinic_id", "service_code", "day"], "left")
     actual = F.coalesce("rev", F.lit(0)).cast("decimal(18,2)")
     base_vol = F.col("avg_daily_volume")
@@ -145,13 +144,12 @@ def approved_changes(actions: DataFrame) -> DataFrame:
     return _first(a, ["clinic_id", "service_code", "review_id"], [F.col("seq")])
 
 
-def price_outcomes(approvals: DataFrame, ledger: DataFrame) -> DataFrame:
+def price_outcomes(approvals: DataFrame, days: DataFrame) -> DataFrame:
     """30-day rates before each approval against the clinic's latest 30 days; flag drops."""
-    hp = clinic_horizon(ledger, paid_only=True)
+    daily = paid_days(days)
+    hp = clinic_horizon(daily, name="hp")
     a = approvals.join(hp, "clinic_id").withColumn("ad", utc_date("acted_at")).where(
         F.datediff("hp", "ad") >= 7)
-    daily = ledger.where(F.col("amount") > 0).groupBy("clinic_id", "service_code", "txn_date").agg(
-        F.sum("amount").alias("rev"), F.count(F.lit(1)).alias("n"))
     aa, dd = a.alias("a"), daily.alias("d")
     d = F.col("d.txn_date")
     in_base = (d >= F.date_sub(F.col("a.ad"), 30)) & (d < F.col("a.ad"))
@@ -188,7 +186,7 @@ def price_outcomes(approvals: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def implement_recommendations(decisions: DataFrame, actions: DataFrame, tests: DataFrame, ledger: DataFrame,
+def implement_recommendations(decisions: DataFrame, actions: DataFrame, tests: DataFrame, days: DataFrame,
                               cooldown_days: int = 30):
     """Implement approved recommendations the owner marked as implemented.
 
@@ -205,10 +203,9 @@ def implement_recommendations(decisions: DataFrame, actions: DataFrame, tests: D
     j = ap.join(impl, (F.col("q.clinic_id") == F.col("i.clinic_id")) & (F.col("q.service_code") == F.col("i.service_code"))
                 & (F.col("i.impl_at") >= F.col("q.decided_at")))
     j = _first(j.select("q.*", "i.impl_at", "i.impl_price"), ["queue_id"], [F.col("impl_at")])
-    last_paid = ledger.where(F.col("amount") > 0).groupBy(*k).agg(F.max("txn_date").alias("last_paid"))
+    daily = paid_days(days)
+    last_paid = daily.groupBy(*k).agg(F.max("txn_date").alias("last_paid"))
     j = j.join(last_paid, k, "left")
-    daily = ledger.where(F.col("amount") > 0).groupBy(*k, "txn_date").agg(
-        F.sum("amount").alias("rev"), F.count(F.lit(1)).alias("n"))
     jj, dd = j.alias("j"), daily.alias("d")
     win = (F.col("d.txn_date") >= F.date_sub(F.col("j.last_paid"), 37)) & (
         F.col("d.txn_date") < F.date_sub(F.col("j.last_paid"), 7))

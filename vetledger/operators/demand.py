@@ -37,12 +37,6 @@ def price_change_events(history: DataFrame, window_days: int = 30) -> DataFrame:
     return ev.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn")
 
 
-def paid_daily_counts(ledger: DataFrame) -> DataFrame:
-    """Paid lines and revenue per (clinic, service, day)."""
-    return ledger.where(F.col("amount") > 0).groupBy("clinic_id", "service_code", "txn_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("rev"))
-
-
 def price_elasticity(daily: DataFrame, events: DataFrame) -> DataFrame:
     """Raw elasticity per price change from paid lines per sale day before and after.
 

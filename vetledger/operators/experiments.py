@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.exprs import as_date, pct, utc_date, utc_midnight
+from .kpis import paid_days
 
 ROLLOUT = "phase1_rollout"
 
@@ -212,7 +213,7 @@ def test_price(p, nudge_pct):
     return F.when(raw > p * F.lit(1.1).cast("decimal(3,1)"), capped).otherwise(raw).cast("decimal(10,2)")
 
 
-def plan_experiments(requests, price_list, adjusted, ledger, tests, as_of="2025-07-01", max_running: int = 20):
+def plan_experiments(requests, price_list, adjusted, days, tests, as_of="2025-07-01", max_running: int = 20):
     """Accept or refuse start-test requests in order; accepted ones get a test price and baseline."""
     k = ["clinic_id", "service_code"]
     running = tests.where(F.col("status") == "running")
@@ -244,9 +245,8 @@ def plan_experiments(requests, price_list, adjusted, ledger, tests, as_of="2025-
     nudge = F.coalesce(F.col("nudge_pct"), _nudge_from_label(F.col("_lab"), F.col("_conf")))
     r = r.withColumn("nudge", nudge)
     asof = as_date(as_of)
-    base = ledger.where((F.col("amount") > 0) & (F.col("txn_date") >= F.date_sub(asof, 37))
-                        & (F.col("txn_date") < F.date_sub(asof, 7))).groupBy(*k).agg(
-        F.sum("amount").alias("b_rev"), F.count(F.lit(1)).alias("b_lines"), F.countDistinct("txn_date").alias("b_days"))
+    base = paid_days(days).where((F.col("txn_date") >= F.date_sub(asof, 37)) & (F.col("txn_date") < F.date_sub(asof, 7))).groupBy(*k).agg(
+        F.sum("rev").alias("b_rev"), F.sum("n").alias("b_lines"), F.count("txn_date").alias("b_days"))
     r = r.join(base, k, "left")
     acc = F.col("reject_reason").isNull()
     tp = test_price(F.col("current_price"), F.col("nudge"))
@@ -261,7 +261,7 @@ def plan_experiments(requests, price_list, adjusted, ledger, tests, as_of="2025-
     )
 
 
-def plan_directional_experiments(requests, price_list, ledger, max_move_pct: float = 15.0) -> DataFrame:
+def plan_directional_experiments(requests, price_list, days, max_move_pct: float = 15.0) -> DataFrame:
     """Up or down tests by a fixed percentage, ending in .99; moves above ``max_move_pct`` are refused."""
     k = ["clinic_id", "service_code"]
     if "direction" not in requests.columns:
@@ -272,9 +272,9 @@ def plan_directional_experiments(requests, price_list, ledger, max_move_pct: flo
     factor = F.when(F.col("direction") == "down", F.lit(1) - step).otherwise(F.lit(1) + step)
     tp = (F.floor(F.round(p * factor, 2)) + F.lit(0.99)).cast("decimal(10,2)")
     chg = F.round((tp - p) / p * 100, 2).cast("decimal(10,2)")
-    h = ledger.groupBy("clinic_id").agg(F.max("txn_date").alias("h"))
-    vol = ledger.where(F.col("amount") > 0).join(h, "clinic_id").where(F.col("txn_date") >= F.date_sub("h", 30)) \
-        .groupBy(*k).agg(F.count(F.lit(1)).alias("bv"))
+    h = days.groupBy("clinic_id").agg(F.max("txn_date").alias("h"))
+    vol = paid_days(days).join(h, "clinic_id").where(F.col("txn_date") >= F.date_sub("h", 30)) \
+        .groupBy(*k).agg(F.sum("n").alias("bv"))
     r = r.join(vol, k, "left").withColumn("tp", tp).withColumn("chg", chg)
     reason = F.when(F.col("current_price").isNull(), "unknown_service").when(F.abs("chg") > max_move_pct, "too_large")
     return r.select(
@@ -293,17 +293,15 @@ _E7 = dict(min_days=30, min_sale_days=15, cut=-20.0, rev_win=5.0, adj_win=-10.0,
            labels=("review", "alert", "success", "monitor", "alert", "success", "review"))
 
 
-def _measure(tests, ledger, monthly, seasonality, as_of, rules, rollouts: bool) -> DataFrame:
+def _measure(tests, days, monthly, seasonality, as_of, rules, rollouts: bool) -> DataFrame:
     k = ["clinic_id", "service_code"]
     run = tests.where(F.col("status") == "running")
     run = run.where(F.col("experiment_type") == ROLLOUT) if rollouts else run.where(
         F.coalesce(F.col("experiment_type") != ROLLOUT, F.lit(True)))
     asof = as_date(as_of)
-    h = ledger.groupBy("clinic_id").agg(F.max("txn_date").alias("h"))
+    h = days.groupBy("clinic_id").agg(F.max("txn_date").alias("h"))
     t = run.join(h, "clinic_id", "left")
-    daily = ledger.where(F.col("amount") > 0).groupBy(*k, "txn_date").agg(
-        F.sum("amount").alias("rev"), F.count(F.lit(1)).alias("n"))
-    tt, dd = t.alias("t"), daily.alias("d")
+    tt, dd = t.alias("t"), paid_days(days).alias("d")
     j = tt.join(dd, (F.col("t.clinic_id") == F.col("d.clinic_id")) & (F.col("t.service_code") == F.col("d.service_code"))
                 & (F.col("d.txn_date") >= F.col("t.start_date")) & (F.col("d.txn_date") <= F.col("t.h")), "left")
     figs = j.groupBy("t.id").agg(
@@ -369,12 +367,12 @@ def _measure(tests, ledger, monthly, seasonality, as_of, rules, rollouts: bool)
     )
 
 
-def measure_experiments(tests, ledger, monthly, seasonality, as_of="2025-07-01") -> DataFrame:
-    return _measure(tests, ledger, monthly, seasonality, as_of, _E6, rollouts=False)
+def measure_experiments(tests, days, monthly, seasonality, as_of="2025-07-01") -> DataFrame:
+    return _measure(tests, days, monthly, seasonality, as_of, _E6, rollouts=False)
 
 
-def measure_rollouts(tests, ledger, monthly, seasonality, as_of="2025-07-01") -> DataFrame:
-    return _measure(tests, ledger, monthly, seasonality, as_of, _E7, rollouts=True)
+def measure_rollouts(tests, days, monthly, seasonality, as_of="2025-07-01") -> DataFrame:
+    return _measure(tests, days, monthly, seasonality, as_of, _E7, rollouts=True)
 
 
 # ------------------------------------------------------------------ engine cycle
@@ -385,7 +383,7 @@ def overridden_tests(tests: DataFrame, blocks: DataFrame) -> DataFrame:
     return tests.where("status = 'running'").join(changed, ["clinic_id", "service_code"]).where("start_date < changed_on")
 
 
-def experiment_cycle(setup, tests, evaluated, ledger, monthly, seasonality, adjusted, price_list,
+def experiment_cycle(setup, tests, evaluated, days, monthly, seasonality, adjusted, price_list,
                      as_of="2025-07-01", max_running: int = 20, blocks=None) -> DataFrame:
     """One engine cycle per active, configured clinic: measure live tests, then start the best
     evaluated test candidates within the weekly and concurrency quotas.
@@ -400,8 +398,8 @@ def experiment_cycle(setup, tests, evaluated, ledger, monthly, seasonality, adju
         F.coalesce("max_new_per_week", F.lit(5)).alias("max_week"),
     )
     t = tests.join(active.select("clinic_id"), "clinic_id", "left_semi")
-    measured = measure_experiments(t, ledger, monthly, seasonality, as_of).unionByName(
-        measure_rollouts(t, ledger, monthly, seasonality, as_of))
+    measured = measure_experiments(t, days, monthly, seasonality, as_of).unionByName(
+        measure_rollouts(t, days, monthly, seasonality, as_of))
     k = ["clinic_id", "service_code"]
     ended = measured.where(F.col("new_status").isNotNull()).select("id")
     cooling = None

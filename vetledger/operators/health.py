@@ -170,15 +170,12 @@ def health_alerts(snapshots: DataFrame, baselines: DataFrame) -> DataFrame:
     )
 
 
-def item_baselines(items: DataFrame, ledger: DataFrame, as_of="2025-07-01", days: int = 90) -> DataFrame:
+def item_baselines(items: DataFrame, service_days: DataFrame, as_of="2025-07-01", days: int = 90) -> DataFrame:
     """Once per implemented item: daily lines and revenue over days with lines, and mean price."""
     impl = items.where(F.col("status") == "implemented")
     start = F.date_sub(as_date(as_of), days)
-    per_day = ledger.where(F.col("txn_date") >= start).groupBy(
-        "clinic_id", F.col("service_code").alias("treatment_code"), "txn_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
-    per = per_day.groupBy("clinic_id", "treatment_code").agg(
-        F.sum("n").alias("lines"), F.sum("amt").alias("amount"), F.count(F.lit(1)).alias("days"))
+    per = service_days.where(F.col("txn_date") >= start).groupBy("clinic_id", F.col("service_code").alias("treatment_code")).agg(
+        F.sum("lines").alias("lines"), F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("days"))
     j = impl.join(per, ["clinic_id", "treatment_code"], "left")
     has = F.coalesce(F.col("days"), F.lit(0)) > 0
     return j.select(
@@ -193,12 +190,12 @@ def item_baselines(items: DataFrame, ledger: DataFrame, as_of="2025-07-01", days
     )
 
 
-def item_alerts(baselines: DataFrame, ledger: DataFrame, warn: float = -10.0, critical: float = -30.0) -> DataFrame:
+def item_alerts(baselines: DataFrame, service_days: DataFrame, warn: float = -10.0, critical: float = -30.0) -> DataFrame:
     """An implemented item's lines and revenue on the clinic's latest ledger day against its baseline."""
-    h = clinic_horizon(ledger)
+    h = clinic_horizon(service_days)
     b = baselines.join(h, "clinic_id")
-    day = ledger.join(h, "clinic_id").where(F.col("txn_date") == F.col("h")).groupBy(
-        "clinic_id", "service_code").agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amt"))
+    day = service_days.join(h, "clinic_id").where(F.col("txn_date") == F.col("h")).select(
+        "clinic_id", "service_code", F.col("lines").alias("n"), F.col("amount").alias("amt"))
     j = b.join(day, ["clinic_id", "service_code"], "left")
     rows = F.explode(F.array(
         F.struct(F.lit("lines").alias("metric"), F.coalesce("n", F.lit(0)).cast("decimal(18,2)").alias("actual"),

@@ -23,6 +23,24 @@ def paid(ledger: DataFrame) -> DataFrame:
     return ledger.where(paid_rule())
 
 
+def service_days(ledger: DataFrame) -> DataFrame:
+    """Lines and amount, of all lines and of paid ones, per service and day with lines.
+
+    Every job that sums a service's lines over a window of days starts from this
+    table, so the ledger itself is read once for all of them.
+    """
+    paid_line = paid_rule()
+    return ledger.groupBy("clinic_id", "service_code", "txn_date").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount"),
+        F.count_if(paid_line).alias("paid_lines"), F.sum(F.when(paid_line, F.col("amount"))).alias("paid_amount"))
+
+
+def paid_days(days: DataFrame) -> DataFrame:
+    """Paid lines ``n`` and revenue ``rev`` per service and day with paid lines, from ``service_days``."""
+    return days.where("paid_lines > 0").select(
+        "clinic_id", "service_code", "txn_date", F.col("paid_lines").alias("n"), F.col("paid_amount").alias("rev"))
+
+
 def clinic_horizon(ledger: DataFrame, paid_only: bool = False, name: str | None = None) -> DataFrame:
     """Latest ledger date per clinic (H), or latest paid date (Hp)."""
     src = paid(ledger) if paid_only else ledger

@@ -192,10 +192,10 @@ def test_blocks(state: DataFrame, tests: DataFrame, as_of="2025-07-01", cooldown
         *SERVICE, reason.alias("reason"), "changed_on", "cooldown_until", "running_tests", "overridden_tests")
 
 
-def experiment_cycle_fill(price_list, inflation, elasticity, tests, ledger, monthly, seasonality, as_of="2025-07-01",
+def experiment_cycle_fill(price_list, inflation, elasticity, tests, days, monthly, seasonality, as_of="2025-07-01",
                           most: int = 20) -> DataFrame:
     """Measure running tests, then fill every clinic up to ``most`` tests with its best-scored services."""
-    figures = (tests, ledger, monthly, seasonality, as_of)
+    figures = (tests, days, monthly, seasonality, as_of)
     ended = measure_experiments(*figures).unionByName(measure_rollouts(*figures)).where("new_status is not null").select("id")
     live = tests.where(F.col("status").isin("pending", "running")).join(ended, "id", "left_anti")
     busy = live.groupBy("clinic_id").agg(F.count("*").alias("busy"))
@@ -204,6 +204,6 @@ def experiment_cycle_fill(price_list, inflation, elasticity, tests, ledger, mont
               .where(F.col("rank") <= most - F.coalesce("busy", F.lit(0)))
               .select(*SERVICE, "rank", "elasticity_label",
                       F.when(label == "inelastic", 3.0).when(label == "moderate", 2.0).otherwise(1.0).alias("nudge_pct")))
-    planned = plan_directional_experiments(picked.withColumn("seq", F.col("rank")), price_list, ledger).drop("seq")
+    planned = plan_directional_experiments(picked.withColumn("seq", F.col("rank")), price_list, days).drop("seq")
     return picked.join(planned, SERVICE).select(
         *SERVICE, "rank", "elasticity_label", "nudge_pct", "old_price", "test_price", "change_pct", "baseline_volume", "reject_reason")

@@ -217,8 +217,9 @@ class Lake:
 
     # -------------------------------------------------------- demand
     @cached_property
-    def paid_daily(self) -> DataFrame:
-        return demand.paid_daily_counts(self.ledger)
+    def service_days(self) -> DataFrame:
+        """The one table of daily sums behind all jobs that look at windows of days."""
+        return self._keep(kpis.service_days(self.ledger), "service_days", ("clinic_id", "service_code", "txn_date"))
 
     @cached_property
     def change_events(self) -> DataFrame:
@@ -226,7 +227,7 @@ class Lake:
 
     @cached_property
     def elasticity(self) -> DataFrame:
-        return self._cache(demand.price_elasticity(self.paid_daily, self.change_events))
+        return self._cache(demand.price_elasticity(kpis.paid_days(self.service_days), self.change_events))
 
     @cached_property
     def adjusted(self) -> DataFrame:
@@ -339,8 +340,8 @@ class Lake:
 
     @cached_property
     def item_baselines(self) -> DataFrame:
-        return health.item_baselines(self.progress_items, self.ledger, self.as_of)
+        return health.item_baselines(self.progress_items, self.service_days, self.as_of)
 
     @cached_property
     def item_alerts(self) -> DataFrame:
-        return health.item_alerts(self.item_baselines, self.ledger)
+        return health.item_alerts(self.item_baselines, self.service_days)

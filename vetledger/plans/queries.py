@@ -320,24 +320,24 @@ def pick_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
 def plan_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
     return experiments.plan_experiments(experiments.start_requests(lake.actions), lake.price_list, lake.adjusted,
-                                        lake.ledger, lake.tests, lake.as_of)
+                                        lake.service_days, lake.tests, lake.as_of)
 
 
 def measure_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
-    return experiments.measure_experiments(lake.tests, lake.ledger, lake.monthly, lake.seasonality, lake.as_of).drop(
+    return experiments.measure_experiments(lake.tests, lake.service_days, lake.monthly, lake.seasonality, lake.as_of).drop(
         "clinic_id", "service_code")
 
 
 def measure_rollouts(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
-    return experiments.measure_rollouts(lake.tests, lake.ledger, lake.monthly, lake.seasonality, lake.as_of).drop(
+    return experiments.measure_rollouts(lake.tests, lake.service_days, lake.monthly, lake.seasonality, lake.as_of).drop(
         "clinic_id", "service_code")
 
 
 def experiment_cycle(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
-    return experiments.experiment_cycle(lake.raw("clinic_setup"), lake.tests, lake.evaluated, lake.ledger,
+    return experiments.experiment_cycle(lake.raw("clinic_setup"), lake.tests, lake.evaluated, lake.service_days,
                                         lake.monthly, lake.seasonality, lake.adjusted, lake.price_list, lake.as_of,
                                         blocks=lake.blocks)
 
@@ -382,7 +382,7 @@ def implement_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Price-list changes of implemented recommendations, with the tests they end and the rollout they open."""
     lake = _lake(spark, base_dir)
     implemented, ended, rollouts = approvals.implement_recommendations(lake.decisions, lake.actions, lake.tests,
-                                                                       lake.ledger)
+                                                                       lake.service_days)
     ended_n = ended.groupBy("queue_id").agg(F.count(F.lit(1)).alias("tests_reverted"))
     roll = rollouts.select(F.col("id").alias("rollout_id"), "baseline_revenue", "baseline_volume", "baseline_days",
                            F.regexp_replace("id", "^rollout:", "").alias("queue_id"))
@@ -394,7 +394,7 @@ def implement_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def campaign_results(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
-    return approvals.campaign_results(lake.active_baselines, lake.ledger)
+    return approvals.campaign_results(lake.active_baselines, lake.service_days)
 
 
 def campaign_results_units(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -405,7 +405,7 @@ def campaign_results_units(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
-    return approvals.price_outcomes(approvals.approved_changes(lake.actions), lake.ledger)
+    return approvals.price_outcomes(approvals.approved_changes(lake.actions), lake.service_days)
 
 
 # ------------------------------------------------------------------ campaigns and health
@@ -494,7 +494,7 @@ def purchase_order_intake(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def notification_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
-    outcomes = approvals.price_outcomes(approvals.approved_changes(lake.actions), lake.ledger)
+    outcomes = approvals.price_outcomes(approvals.approved_changes(lake.actions), lake.service_days)
     return jobs.notification_outbox(lake.stale_review, outcomes)
 
 
@@ -505,7 +505,7 @@ def clinic_onboarding(spark: SparkSession, base_dir: str) -> DataFrame:
 def plan_directional_experiments(spark: SparkSession, base_dir: str) -> DataFrame:
     lake = _lake(spark, base_dir)
     return experiments.plan_directional_experiments(experiments.start_requests(lake.actions), lake.price_list,
-                                                    lake.ledger)
+                                                    lake.service_days)
 
 
 # ------------------------------------------------------------------ stored state
@@ -543,7 +543,7 @@ def approval_queue_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 def outcome_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored outcomes of approved price changes, measured again."""
     lake = _lake(spark, base_dir)
-    outcomes = approvals.price_outcomes(approvals.approved_changes(lake.actions), lake.ledger)
+    outcomes = approvals.price_outcomes(approvals.approved_changes(lake.actions), lake.service_days)
     return stored_state.outcome_monitor(lake.raw("pricing_state"), outcomes, lake.as_of)
 
 
@@ -569,7 +569,7 @@ def unread_alert_insights(spark: SparkSession, base_dir: str) -> DataFrame:
 def experiment_cycle_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tests that fill every clinic up to twenty."""
     lake = _lake(spark, base_dir)
-    return stored_state.experiment_cycle_fill(lake.price_list, lake.inflation, lake.elasticity, lake.tests, lake.ledger,
+    return stored_state.experiment_cycle_fill(lake.price_list, lake.inflation, lake.elasticity, lake.tests, lake.service_days,
                                               lake.monthly, lake.seasonality, lake.as_of)
 
 
