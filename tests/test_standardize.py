@@ -115,3 +115,14 @@ def test_lowest_id_per_key_keeps_first_arrival(spark):
     got = {(r.clinic_id, r.code): (r.id, r.note) for r in lowest_id_per_key(df, ["clinic_id", "code"]).collect()}
     assert got == {("c1", "A"): (10, "copy0"), ("c1", None): (20, "n2"), ("c2", "A"): (5, "lone")}
     assert lowest_id_per_key(df, ["clinic_id", "code"]).columns == df.columns
+
+
+def test_ledger_lines_are_shuffled_once(spark, data_dir):
+    raw = spark.read.parquet(f"{data_dir}/odd/raw_services.parquet")
+    kept, _ = st.dedup_transactions(st.standard_lines(st.land_raw_exports(raw, keep_line_key=True)))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
+    numbered, _ = st.dedup_transactions(st.std_transactions(st.land_raw_exports(raw)))
+    columns = [c for c in st.LEDGER_COLUMNS if c != "line_num"]
+    assert kept.select(columns).exceptAll(numbered.select(columns)).isEmpty()
+    assert numbered.select(columns).exceptAll(kept.select(columns)).isEmpty()

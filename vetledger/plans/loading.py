@@ -72,7 +72,7 @@ def store_new_rows(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
             rows = table.job(loads.touched_records(loads.with_marks(raw[table.source], runs), table).drop("is_new"))
             policy = {}
             if entity == "services":
-                rows = st.with_billed_figures(rows, lake.std_transactions)
+                rows = st.with_billed_figures(rows, lake.standard_lines)
                 policy = {"category": KEEP_OLD, "price": KEEP_OLD, "cost": NEW_IF_NOT_NULL}
             commit.merge(f"standard_{entity}", rows, table.key, slices_of(entity), policy)
         commit.merge("rejected_rows", loads.new_rejects(raw, runs), REJECT, by_key(*REJECT))

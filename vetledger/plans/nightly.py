@@ -201,7 +201,7 @@ def run(query: Callable[[SparkSession, str], DataFrame]) -> Callable[[Night], Da
 
 RESULTS = (
     Result("raw_lines", run(Q.land_raw_exports), ADD, ("clinic_id", "id"), month_of="created_at"),
-    Result("ledger", lambda night: night.lake.ledger, REPLACE, month_of="txn_date"),
+    Result("ledger", lambda night: night.lake.numbered_ledger, REPLACE, month_of="txn_date"),
     Result("rejects", run(Q.reject_rows), REPLACE, key=("source_table", "clinic_id", "row_id")),
     Result("clients", run(Q.std_clients), UPSERT, ("clinic_id", "client_id"), {
         **dict.fromkeys(("first_name", "last_name", "city", "province", "phone"), NEW_IF_NOT_BLANK),
