@@ -62,3 +62,13 @@ def test_the_job_reads_whole_tables(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     out = queries.stream_entities(spark, base)
     assert out.where("entity = 'visit'").count() == queries.std_visits(spark, base).count()
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    folders = {e.source: str(tmp_path / e.source) for e in ze.ENTITIES.values()}
+    for name, folder in folders.items():
+        made_up = [F.col("id").cast(f.dataType).alias(f.name) for f in SCHEMAS[name]]
+        spark.range(30).select(*made_up).repartition(3).write.parquet(folder)
+    jobs.run_stream_entities(spark, folders, str(tmp_path / "work"))
+    for name in ze.ENTITIES:
+        assert [f for f in os.listdir(tmp_path / "work" / "checkpoint" / name / "commits") if f.isdigit()] == ["0"], name

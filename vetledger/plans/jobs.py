@@ -116,10 +116,13 @@ def run_stream_standardize(spark: SparkSession, raw_dir: str, work_dir: str | No
     return zs.read_ledger(spark, os.path.join(work, "tables"))
 
 
-def run_stream_entities(spark: SparkSession, sources: dict[str, str], work_dir: str | None = None, files_per_trigger: int = 1) -> DataFrame:
-    """Work off the files of each export folder in ``sources`` and return all standard rows; a later run goes on where this one ended."""
+def run_stream_entities(spark: SparkSession, sources: dict[str, str], work_dir: str | None = None, bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """Work off the files of each export folder in ``sources`` and return all standard rows; a later run goes on where this one ended.
+
+    A batch takes in files up to ``bytes_per_trigger``, so an export in many small files doesn't pay for a batch per file.
+    """
     work = work_dir or scratch_path(spark, "stream-entities")
-    streams = {name: spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    streams = {name: spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_trigger).parquet(path)
                for name, path in sources.items()}
     tables = os.path.join(work, "tables")
     for query in ze.stream_entities(streams, tables, os.path.join(work, "checkpoint")):

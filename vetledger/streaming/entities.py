@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import standardize as st
 from ..sources.tables import SCHEMAS
-from .sink import latest_version, read_versions, write_batch
+from .sink import latest_version, read_versions, state_per_core, write_batch
 
 
 @dataclass(frozen=True)
@@ -58,8 +58,9 @@ def stream_entities(sources: dict[str, DataFrame], target_dir: str, checkpoint_d
     export's name. Rows may come in any order and more than once, however old
     their dates are. With ``available_now`` the streams end when all that has arrived is worked off.
     """
-    started = [_start(entity.standardize(sources[entity.source]), name, target_dir, checkpoint_dir, available_now)
-               for name, entity in ENTITIES.items()]
+    with state_per_core(sources["raw_items"].sparkSession):
+        started = [_start(entity.standardize(sources[entity.source]), name, target_dir, checkpoint_dir, available_now)
+                   for name, entity in ENTITIES.items()]
     rejects = [st.entity_rejects(df, table) for table, df in sources.items() if table != "raw_items"]  # an item without a code is no service
     return [*started, _start(reduce(DataFrame.unionByName, rejects), "rejects", target_dir, checkpoint_dir, available_now)]
 
