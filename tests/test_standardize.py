@@ -117,8 +117,11 @@ def test_lowest_id_per_key_keeps_first_arrival(spark):
     assert lowest_id_per_key(df, ["clinic_id", "code"]).columns == df.columns
 
 
-def test_ledger_lines_are_shuffled_once(spark, data_dir):
-    raw = spark.read.parquet(f"{data_dir}/odd/raw_services.parquet")
+def test_ledger_lines_are_shuffled_once(spark):
+    raw = spark.range(60).selectExpr(
+        "id", "concat('c', id % 2) AS clinic_id", "string(id % 5) AS record_num", "'LAB' AS service_type", "if(id % 7 = 0, null, concat(' S', id % 3)) AS code",
+        "'made up' AS description", "cast(id % 4 AS decimal(18,6)) AS amount", "cast(1 AS decimal(18,6)) AS quantity",
+        "if(id % 11 = 0, '?', concat('2024-05-0', 1 + id % 2)) AS service_date", "timestamp'2024-06-01 00:00:00' AS created_at")
     kept, _ = st.dedup_transactions(st.standard_lines(st.land_raw_exports(raw, keep_line_key=True)))
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1, plan

@@ -12,7 +12,7 @@ from vetledger.plans.context import Lake
 from vetledger.sources.tables import SCHEMAS
 from vetledger.streaming import service_daily as zd
 from vetledger.streaming import standardize as zs
-from vetledger.streaming.sink import stage_arrivals
+from vetledger.streaming.sink import replay, stage_arrivals, successive_parts
 
 
 def _same(a, b):
@@ -74,3 +74,11 @@ def test_service_daily_late_rows_rewrite_their_day(spark, data_dir):
     got = zd.read_service_daily(spark, os.path.join(work, "state"))
     want = kpis.service_daily(lake.ledger, "2019-01-01", "2025-07-01")
     assert _same(got, want.select(*got.columns))
+
+
+def test_a_delivery_is_written_by_all_its_tasks_and_worked_off_first(spark, tmp_path):
+    seen = []
+    parts = successive_parts(spark.range(0, 40, 1, 4), "id", 2)
+    replay(parts, str(tmp_path / "in"), lambda: seen.append((spark.read.parquet(str(tmp_path / "in")).count(), len(list((tmp_path / "in").glob("*.parquet"))))))
+    assert [rows for rows, _ in seen] == [20, 40]
+    assert seen[0][1] > 1

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from ..operators import inventory, quality
 from ..operators import standardize as st
-from ..session import scratch_path
+from ..session import cut_lineage, scratch_path
 from ..sources.tables import SCHEMAS
 from ..streaming import entities as ze
 from ..streaming import outcome_flags as zf
 from ..streaming import service_daily as zd
 from ..streaming import standardize as zs
-from ..streaming.sink import stage_arrivals
+from ..streaming.sink import replay, successive_parts
 from .context import Lake
 
 RAW_ENTITY_TABLES = ("raw_services", "raw_visits", "raw_clients", "raw_animals", "raw_appointments", "raw_vaccines")
@@ -106,11 +106,14 @@ def clinic_onboarding(lake: Lake) -> DataFrame:
 # ------------------------------------------------------------------ streams
 
 def run_stream_standardize(spark: SparkSession, raw_dir: str, work_dir: str | None = None,
-                           files_per_trigger: int = 1) -> DataFrame:
-    """Run the standardizing stream over a folder of raw-line files until it is drained."""
+                           files_per_trigger: int | None = 1) -> DataFrame:
+    """Run the standardizing stream over a folder of raw-line files until it is drained.
+
+    Without ``files_per_trigger``, all files that are there make one batch.
+    """
     work = work_dir or scratch_path(spark, "stream-standardize")
-    source = spark.readStream.schema(SCHEMAS["raw_services"]).option("maxFilesPerTrigger", files_per_trigger) \
-        .parquet(raw_dir)
+    reader = spark.readStream.schema(SCHEMAS["raw_services"])
+    source = (reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader).parquet(raw_dir)
     q = zs.stream_standardize(spark, source, os.path.join(work, "tables"), os.path.join(work, "checkpoint"))
     q.awaitTermination()
     return zs.read_ledger(spark, os.path.join(work, "tables"))
@@ -131,36 +134,32 @@ def run_stream_entities(spark: SparkSession, sources: dict[str, str], work_dir:
 
 
 def replay_standardize(lake: Lake, files: int = 4) -> DataFrame:
-    """Replay the landed raw export as ``files`` arriving files in id order through the stream."""
-    spark = lake.spark
-    work = scratch_path(spark, "replay-standardize")
-    stage = stage_arrivals(lake.raw("raw_services"), os.path.join(work, "arrivals"), "id", files)
-    return run_stream_standardize(spark, stage, work)
+    """Replay the landed raw export in id order, as ``files`` successive deliveries, through the stream."""
+    work = scratch_path(lake.spark, "replay-standardize")
+    stage = os.path.join(work, "arrivals")
+    replay(successive_parts(lake.raw("raw_services"), "id", files), stage,
+           lambda: run_stream_standardize(lake.spark, stage, work, files_per_trigger=None))
+    return zs.read_ledger(lake.spark, os.path.join(work, "tables"))
 
 
 def replay_service_daily(lake: Lake, files: int = 4, start="2019-01-01", end="2025-07-01") -> DataFrame:
     """Replay the ledger in arrival (id) order through the streaming service-daily job."""
     spark = lake.spark
     work = scratch_path(spark, "replay-service-daily")
-    stage = stage_arrivals(lake.ledger, os.path.join(work, "arrivals"), "id", files)
-    schema = spark.read.parquet(stage).schema
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(stage)
-    q = zd.stream_service_daily(spark, source, os.path.join(work, "state"), os.path.join(work, "checkpoint"),
-                                start, end)
-    q.awaitTermination()
+    stage = os.path.join(work, "arrivals")
+    replay(successive_parts(lake.ledger, "id", files), stage, lambda: zd.stream_service_daily(
+        spark, spark.readStream.schema(lake.ledger.schema).parquet(stage), os.path.join(work, "state"), os.path.join(work, "checkpoint"), start, end).awaitTermination())
     return zd.read_service_daily(spark, os.path.join(work, "state"))
 
 
 def replay_outcome_flags(spark: SparkSession, measurements: DataFrame) -> DataFrame:
-    """Stream measurement rows (one file per ``as_of``, in order) through the outcome-flag state."""
+    """Stream measurement rows (one delivery per ``as_of``, in order) through the outcome-flag state."""
     work = scratch_path(spark, "replay-outcome-flags")
     stage = os.path.join(work, "arrivals")
-    # One file per measurement date; the dates are a short schedule, not data-sized.
-    dates = [r[0] for r in measurements.select("as_of").distinct().orderBy("as_of").collect()]
-    for d in dates:
-        measurements.where(F.col("as_of") == F.lit(d)).coalesce(1).write.mode("append").parquet(stage)
-    source = spark.readStream.schema(spark.read.parquet(stage).schema).option("maxFilesPerTrigger", 1).parquet(stage)
-    q = zf.stream_outcome_flags(source, os.path.join(work, "out"), os.path.join(work, "checkpoint"))
-    q.awaitTermination()
+    measured = cut_lineage(measurements, "measurements")
+    # The measurement dates are a short schedule, not data-sized.
+    dates = [r[0] for r in measured.select("as_of").distinct().orderBy("as_of").collect()]
+    replay((measured.where(F.col("as_of") == F.lit(d)) for d in dates), stage, lambda: zf.stream_outcome_flags(
+        spark.readStream.schema(measured.schema).parquet(stage), os.path.join(work, "out"), os.path.join(work, "checkpoint")).awaitTermination())
     return zf.read_outcome_flags(spark, os.path.join(work, "out"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from .sink import latest_version, write_batch
+from .sink import latest_version, state_per_core, write_batch
 
 KEY = ["clinic_id", "service_code", "review_id"]
 
@@ -77,7 +77,8 @@ def stream_outcome_flags(measurements: DataFrame, out_dir: str, checkpoint_dir:
     writer = folded.writeStream.outputMode("update").foreachBatch(
         lambda df, bid: _sink(df, bid, out_dir)).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_per_core(measurements.sparkSession):
+        return writer.start()
 
 
 def read_outcome_flags(spark: SparkSession, out_dir: str) -> DataFrame:

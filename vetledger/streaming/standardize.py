@@ -32,9 +32,9 @@ def standardize_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targ
     fresh = st.land_raw_exports(batch)
     stored = read_state(spark, paths["landed"], SCHEMAS["raw_services"], batch_id)
     if stored is not None:
-        keys = list(st.RAW_KEY)
-        old_keys = stored.select(*keys).where(~any_null(*keys)).distinct()
-        fresh = fresh.join(old_keys, keys, "left_anti").join(stored.select("id"), "id", "left_anti")
+        # A line is known by its key, or by its id when a part of the key is missing; null equals null in a struct.
+        line = F.struct(*st.RAW_KEY, F.when(any_null(*st.RAW_KEY), F.col("id")).alias("id")).alias("_line")
+        fresh = fresh.select("*", line).join(stored.select(line), "_line", "left_anti").drop("_line")
     fresh = fresh.persist()
     write_batch(fresh, paths["landed"], batch_id)
 
