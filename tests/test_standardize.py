@@ -1,10 +1,12 @@
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from vetledger.operators import inventory
 from vetledger.operators import standardize as st
+from vetledger.plans import queries
 from vetledger.sources.tables import SCHEMAS
 
 T0 = dt.datetime(2024, 9, 3, 12, 0, tzinfo=dt.timezone.utc)
@@ -129,3 +131,22 @@ def test_ledger_lines_are_shuffled_once(spark):
     columns = [c for c in st.LEDGER_COLUMNS if c != "line_num"]
     assert kept.select(columns).exceptAll(numbered.select(columns)).isEmpty()
     assert numbered.select(columns).exceptAll(kept.select(columns)).isEmpty()
+
+
+def test_catalog_figures_from_lines_without_repeats_equal_those_of_all_lines(spark):
+    lines = spark.createDataFrame(
+        [("c", i, "R1", dt.date(2024, 5, 1), "S1", kind, Decimal(amount), Decimal(1)) for i, (kind, amount) in enumerate(
+            [("lab", "0.01"), ("exam", "0.01"), ("exam", "0.02"), ("exam", "0.02"), ("exam", "0.02"), ("exam", "9.99")])],
+        "clinic_id string, id long, txn_id string, txn_date date, service_code string, service_type string, amount decimal(10,2), quantity decimal(10,2)")
+    items = spark.createDataFrame([("c", "S1", "Test item", Decimal(1), "S1")], "clinic_id string, code string, name string, cost decimal(10,2), svc string")
+    counted = st.count_repeats(lines)
+    assert counted.count() == 3
+    row = st.with_billed_figures(items, counted).first()
+    assert (row["category"], row["price"]) == ("lab", Decimal("1.68"))  # 10.07 over six lines
+    assert row == st.with_billed_figures(items, lines).first()
+
+
+def test_catalog_reads_the_written_lines_not_the_exports(spark, data_dir):
+    base = os.path.join(data_dir, "odd")
+    for job in (queries.std_service_catalog,):
+        assert not any("raw_services" in f for f in job(spark, base).inputFiles()), job.__name__
