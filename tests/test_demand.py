@@ -41,3 +41,11 @@ def test_shoppability_needs_five_visits(spark):
     rows = [(f"2024-01-0{d}", "R1", "A", "10.00", 1) for d in range(1, 6)]
     out = demand.shoppability(demand.reconstruct_visits(ledger_rows(spark, rows, clinics=("c1",)))).first()
     assert out["visits"] == 5 and out["standalone_visits"] == 5 and out["label"] == "shoppable"
+
+
+def test_pairs_and_depth_come_from_baskets_without_a_join(spark):
+    v = spark.createDataFrame([("c", "v1", "A"), ("c", "v1", "A"), ("c", "v1", "B"), ("c", None, "A"), ("c", None, "B")],
+                              "clinic_id string, visit_key string, service_code string")
+    pairs = demand.co_purchase_pairs(v)
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in pairs.collect()] == [("c", "A", "B", 2, 1)]
