@@ -146,7 +146,7 @@ def test_catalog_figures_from_lines_without_repeats_equal_those_of_all_lines(spa
     assert row == st.with_billed_figures(items, lines).first()
 
 
-def test_catalog_reads_the_written_lines_not_the_exports(spark, data_dir):
+def test_catalog_and_missed_nights_read_the_written_lines_not_the_exports(spark, data_dir):
     base = os.path.join(data_dir, "odd")
-    for job in (queries.std_service_catalog,):
+    for job in (queries.std_service_catalog, queries.nightly_catch_up):
         assert not any("raw_services" in f for f in job(spark, base).inputFiles()), job.__name__

@@ -100,15 +100,17 @@ def _sum(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(18,2)")
 
 
-def nightly_catch_up(landed: DataFrame, ledger: DataFrame, runs: DataFrame, until="2025-07-01") -> DataFrame:
+def nightly_catch_up(ledger: DataFrame, runs: DataFrame, until="2025-07-01") -> DataFrame:
     """The daily revenue that each missed night up to ``until`` changes, as it was known that night.
 
+    ``ledger`` has the load time of each line as ``created_at``.
+
     A night starts at 00:00 UTC and takes in the lines loaded on the day before, so
     late lines change their day's revenue on the night after they came. Lines
     are summed per day and night first; running totals then go over these few sums.
     """
-    loaded = with_marks(landed.select("clinic_id", "id", "created_at").where(F.col("created_at") < utc_midnight(until)), runs)
-    lines = ledger.select("clinic_id", "id", F.col("txn_date").alias("day"), "amount").join(loaded, ["clinic_id", "id"])
+    lines = with_marks(ledger.select("clinic_id", F.col("txn_date").alias("day"), "amount", "created_at").where(
+        F.col("created_at") < utc_midnight(until)), runs)
     paid = F.when(F.col("amount") > 0, F.col("amount"))
     nights = lines.groupBy("clinic_id", F.date_add(utc_date("created_at"), 1).alias("night"), "day").agg(
         F.count(paid).alias("lines"), _sum(paid).alias("revenue"), _sum(F.when(F.col("is_new"), paid)).alias("revenue_change"),

@@ -101,8 +101,8 @@ def store_missed_nights(spark: SparkSession, base_dir: str, out_dir: str, until:
         end = dt.datetime(last.year, last.month, last.day, tzinfo=dt.timezone.utc) - dt.timedelta(microseconds=1)
         runs = lake.landed.select("clinic_id").distinct().select("clinic_id", F.lit("success").alias("status"), F.lit(end).alias("ended_at"))
         if last >= dt.date.fromisoformat(until):
-            return loads.nightly_catch_up(lake.landed, lake.ledger, runs, until)
-    changed = loads.nightly_catch_up(lake.landed, lake.ledger, runs, until).persist(StorageLevel.MEMORY_AND_DISK)
+            return loads.nightly_catch_up(lake.loaded_ledger, runs, until)
+    changed = loads.nightly_catch_up(lake.loaded_ledger, runs, until).persist(StorageLevel.MEMORY_AND_DISK)
     missed = {r[0] for r in changed.select("night").distinct().collect()} | {dt.date.fromisoformat(until)}  # one for each date
     for night in sorted(missed):
         with store.commit() as commit:
