@@ -82,3 +82,14 @@ def test_a_delivery_is_written_by_all_its_tasks_and_worked_off_first(spark, tmp_
     replay(parts, str(tmp_path / "in"), lambda: seen.append((spark.read.parquet(str(tmp_path / "in")).count(), len(list((tmp_path / "in").glob("*.parquet"))))))
     assert [rows for rows, _ in seen] == [20, 40]
     assert seen[0][1] > 1
+
+
+def test_stored_days_are_added_with_one_move_of_each_side(spark):
+    days = "'c' AS clinic_id, 'S' AS service_code, date'2024-05-01' + cast(id AS int) AS day"
+    parts = "cast({0} AS decimal(28,2)) AS amount, cast(1 AS decimal(28,2)) AS quantity, 1L AS lines, cast({0} AS decimal(28,10)) AS u_min, cast({0} AS decimal(28,10)) AS u_max"
+    fresh = spark.range(2).selectExpr(*f"{days}, {parts.format(5)}".split(", ")).repartition(*zd.KEY)
+    stored = spark.range(1).selectExpr(*f"{days}, {parts.format(2)}, 0L AS batch_id".split(", ")).unionByName(
+        spark.range(1).selectExpr(*f"{days}, {parts.format(3)}, 1L AS batch_id".split(", ")))
+    merged = zd.add_stored_days(fresh, stored)
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 2
+    assert [(int(r["amount"]), r["lines"], int(r["u_min"]), int(r["u_max"])) for r in merged.orderBy("day").collect()] == [(8, 2, 3, 5), (5, 1, 5, 5)]

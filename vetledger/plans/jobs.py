@@ -147,8 +147,9 @@ def replay_service_daily(lake: Lake, files: int = 4, start="2019-01-01", end="20
     spark = lake.spark
     work = scratch_path(spark, "replay-service-daily")
     stage = os.path.join(work, "arrivals")
-    replay(successive_parts(lake.ledger, "id", files), stage, lambda: zd.stream_service_daily(
-        spark, spark.readStream.schema(lake.ledger.schema).parquet(stage), os.path.join(work, "state"), os.path.join(work, "checkpoint"), start, end).awaitTermination())
+    lines = lake.ledger.drop("txn_id", "service_type")
+    replay(successive_parts(lines, "id", files), stage, lambda: zd.stream_service_daily(
+        spark, spark.readStream.schema(lines.schema).parquet(stage), os.path.join(work, "state"), os.path.join(work, "checkpoint"), start, end).awaitTermination())
     return zd.read_service_daily(spark, os.path.join(work, "state"))
 
 

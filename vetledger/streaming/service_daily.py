@@ -34,23 +34,29 @@ def _parts(lines: DataFrame) -> DataFrame:
     )
 
 
+def add_stored_days(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The days of ``fresh`` with the latest ``stored`` version of each added.
+
+    Both sides lie by day already, so the stored days are moved once and the new ones not again.
+    """
+    prev = latest_version(stored, KEY).select(*KEY, F.struct(*(c for c in fresh.columns if c not in KEY)).alias("prev"))
+    total = lambda c: F.col(c) + F.coalesce(F.col(f"prev.{c}"), F.lit(0))
+    return fresh.join(prev, KEY, "left").select(
+        *KEY,
+        total("amount").cast("decimal(28,2)").alias("amount"),
+        total("quantity").cast("decimal(28,2)").alias("quantity"),
+        total("lines").alias("lines"),
+        F.least("u_min", "prev.u_min").alias("u_min"),
+        F.greatest("u_max", "prev.u_max").alias("u_max"),
+    )
+
+
 def daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str, start, end) -> None:
     d = F.col("txn_date")
     lines = batch.where(valid_sale() & (d >= as_date(start)) & (d < as_date(end)))
     fresh = _parts(lines)
     stored = read_versions(spark, state_dir, batch_id)
-    if stored is not None:
-        prev = latest_version(stored.join(fresh.select(*KEY), KEY, "left_semi"), KEY)
-        merged = fresh.unionByName(prev.select(*fresh.columns)).groupBy(*KEY).agg(
-            F.sum("amount").cast("decimal(28,2)").alias("amount"),
-            F.sum("quantity").cast("decimal(28,2)").alias("quantity"),
-            F.sum("lines").alias("lines"),
-            F.min("u_min").alias("u_min"),
-            F.max("u_max").alias("u_max"),
-        )
-    else:
-        merged = fresh
-    write_batch(merged, state_dir, batch_id)
+    write_batch(fresh if stored is None else add_stored_days(fresh, stored), state_dir, batch_id)
 
 
 def stream_service_daily(spark: SparkSession, source: DataFrame, state_dir: str, checkpoint_dir: str,
