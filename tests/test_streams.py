@@ -84,6 +84,21 @@ def test_a_delivery_is_written_by_all_its_tasks_and_worked_off_first(spark, tmp_
     assert seen[0][1] > 1
 
 
+def test_a_batch_is_moved_once_to_be_compared_with_stored_lines(spark):
+    # Record, code, date and id of made-up lines: a known key, a known line without a code, a new one without, and a new key twice.
+    def lines(*rows):
+        keys = spark.createDataFrame(rows, "record_num string, code string, service_date string, id long")
+        return keys.selectExpr("id", "'c' AS clinic_id", "record_num", "'LAB' AS service_type", "code", "'made up' AS description", "cast(1 AS decimal(18,6)) AS amount",
+                               "cast(1 AS decimal(18,6)) AS quantity", "service_date", "timestamp'2024-06-01 00:00:00' AS created_at")
+
+    stored = lines(("1", "A", "2024-05-01", 7), ("1", None, "2024-05-01", 8))
+    new = zs.new_lines(lines(("1", "A", "2024-05-01", 3), ("1", None, "2024-05-01", 8), ("1", None, "2024-05-01", 9),
+                             ("2", "A", "2024-05-01", 11), ("2", "A", "2024-05-01", 10)), stored)
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert new.columns == stored.columns
+    assert sorted(r["id"] for r in new.collect()) == [9, 10]
+
+
 def test_stored_days_are_added_with_one_move_of_each_side(spark):
     days = "'c' AS clinic_id, 'S' AS service_code, date'2024-05-01' + cast(id AS int) AS day"
     parts = "cast({0} AS decimal(28,2)) AS amount, cast(1 AS decimal(28,2)) AS quantity, 1L AS lines, cast({0} AS decimal(28,10)) AS u_min, cast({0} AS decimal(28,10)) AS u_max"

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.exprs import any_null, not_blank
 from ..operators import standardize as st
@@ -26,17 +27,32 @@ def _tables(target_dir: str) -> dict[str, str]:
     return {n: os.path.join(target_dir, n) for n in ("landed", "ledger", "rejects")}
 
 
+def new_lines(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The first arrival of every line of ``batch`` that is not ``stored`` yet.
+
+    Stored lines compete by their key alone, so one aggregate finds repeats
+    within the batch and lines that came before.
+    """
+    if stored is None:
+        return st.land_raw_exports(batch)
+    # A line is known by its key, or by its id when a part of the key is missing.
+    key = ["record_num", "code", "service_date", "clinic_id", "_unkeyed"]
+    lines = batch.withColumn("_arrives", F.lit(1)).unionByName(
+        stored.select(*st.RAW_KEY, "id", F.lit(0).alias("_arrives")), allowMissingColumns=True)
+    lines = lines.withColumn("_unkeyed", F.when(any_null(*st.RAW_KEY), F.col("id")))
+    rest = [c for c in batch.columns if c not in key and c != "id"]
+    first = lines.repartition(*key).groupBy(*key).agg(F.min(F.struct("_arrives", "id", *rest)).alias("_first"))
+    return first.where("_first._arrives = 1").select(
+        *(F.col(c) if c in key else F.col("_first").getField(c).alias(c) for c in batch.columns))
+
+
 def standardize_batch(spark: SparkSession, batch: DataFrame, batch_id: int, target_dir: str) -> None:
     """Land, standardize and reject one micro-batch against everything stored before it."""
     paths = _tables(target_dir)
-    fresh = st.land_raw_exports(batch)
-    stored = read_state(spark, paths["landed"], SCHEMAS["raw_services"], batch_id)
-    if stored is not None:
-        # A line is known by its key, or by its id when a part of the key is missing; null equals null in a struct.
-        line = F.struct(*st.RAW_KEY, F.when(any_null(*st.RAW_KEY), F.col("id")).alias("id")).alias("_line")
-        fresh = fresh.select("*", line).join(stored.select(line), "_line", "left_anti").drop("_line")
-    fresh = fresh.persist()
-    write_batch(fresh, paths["landed"], batch_id)
+    write_batch(new_lines(batch, read_state(spark, paths["landed"], SCHEMAS["raw_services"], batch_id)), paths["landed"], batch_id)
+    # The rest goes on from the stored lines, so the batch is compared with earlier ones only once.
+    schema = StructType([*SCHEMAS["raw_services"].fields, StructField("batch_id", LongType())])
+    fresh = spark.read.schema(schema).parquet(paths["landed"]).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     good = fresh.where(not_blank("code") & F.col("record_num").isNotNull() & ~st.oversized())
     std = st.std_transactions(good)
@@ -49,7 +65,6 @@ def standardize_batch(spark: SparkSession, batch: DataFrame, batch_id: int, targ
     write_batch(std, paths["ledger"], batch_id, extra_partitions=("txn_month",))
     rejects = st.reject_rows(fresh, {})
     write_batch(rejects, paths["rejects"], batch_id)
-    fresh.unpersist()
 
 
 def stream_standardize(spark: SparkSession, source: DataFrame, target_dir: str, checkpoint_dir: str,
