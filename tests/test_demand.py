@@ -23,6 +23,22 @@ def test_visits_go_on_across_ranges_of_numbers(spark):
     assert got == want
 
 
+def test_visits_are_found_without_walking_through_a_days_numbers_for_each_line(spark):
+    """A line costs the same on a busy day: nothing lists the numbers of a range, whatever the gap between visits."""
+    numbers = [*range(0, 300, 7), 62, 63, 64, 127, 128, 400, 470, 600]
+    lines = ledger_rows(spark, [("2024-01-01", f"R{n}", f"R{n}", "10.00", 1) for n in numbers], clinics=("c1",))
+    for gap in (0, 3, 6, 63, 64, 100):
+        visits = demand.reconstruct_visits(lines, gap)
+        plan = visits._jdf.queryExecution().optimizedPlan().toString()
+        assert "collect_list" not in plan and "lambda" not in plan
+        got = {r["service_code"]: r["visit_key"] for r in visits.collect()}
+        order, visit, want = sorted(set(numbers)), 0, {}
+        for before, n in zip([order[0], *order], order):
+            visit += n != before and n - before > gap
+            want[f"R{n}"] = f"2024-01-01_v{visit}"
+        assert got == want
+
+
 def test_pairs_count_line_pairs_and_depth_counts_services(spark):
     rows = [("2024-01-01", "R1", "A", "10.00", 1), ("2024-01-01", "R1", "A", "10.00", 1),
             ("2024-01-01", "R2", "B", "10.00", 1)]
