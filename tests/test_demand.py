@@ -65,3 +65,20 @@ def test_pairs_and_depth_come_from_baskets_without_a_join(spark):
     pairs = demand.co_purchase_pairs(v)
     assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
     assert [tuple(r) for r in pairs.collect()] == [("c", "A", "B", 2, 1)]
+
+
+def test_baskets_deal_out_the_lines_once(spark):
+    lines = ledger_rows(spark, [("2024-01-01", "R1", "A", "10.00", 1), ("2024-01-01", "R2", "A", "10.00", 1), ("2024-01-01", "R9", "B", "10.00", 1)],
+                        clinics=("c1",))
+    visits = demand.number_visits(lines)
+    baskets = demand.visit_baskets(visits, ("visit", "txn_date"))
+    exchanges = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert exchanges(baskets) == exchanges(visits) + 1
+    assert sorted([tuple(s) for s in r["services"]] for r in baskets.collect()) == [[("A", 2)], [("B", 1)]]
+
+
+def test_record_numbers_are_the_digits_of_any_name(spark):
+    """Names made up for the test."""
+    names = {"R123": 123, "123": 123, "R-5": 5, "R12 34": 1234, "R 7 ": 7, "R1.5": 15, "RX9a1": 91, "R007": 7, "none": None, "R": None, "R" + "9" * 19: None}
+    rows = spark.createDataFrame([(n,) for n in names], "name string")
+    assert {r["name"]: r["n"] for r in rows.select("name", demand.record_number("name").alias("n")).collect()} == names
